@@ -16,6 +16,7 @@ from tarmac.functions.columns import round_half_up
 from tarmac.operators.connections import leg_groups, mean_of_totals, overall_mean, pair_totals
 from tarmac.operators.filters import completed, first_legs, in_period, require, second_legs
 from tarmac.operators.latest import latest_by_key
+from tarmac.plans.ingest import FLIGHT_CSV_FIELDS_SQL
 from tarmac.sources.flight_csv import parse_fields, typed_flight_columns
 from tarmac.sources.sinks import write_lines
 from tarmac.sources.tables import ONTIME, ONTIME_LINES, read_table
@@ -461,27 +462,10 @@ def csv_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return ok.select("file_name", "line_no", "delivered_at", *typed_flight_columns())
 
 
-_CSV_VIEW = """
-WITH p AS (
-  SELECT list_transform(
-           regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
-           lambda x: nullif(CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END, '')) AS f
-  FROM ontime_lines
-  WHERE regexp_full_match(line || ',', '(("(?:[^"]|"")*"|[^,"]*),)*') AND trim(line) <> ''),
-v AS (
-  SELECT TRY_CAST(f[1] AS INTEGER) AS year, TRY_CAST(f[3] AS INTEGER) AS month,
-         try_strptime(f[6], '%Y-%-m-%-d')::DATE AS flight_date,
-         f[7] AS carrier, f[11] AS flight_num, f[12] AS origin, f[18] AS dest,
-         TRY_CAST(f[25] AS INTEGER) AS dep_time, TRY_CAST(f[36] AS INTEGER) AS arr_time,
-         TRY_CAST(f[38] AS DOUBLE) AS arr_delay_minutes,
-         TRY_CAST(f[42] AS DOUBLE) AS cancelled, TRY_CAST(f[44] AS DOUBLE) AS diverted
-  FROM p WHERE len(f) = 56)
-"""
-
-TWO_LEG_AVG_DELAY_SQL = _CSV_VIEW + """,
+TWO_LEG_AVG_DELAY_SQL = FLIGHT_CSV_FIELDS_SQL + """,
 q AS (
   SELECT * FROM v
-  WHERE cancelled = 0 AND diverted = 0
+  WHERE cancelled_num = 0 AND diverted_num = 0
     AND flight_date BETWEEN DATE '2007-06-01' AND DATE '2008-05-31'
     AND dep_time IS NOT NULL AND arr_time IS NOT NULL AND arr_delay_minutes IS NOT NULL),
 f AS (SELECT * FROM q WHERE origin = 'ORD' AND dest <> 'JFK'),
@@ -492,10 +476,10 @@ t AS (SELECT round(f.arr_delay_minutes + s.arr_delay_minutes) AS total
 SELECT avg(total) AS avg_delay, count(*) AS n_itineraries FROM t
 """
 
-TWO_LEG_AVG_DELAY_LENIENT_SQL = _CSV_VIEW + """,
+TWO_LEG_AVG_DELAY_LENIENT_SQL = FLIGHT_CSV_FIELDS_SQL + """,
 q AS (
   SELECT * FROM v
-  WHERE cancelled = 0 AND diverted = 0
+  WHERE cancelled_num = 0 AND diverted_num = 0
     AND flight_date BETWEEN DATE '2007-06-01' AND DATE '2008-05-31'),
 f AS (SELECT * FROM q WHERE origin = 'ORD' AND dest <> 'JFK'),
 s AS (SELECT * FROM q WHERE dest = 'JFK' AND origin <> 'ORD')

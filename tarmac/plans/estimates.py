@@ -23,6 +23,15 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01)
                      F.count(F.lit(1)).alias("n_tokens"))
 
 
+APPROX_TOP_WORDS_SQL = """
+WITH t AS (
+  SELECT unnest(list_filter(regexp_split_to_array(line, '[ \\t\\n\\r\\f]+'), lambda t: t <> '')) AS word
+  FROM corpus_lines),
+c AS (SELECT word, count(*) AS n FROM t GROUP BY word)
+SELECT word, CAST(n AS DOUBLE) AS est_count FROM c WHERE n >= 0.001 * (SELECT count(*) FROM t)
+"""
+
+
 def approx_top_words(spark: SparkSession, data_dir: str, min_share: float = 0.001, k: int = 4000) -> DataFrame:
     """Tokens making up at least ``min_share`` of all token occurrences, found with per-partition
     Misra-Gries summaries of ``k`` counters and recounted exactly for the at most ``k`` candidates."""

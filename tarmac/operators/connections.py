@@ -13,7 +13,8 @@ so the aggregate jobs never build the pairs:
 
 Rounding each pair total half up is exact in step 3 whenever at least one of the two delays is a
 whole number (``round(a + b) = a + round(b)`` for whole ``a``). Pairs in which both delays have a
-fraction are paired explicitly, on the aggregated groups, and added in.
+fraction are paired explicitly, on the aggregated groups, and their rounded totals added in (their
+count is already part of the running sums).
 """
 
 from __future__ import annotations
@@ -109,7 +110,7 @@ def pair_totals(arrivals: DataFrame, departures: DataFrame, keys: list[str],
     cond = [F.col(f"a.{k}") == F.col(f"d.{k}") for k in keys] + [F.col("d.t") > F.col("a.t")]
     frac_part = a.join(d, on=cond, how="inner").select(
         *[F.col(f"d.{k}").alias(k) for k in out_keys],
-        (F.col("a.c") * F.col("d.c")).alias("n_pairs"),
+        F.lit(0).cast("bigint").alias("n_pairs"),  # already counted in the running sums
         (F.col("a.c") * F.col("d.c") * round_half_up(F.col("a.fd") + F.col("d.fd"))).alias("total"),
     )
     return (

@@ -12,9 +12,10 @@ so the aggregate jobs never build the pairs:
 3. pair count and the sum of the rounded pair totals follow from those sums.
 
 Rounding each pair total half up is exact in step 3 whenever at least one of the two delays is a
-whole number (``round(a + b) = a + round(b)`` for whole ``a``). Pairs in which both delays have a
-fraction are paired explicitly, on the aggregated groups, and their rounded totals added in (their
-count is already part of the running sums).
+whole number (``round(a + b) = a + round(b)`` for whole ``a``). For pairs in which both delays have
+a fraction, the same running window also collects the earlier fractional arrival groups, and each
+fractional departure group sums ``round(a + b)`` over that list. With whole-minute delays the list
+is always empty; either way the plan reads each input once and never builds the pairs.
 """
 
 from __future__ import annotations
@@ -42,85 +43,65 @@ def leg_groups(legs: DataFrame, keys: list[str], time_col: str, delay_col: str,
     ).agg(F.count(F.lit(1)).alias("c"), F.sum(delay).alias("s"))
 
 
-def _zero(name: str) -> Column:
-    return F.lit(0).cast("bigint").alias(name)
-
-
-def _zero_d(name: str) -> Column:
-    return F.lit(0.0).alias(name)
-
-
-def _arrival_measures(groups: DataFrame, keys: list[str]) -> DataFrame:
-    whole = F.col("fd").isNull()
-    return groups.select(
-        *keys, "t", F.lit(1).alias("side"),
-        F.when(whole, F.col("c")).otherwise(0).alias("wc"),
-        F.when(whole, F.col("s")).otherwise(0.0).alias("ws"),
-        F.when(whole, 0).otherwise(F.col("c")).alias("fc"),
-        F.when(whole, 0.0).otherwise(F.col("c") * round_half_up(F.col("fd"))).alias("fr"),
-        _zero("n"), _zero_d("r"), _zero("wn"), _zero_d("wsum"),
-    )
-
-
-def _departure_measures(groups: DataFrame, keys: list[str], extra: list[str]) -> DataFrame:
-    whole = F.col("fd").isNull()
-    return groups.select(
-        *keys, *extra, "t", F.lit(0).alias("side"),
-        _zero("wc"), _zero_d("ws"), _zero("fc"), _zero_d("fr"),
-        F.col("c").alias("n"),
-        F.when(whole, F.col("s")).otherwise(F.col("c") * round_half_up(F.col("fd"))).alias("r"),
-        F.when(whole, F.col("c")).otherwise(0).alias("wn"),
-        F.when(whole, F.col("s")).otherwise(0.0).alias("wsum"),
-    )
-
-
-def pair_totals(arrivals: DataFrame, departures: DataFrame, keys: list[str],
-                out_keys: list[str] | None = None, departure_extra: list[str] | None = None) -> DataFrame:
+def pair_totals(groups: DataFrame, keys: list[str], out_keys: list[str] | None = None) -> DataFrame:
     """Count and rounded-total sum of the pairs (arrival group, later departure group) per ``keys``.
 
-    ``arrivals`` and ``departures`` come from :func:`leg_groups` over the same ``keys``;
-    ``departure_extra`` are departure-only columns carried to the output. The result has
+    ``groups`` comes from :func:`leg_groups` with ``side`` (1 = arrival, 0 = departure) among its
+    grouping columns, so both sides are read and aggregated in one pass; columns other than
+    ``keys`` that are needed in ``out_keys`` must be departure attributes. The result has
     ``out_keys`` (default ``keys``) plus ``n_pairs`` and ``total``.
     """
-    extra = departure_extra or []
     out_keys = out_keys or keys
-    arr = _arrival_measures(arrivals, keys)
-    for e in extra:
-        arr = arr.withColumn(e, F.lit(None).cast(departures.schema[e].dataType))
-    dep = _departure_measures(departures, keys, extra)
-    both = arr.unionByName(dep)
+    arrival = F.col("side") == 1
+    whole = F.col("fd").isNull()
+    c, sm, fd = F.col("c"), F.col("s"), F.col("fd")
+    measures = groups.select(
+        *keys, *[k for k in out_keys if k not in keys], "t", "side", "fd", "c",
+        F.when(arrival & whole, c).otherwise(0).alias("wc"),
+        F.when(arrival & whole, sm).otherwise(0.0).alias("ws"),
+        F.when(arrival & ~whole, c).otherwise(0).alias("fc"),
+        F.when(arrival & ~whole, c * round_half_up(fd)).otherwise(0.0).alias("fr"),
+        F.when(~arrival, c).otherwise(0).alias("n"),
+        F.when(~arrival, F.when(whole, sm).otherwise(c * round_half_up(fd))).otherwise(0.0).alias("r"),
+        F.when(~arrival & whole, c).otherwise(0).alias("wn"),
+        F.when(~arrival & whole, sm).otherwise(0.0).alias("wsum"),
+    )
     w = (
         Window.partitionBy(*keys)
         .orderBy("t", "side")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = both.select(
-        *keys, *extra, "side", "n", "r", "wn", "wsum",
+    frac_arrival = F.when(arrival & ~whole, F.struct(fd.alias("v"), c.alias("c")))
+    running = measures.select(
+        *out_keys, "side", "fd", "n", "r", "wn", "wsum",
         F.sum("wc").over(w).alias("cwc"), F.sum("ws").over(w).alias("cws"),
         F.sum("fc").over(w).alias("cfc"), F.sum("fr").over(w).alias("cfr"),
+        F.collect_list(frac_arrival).over(w).alias("fa"),
     ).where(F.col("side") == 0)
-    whole_part = running.select(
-        *out_keys,
-        ((F.col("cwc") + F.col("cfc")) * F.col("n")).alias("n_pairs"),
-        (F.col("cws") * F.col("n") + F.col("cwc") * F.col("r")
-         + F.col("cfr") * F.col("wn") + F.col("cfc") * F.col("wsum")).alias("total"),
-    )
-    a = arrivals.where(F.col("fd").isNotNull()).alias("a")
-    d = departures.where(F.col("fd").isNotNull()).alias("d")
-    cond = [F.col(f"a.{k}") == F.col(f"d.{k}") for k in keys] + [F.col("d.t") > F.col("a.t")]
-    frac_part = a.join(d, on=cond, how="inner").select(
-        *[F.col(f"d.{k}").alias(k) for k in out_keys],
-        F.lit(0).cast("bigint").alias("n_pairs"),  # already counted in the running sums
-        (F.col("a.c") * F.col("d.c") * round_half_up(F.col("a.fd") + F.col("d.fd"))).alias("total"),
-    )
+    both_fractional = F.when(
+        F.col("fd").isNotNull(),
+        F.col("n") * F.aggregate("fa", F.lit(0.0),
+                                 lambda acc, x: acc + x["c"] * round_half_up(x["v"] + F.col("fd")))
+    ).otherwise(F.lit(0.0))
     return (
-        whole_part.unionByName(frac_part)
+        running.select(
+            *out_keys,
+            ((F.col("cwc") + F.col("cfc")) * F.col("n")).alias("n_pairs"),
+            (F.col("cws") * F.col("n") + F.col("cwc") * F.col("r")
+             + F.col("cfr") * F.col("wn") + F.col("cfc") * F.col("wsum") + both_fractional).alias("total"),
+        )
         .groupBy(*out_keys)
         .agg(F.sum("n_pairs").alias("n_pairs"), F.sum("total").alias("total"))
         .where(F.col("n_pairs") > 0)
     )
 
 
+def with_side(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
+    """Stack separately built arrival and departure groups for :func:`pair_totals`."""
+    return arrivals.withColumn("side", F.lit(1)).unionByName(
+        departures.withColumn("side", F.lit(0)), allowMissingColumns=True)
+
+
 def mean_of_totals(totals: DataFrame, by: list[str], count_name: str = "n_itineraries") -> DataFrame:
     """Reduce :func:`pair_totals` output to ``by`` + count + mean rounded total."""
     agg = totals.groupBy(*by).agg(F.sum("n_pairs").alias("_n"), F.sum("total").alias("_t"))

@@ -10,7 +10,7 @@ from tarmac.operators.connections import leg_groups, overall_mean, pair_totals
 from tarmac.operators.filters import completed, require
 from tarmac.operators.sketches import frequent_items
 from tarmac.operators.tokens import tokenize
-from tarmac.plans.two_leg import PAIR_KEYS, _legs, qualifying
+from tarmac.plans.two_leg import PAIR_KEYS, leg_rows, qualifying
 from tarmac.sources.tables import CORPUS_LINES, ONTIME, read_table
 
 
@@ -75,10 +75,8 @@ def two_leg_avg_delay_estimate(spark: SparkSession, data_dir: str, fraction: flo
     count divided by ``fraction ** 2`` estimates the number of pairs. The sample is paired with the
     same running-sum plan as the exact job.
     """
-    arrive, depart = _legs(qualifying(read_table(spark, data_dir, ONTIME)))
-    a = leg_groups(arrive.sample(fraction=fraction, seed=seed), PAIR_KEYS, "arr_time", "arr_delay_minutes")
-    d = leg_groups(depart.sample(fraction=fraction, seed=seed + 1), PAIR_KEYS, "dep_time", "arr_delay_minutes")
-    est = overall_mean(pair_totals(a, d, PAIR_KEYS))
+    legs = leg_rows(qualifying(read_table(spark, data_dir, ONTIME))).sample(fraction=fraction, seed=seed)
+    est = overall_mean(pair_totals(leg_groups(legs, PAIR_KEYS + ["side"], "t", "delay"), PAIR_KEYS))
     return est.select(
         F.col("avg_delay"),
         (F.col("n_itineraries") / F.lit(fraction * fraction)).alias("est_n_itineraries"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import round_half_up
-from tarmac.operators.connections import leg_groups, mean_of_totals, overall_mean, pair_totals
+from tarmac.operators.connections import leg_groups, mean_of_totals, overall_mean, pair_totals, with_side
 from tarmac.operators.filters import completed, first_legs, in_period, require, second_legs
 from tarmac.operators.latest import latest_by_key
 from tarmac.plans.ingest import FLIGHT_CSV_FIELDS_SQL
@@ -32,23 +32,26 @@ def qualifying(flights: DataFrame, strict: bool = True) -> DataFrame:
     return q.transform(require, REQUIRED) if strict else q
 
 
-def _legs(flights: DataFrame, origin: str = "ORD", dest: str = "JFK") -> tuple[DataFrame, DataFrame]:
-    arrive = first_legs(flights, origin, dest).select(
-        "flight_date", F.col("dest").alias("hub"), "arr_time", "arr_delay_minutes")
-    depart = second_legs(flights, origin, dest).select(
-        "flight_date", F.col("origin").alias("hub"), "dep_time", "arr_delay_minutes")
-    return arrive, depart
+def leg_rows(flights: DataFrame, origin: str = "ORD", dest: str = "JFK") -> DataFrame:
+    """First and second legs from one filtered scan: ``flight_date, hub, t, side, delay`` with
+    ``side`` 1 for a first leg (``t`` = its arrival) and 0 for a second leg (``t`` = its departure)."""
+    is_first = (F.col("origin") == origin) & (F.col("dest") != dest)
+    is_second = (F.col("dest") == dest) & (F.col("origin") != origin)
+    return flights.where(is_first | is_second).select(
+        "flight_date",
+        F.when(is_first, F.col("dest")).otherwise(F.col("origin")).alias("hub"),
+        F.when(is_first, F.col("arr_time")).otherwise(F.col("dep_time")).alias("t"),
+        F.when(is_first, F.lit(1)).otherwise(F.lit(0)).alias("side"),
+        F.col("arr_delay_minutes").alias("delay"))
 
 
 def two_leg_totals(flights: DataFrame, rounded: bool = True) -> DataFrame:
     """Per (flight_date, hub): number of connecting pairs and the sum of their pair totals."""
-    arrive, depart = _legs(flights)
+    legs = leg_rows(flights)
     if not rounded:
-        arrive = arrive.where(F.col("arr_time").isNotNull() & F.col("arr_delay_minutes").isNotNull())
-        depart = depart.where(F.col("dep_time").isNotNull() & F.col("arr_delay_minutes").isNotNull())
-    a = leg_groups(arrive, PAIR_KEYS, "arr_time", "arr_delay_minutes", rounded)
-    d = leg_groups(depart, PAIR_KEYS, "dep_time", "arr_delay_minutes", rounded)
-    return pair_totals(a, d, PAIR_KEYS)
+        legs = legs.where(F.col("t").isNotNull() & F.col("delay").isNotNull())
+    groups = leg_groups(legs, PAIR_KEYS + ["side"], "t", "delay", rounded)
+    return pair_totals(groups, PAIR_KEYS)
 
 
 def _ontime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,14 +231,10 @@ def two_leg_top_connections(spark: SparkSession, data_dir: str, k: int = 100) ->
     built before the final top-k.
     """
     q = qualifying(_ontime(spark, data_dir))
-    arrive, depart = _legs(q)
-    a_top = arrive.groupBy(*PAIR_KEYS, F.col("arr_time").alias("t")).agg(
-        F.max("arr_delay_minutes").alias("a"))
-    d_top = depart.groupBy(*PAIR_KEYS, F.col("dep_time").alias("t")).agg(
-        F.max("arr_delay_minutes").alias("b"))
-    both = a_top.select(*PAIR_KEYS, "t", F.lit(1).alias("side"), "a", F.lit(None).cast("double").alias("b")
-                        ).unionByName(
-        d_top.select(*PAIR_KEYS, "t", F.lit(0).alias("side"), F.lit(None).cast("double").alias("a"), "b"))
+    tops = leg_rows(q).groupBy(*PAIR_KEYS, "t", "side").agg(F.max("delay").alias("m"))
+    both = tops.select(*PAIR_KEYS, "t", "side",
+                       F.when(F.col("side") == 1, F.col("m")).alias("a"),
+                       F.when(F.col("side") == 0, F.col("m")).alias("b"))
     w = Window.partitionBy(*PAIR_KEYS).orderBy("t", "side").rowsBetween(Window.unboundedPreceding, 0)
     best = (both.select("side", "b", F.max("a").over(w).alias("best_a"))
             .where((F.col("side") == 0) & F.col("best_a").isNotNull())
@@ -271,23 +270,33 @@ GROUP BY 1, 2
 def two_leg_delay_all_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and mean rounded total of same-day two-leg connections for every (from, to) pair.
 
-    Arrivals at a hub are grouped per (day, hub, from-airport); each departure group of that day and
-    hub is offered to every from-airport present there (a replication bounded by the number of
-    airports), and the running-sum plan counts the pairs per (from, to) without building them.
+    Every qualifying flight is an arrival at its destination and a departure from its origin; both
+    rows come from one scan and are pre-aggregated per (day, hub, other airport, side, clock time).
+    A window over each (day, hub) offers every departure group to the set of from-airports arriving
+    there (at most the number of airports), and the running-sum plan then counts the pairs per
+    (from, to) without building them.
     """
-    q = (qualifying(_ontime(spark, data_dir)).transform(require, ["origin", "dest"]))
+    q = qualifying(_ontime(spark, data_dir)).transform(require, ["origin", "dest"])
+    sides = F.array(
+        F.struct(F.col("dest").alias("hub"), F.col("origin").alias("other"), F.col("arr_time").alias("t"),
+                 F.lit(1).alias("side")),
+        F.struct(F.col("origin").alias("hub"), F.col("dest").alias("other"), F.col("dep_time").alias("t"),
+                 F.lit(0).alias("side")))
+    legs = (q.select("flight_date", "arr_delay_minutes", F.explode(sides).alias("x"))
+            .select("flight_date", "x.*", "arr_delay_minutes")
+            .where(F.col("hub") != F.col("other")))
+    groups = leg_groups(legs, ["flight_date", "hub", "other", "side"], "t", "arr_delay_minutes")
+    present = Window.partitionBy("flight_date", "hub")
+    offered = groups.withColumn(
+        "from_set", F.collect_set(F.when(F.col("side") == 1, F.col("other"))).over(present))
+    arrival = F.col("side") == 1
+    stacked = offered.select(
+        "flight_date", "hub",
+        F.explode(F.when(arrival, F.array(F.col("other"))).otherwise(F.col("from_set"))).alias("from_airport"),
+        F.when(~arrival, F.col("other")).alias("to_airport"), "side", "t", "fd", "c", "s",
+    ).where(arrival | (F.col("from_airport") != F.col("to_airport")))
     keys = ["flight_date", "hub", "from_airport"]
-    arrive = q.select("flight_date", F.col("dest").alias("hub"), F.col("origin").alias("from_airport"),
-                      "arr_time", "arr_delay_minutes").where(F.col("hub") != F.col("from_airport"))
-    depart = q.select("flight_date", F.col("origin").alias("hub"), F.col("dest").alias("to_airport"),
-                      "dep_time", "arr_delay_minutes").where(F.col("hub") != F.col("to_airport"))
-    a = leg_groups(arrive, keys, "arr_time", "arr_delay_minutes")
-    d0 = leg_groups(depart, ["flight_date", "hub", "to_airport"], "dep_time", "arr_delay_minutes")
-    origins = a.select("flight_date", "hub", "from_airport").distinct()
-    d = (d0.join(origins, ["flight_date", "hub"], "inner")
-         .where(F.col("from_airport") != F.col("to_airport")))
-    totals = pair_totals(a, d, keys, out_keys=["from_airport", "to_airport"],
-                         departure_extra=["to_airport"])
+    totals = pair_totals(stacked, keys, out_keys=["from_airport", "to_airport"])
     return mean_of_totals(totals, ["from_airport", "to_airport"]).select(
         "from_airport", "to_airport", "n_itineraries", "avg_delay")
 
@@ -312,73 +321,76 @@ SELECT avg(total) AS avg_delay, count(*) AS n_itineraries FROM t
 
 def three_leg_avg_delay(spark: SparkSession, data_dir: str, origin: str = "ORD",
                         dest: str = "JFK") -> DataFrame:
-    """Mean rounded total of ORD -> X -> Y -> JFK same-day itineraries.
-
-    For each middle-leg group (day, X, Y, dep, arr) a running sum over the first legs into X gives
-    the count and delay sum of those arriving before it departs, and a reversed running sum over the
-    last legs out of Y gives those departing after it arrives; the itinerary count and delay sum are
-    products of the two. With whole first and last delays the rounded total is
-    ``a + c + round(b)``; itineraries with a fractional first or last delay are joined explicitly.
+    """Mean rounded total of ORD -> X -> Y -> JFK same-day itineraries, without building them.
+
+    One scan gives each flight its roles -- first leg (out of ORD), middle leg, last leg (into
+    JFK) -- pre-aggregated per role, airports, clock times and fractional delay. Two running
+    windows then give every middle-leg group the first legs reaching its origin before it departs
+    (per day and airport, ordered by time) and the last legs leaving its destination after it
+    arrives (the same, in reverse time order). Itinerary count and delay sum follow as products of
+    those sums. Rounding is exact: with whole first and last delays the total is
+    ``a + c + round(b)``; fractional first or last delays are carried as short lists of
+    (value, count) and rounded per combination.
     """
-    q = qualifying(_ontime(spark, data_dir)).transform(require, ["origin", "dest"]).select(
-        "flight_date", "origin", "dest", "dep_time", "arr_time", "arr_delay_minutes")
-    whole = F.col("arr_delay_minutes") == F.floor("arr_delay_minutes")
-    first = q.where((F.col("origin") == origin) & (F.col("dest") != dest))
-    middle = q.where(~F.col("dest").isin(origin, dest))
-    last = q.where(F.col("dest") == dest)
-
-    # Middle legs grouped by their identity; delay enters as the rounded value.
-    mid = middle.groupBy(F.col("flight_date"), F.col("origin").alias("x"), F.col("dest").alias("y"),
-                         "dep_time", "arr_time").agg(
-        F.count(F.lit(1)).alias("nb"), F.sum(round_half_up(F.col("arr_delay_minutes"))).alias("rb"))
-
-    fa = first.where(whole).groupBy("flight_date", F.col("dest").alias("x"), F.col("arr_time").alias("t")).agg(
-        F.count(F.lit(1)).alias("c"), F.sum("arr_delay_minutes").alias("s"))
-    lc = last.where(whole).groupBy("flight_date", F.col("origin").alias("y"), F.col("dep_time").alias("t")).agg(
-        F.count(F.lit(1)).alias("c"), F.sum("arr_delay_minutes").alias("s"))
-
-    mid = (mid.join(fa.select("flight_date", "x").distinct(), ["flight_date", "x"], "left_semi")
-           .join(lc.select("flight_date", "y").distinct(), ["flight_date", "y"], "left_semi"))
-
-    def running(events: DataFrame, key: str, mid_time: str, descending: bool) -> DataFrame:
-        """Per (day, airport, clock time of a middle leg): count and delay sum of the outer legs
-        before it (first legs) or after it (last legs). Only the distinct middle-leg times enter
-        the window, so a key holds at most a few thousand rows."""
-        ev = events.select("flight_date", F.col(key).alias("k"), "t", F.lit(1).alias("side"), "c", "s")
-        ms = mid.select("flight_date", F.col(key).alias("k"), F.col(mid_time).alias("t")).distinct().select(
-            "flight_date", "k", "t", F.lit(0).alias("side"), F.lit(0).cast("bigint").alias("c"),
-            F.lit(0.0).alias("s"))
-        order = [F.desc("t"), F.asc("side")] if descending else [F.asc("t"), F.asc("side")]
-        w = Window.partitionBy("flight_date", "k").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        run = ev.unionByName(ms).select("flight_date", "k", "t", "side", F.sum("c").over(w).alias("cc"),
-                                        F.sum("s").over(w).alias("cs"))
-        return run.where(F.col("side") == 0).select(
-            "flight_date", F.col("k").alias(key), F.col("t").alias(mid_time), "cc", "cs")
-
-    left = running(fa, "x", "dep_time", descending=False).withColumnsRenamed({"cc": "lc", "cs": "ls"})
-    right = running(lc, "y", "arr_time", descending=True).withColumnsRenamed({"cc": "rc", "cs": "rs"})
-    combined = (mid.join(left, ["flight_date", "x", "dep_time"])
-                .join(right, ["flight_date", "y", "arr_time"])
-                .select((F.col("lc") * F.col("nb") * F.col("rc")).alias("n_pairs"),
-                        (F.col("ls") * F.col("nb") * F.col("rc") + F.col("lc") * F.col("rb") * F.col("rc")
-                         + F.col("lc") * F.col("nb") * F.col("rs")).alias("total")))
-
-    # Itineraries whose first or last delay has a fraction (none when delays are whole minutes).
-    fr_a, fr_c = first.where(~whole).alias("a"), last.alias("c")
-    b = middle.alias("b")
-    expl_first = fr_a.join(b, (F.col("a.flight_date") == F.col("b.flight_date")) & (F.col("b.origin") == F.col("a.dest"))
-                           & (F.col("b.dep_time") > F.col("a.arr_time"))).join(
-        fr_c, (F.col("c.flight_date") == F.col("b.flight_date")) & (F.col("c.origin") == F.col("b.dest"))
-        & (F.col("c.dep_time") > F.col("b.arr_time")))
-    a2, c2 = first.where(whole).alias("a"), last.where(~whole).alias("c")
-    expl_last = a2.join(b, (F.col("a.flight_date") == F.col("b.flight_date")) & (F.col("b.origin") == F.col("a.dest"))
-                        & (F.col("b.dep_time") > F.col("a.arr_time"))).join(
-        c2, (F.col("c.flight_date") == F.col("b.flight_date")) & (F.col("c.origin") == F.col("b.dest"))
-        & (F.col("c.dep_time") > F.col("b.arr_time")))
-    tot = round_half_up(F.col("a.arr_delay_minutes") + F.col("b.arr_delay_minutes") + F.col("c.arr_delay_minutes"))
-    explicit = expl_first.select(F.lit(1).cast("bigint").alias("n_pairs"), tot.alias("total")).unionByName(
-        expl_last.select(F.lit(1).cast("bigint").alias("n_pairs"), tot.alias("total")))
-    return overall_mean(combined.unionByName(explicit))
+    q = qualifying(_ontime(spark, data_dir)).transform(require, ["origin", "dest"])
+    d = F.col("arr_delay_minutes")
+    roles = F.array(
+        F.when((F.col("origin") == origin) & (F.col("dest") != dest),
+               F.struct(F.lit("a").alias("role"), F.col("dest").alias("lk"), F.lit(None).cast("string").alias("rk"),
+                        F.col("arr_time").alias("tl"), F.lit(None).cast("int").alias("tr"))),
+        F.when(~F.col("dest").isin(origin, dest),
+               F.struct(F.lit("b").alias("role"), F.col("origin").alias("lk"), F.col("dest").alias("rk"),
+                        F.col("dep_time").alias("tl"), F.col("arr_time").alias("tr"))),
+        F.when(F.col("dest") == dest,
+               F.struct(F.lit("c").alias("role"), F.lit(None).cast("string").alias("lk"), F.col("origin").alias("rk"),
+                        F.lit(None).cast("int").alias("tl"), F.col("dep_time").alias("tr"))))
+    rows = (q.select("flight_date", d.alias("delay"), F.explode(F.array_compact(roles)).alias("x"))
+            .select("flight_date", "x.*", "delay"))
+    frac = F.when(F.col("delay") != F.floor(F.col("delay")), F.col("delay"))
+    g = rows.groupBy("flight_date", "role", "lk", "rk", "tl", "tr", frac.alias("fd")).agg(
+        F.count(F.lit(1)).alias("c"), F.sum("delay").alias("s"))
+
+    is_a, is_b, is_c = (F.col("role") == r for r in ("a", "b", "c"))
+    whole = F.col("fd").isNull()
+    pair = F.struct(F.col("fd").alias("v"), F.col("c").alias("c"))
+    left = (Window.partitionBy("flight_date", "lk").orderBy(F.asc("tl"), F.desc("role"))
+            .rowsBetween(Window.unboundedPreceding, 0))
+    right = (Window.partitionBy("flight_date", "rk").orderBy(F.desc("tr"), F.asc("role"))
+             .rowsBetween(Window.unboundedPreceding, 0))
+    step = g.select(
+        "role", "fd", "c", "s",
+        F.sum(F.when(is_a & whole, F.col("c")).otherwise(0)).over(left).alias("lc"),
+        F.sum(F.when(is_a & whole, F.col("s")).otherwise(0.0)).over(left).alias("ls"),
+        F.collect_list(F.when(is_a & ~whole, pair)).over(left).alias("la"),
+        "flight_date", "rk", "tr")
+    mids = step.select(
+        "*",
+        F.sum(F.when(is_c & whole, F.col("c")).otherwise(0)).over(right).alias("rc"),
+        F.sum(F.when(is_c & whole, F.col("s")).otherwise(0.0)).over(right).alias("rs"),
+        F.collect_list(F.when(is_c & ~whole, pair)).over(right).alias("ra"),
+    ).where(is_b)
+
+    nb, fb, sb = F.col("c"), F.col("fd"), F.col("s")
+    rb = F.when(fb.isNull(), sb).otherwise(nb * round_half_up(fb))
+
+    def g_sum(v):
+        """Sum over the group's middle legs of round(v + b)."""
+        return F.when(fb.isNull(), sb + nb * round_half_up(v)).otherwise(nb * round_half_up(v + fb))
+
+    def count_of(arr: str):
+        return F.aggregate(arr, F.lit(0).cast("bigint"), lambda acc, x: acc + x["c"])
+
+    lc, ls, rc, rs = F.col("lc"), F.col("ls"), F.col("rc"), F.col("rs")
+    lac, rac = count_of("la"), count_of("ra")
+    total = (
+        ls * nb * rc + lc * rb * rc + lc * nb * rs
+        + lac * nb * rs + rc * F.aggregate("la", F.lit(0.0), lambda acc, x: acc + x["c"] * g_sum(x["v"]))
+        + rac * nb * ls + lc * F.aggregate("ra", F.lit(0.0), lambda acc, y: acc + y["c"] * g_sum(y["v"]))
+        + F.aggregate("la", F.lit(0.0), lambda acc, x: acc + x["c"] * F.aggregate(
+            "ra", F.lit(0.0), lambda acc2, y: acc2 + y["c"] * g_sum(x["v"] + y["v"])))
+    )
+    totals = mids.select(((lc + lac) * nb * (rc + rac)).alias("n_pairs"), total.alias("total"))
+    return overall_mean(totals)
 
 
 # --- connections offered at every hub -----------------------------------------------------------
@@ -399,58 +411,53 @@ GROUP BY 1, 2
 def hub_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (day, hub): connections offered, and the distinct arriving and departing flights in them.
 
-    Connections = all (arrival, later departure) pairs minus those returning to the arrival's
-    origin, each counted with running sums. An arrival takes part when some later departure goes
-    elsewhere than its origin: per (day, hub) the latest departure time per destination, reduced to
-    the best two destinations, answers that for every arrival without pairing (and symmetrically for
-    departures with the earliest arrival per origin).
+    One scan gives every flight an arrival row at its destination and a departure row at its
+    origin. Rows are reduced to one per flight (copies share ``ingest_seq``) and then to groups per
+    (day, hub, other airport, side, clock time) holding the row count and the distinct flights.
+    Running counts over each (day, hub) and over each (day, hub, other airport) -- forward for the
+    arrivals before a departure, backward for the departures after an arrival -- give every group
+    its connections (all earlier arrivals minus those from its own destination) and tell whether
+    its flights take part, without pairing flights.
     """
     q = (_ontime(spark, data_dir).transform(completed)
-         .transform(require, ["flight_date", "origin", "dest", "dep_time", "arr_time"])
-         .select("ingest_seq", "flight_date", "origin", "dest", "dep_time", "arr_time"))
-    arr = q.select("ingest_seq", "flight_date", F.col("dest").alias("hub"), F.col("origin").alias("other"),
-                   F.col("arr_time").alias("t"))
-    dep = q.select("ingest_seq", "flight_date", F.col("origin").alias("hub"), F.col("dest").alias("other"),
-                   F.col("dep_time").alias("t"))
-
-    def pair_count(keys: list[str]) -> DataFrame:
-        a = arr.groupBy(*keys, "t").agg(F.count(F.lit(1)).alias("c")).select(
-            *keys, "t", F.lit(1).alias("side"), "c")
-        d = dep.groupBy(*keys, "t").agg(F.count(F.lit(1)).alias("c")).select(
-            *keys, "t", F.lit(0).alias("side"), "c")
-        w = Window.partitionBy(*keys).orderBy("t", "side").rowsBetween(Window.unboundedPreceding, 0)
-        run = a.unionByName(d).select(
-            *keys, "side", "c", F.sum(F.when(F.col("side") == 1, F.col("c")).otherwise(0)).over(w).alias("before"))
-        return run.where(F.col("side") == 0).groupBy("flight_date", "hub").agg(
-            F.sum(F.col("before") * F.col("c")).alias("n"))
-
-    allp = pair_count(["flight_date", "hub"])
-    back = pair_count(["flight_date", "hub", "other"]).withColumnRenamed("n", "n_back")
-    conn = allp.join(back, ["flight_date", "hub"], "left").select(
-        "flight_date", "hub", (F.col("n") - F.coalesce(F.col("n_back"), F.lit(0))).alias("n_connections"))
-
-    def best_two(side: DataFrame, agg, descending: bool) -> DataFrame:
-        per = side.groupBy("flight_date", "hub", "other").agg(agg(F.col("t")).alias("bt"))
-        order = F.desc("bt") if descending else F.asc("bt")
-        w = Window.partitionBy("flight_date", "hub").orderBy(order, "other")
-        top = per.withColumn("rk", F.row_number().over(w)).where(F.col("rk") <= 2)
-        return top.groupBy("flight_date", "hub").agg(
-            F.max(F.when(F.col("rk") == 1, F.col("other"))).alias("o1"),
-            F.max(F.when(F.col("rk") == 1, F.col("bt"))).alias("b1"),
-            F.max(F.when(F.col("rk") == 2, F.col("bt"))).alias("b2"))
-
-    latest_dep = best_two(dep, F.max, descending=True)
-    earliest_arr = best_two(arr, F.min, descending=False)
-    arrivals = arr.join(latest_dep, ["flight_date", "hub"]).where(
-        F.when(F.col("other") == F.col("o1"), F.col("b2")).otherwise(F.col("b1")) > F.col("t")
-    ).groupBy("flight_date", "hub").agg(F.count_distinct("ingest_seq").alias("n_arrivals"))
-    departures = dep.join(earliest_arr, ["flight_date", "hub"]).where(
-        F.when(F.col("other") == F.col("o1"), F.col("b2")).otherwise(F.col("b1")) < F.col("t")
-    ).groupBy("flight_date", "hub").agg(F.count_distinct("ingest_seq").alias("n_departures"))
-    return (conn.where(F.col("n_connections") > 0)
-            .join(arrivals, ["flight_date", "hub"]).join(departures, ["flight_date", "hub"])
-            .select("flight_date", "hub", F.col("n_connections").cast("bigint"),
-                    "n_arrivals", "n_departures"))
+         .transform(require, ["flight_date", "origin", "dest", "dep_time", "arr_time"]))
+    sides = F.array(
+        F.struct(F.col("dest").alias("hub"), F.col("origin").alias("other"), F.col("arr_time").alias("t"),
+                 F.lit(1).alias("side")),
+        F.struct(F.col("origin").alias("hub"), F.col("dest").alias("other"), F.col("dep_time").alias("t"),
+                 F.lit(0).alias("side")))
+    rows = q.select("flight_date", "ingest_seq", F.explode(sides).alias("x")).select(
+        "flight_date", "ingest_seq", "x.*")
+    keys = ["flight_date", "hub", "other", "side", "t"]
+    per_flight = rows.groupBy(*keys, "ingest_seq").agg(F.count(F.lit(1)).alias("copies"))
+    groups = per_flight.groupBy(*keys).agg(F.sum("copies").alias("c"), F.count(F.lit(1)).alias("u"))
+
+    arrival = F.col("side") == 1
+    def fwd(*k: str):
+        return Window.partitionBy(*k).orderBy(F.asc("t"), F.asc("side")).rowsBetween(Window.unboundedPreceding, 0)
+
+    def bwd(*k: str):
+        return Window.partitionBy(*k).orderBy(F.desc("t"), F.desc("side")).rowsBetween(Window.unboundedPreceding, 0)
+
+    arr_c = F.when(arrival, F.col("c")).otherwise(0)
+    dep_c = F.when(~arrival, F.col("c")).otherwise(0)
+    counted = groups.select(
+        "*",
+        F.sum(arr_c).over(fwd("flight_date", "hub")).alias("arr_before"),
+        F.sum(arr_c).over(fwd("flight_date", "hub", "other")).alias("arr_before_same"),
+        F.sum(dep_c).over(bwd("flight_date", "hub")).alias("dep_after"),
+        F.sum(dep_c).over(bwd("flight_date", "hub", "other")).alias("dep_after_same"))
+    per_group = counted.select(
+        "flight_date", "hub",
+        F.when(~arrival, F.col("c") * (F.col("arr_before") - F.col("arr_before_same"))).otherwise(0)
+        .alias("conn"),
+        F.when(arrival & (F.col("dep_after") > F.col("dep_after_same")), F.col("u")).otherwise(0).alias("arr_u"),
+        F.when(~arrival & (F.col("arr_before") > F.col("arr_before_same")), F.col("u")).otherwise(0).alias("dep_u"))
+    return (per_group.groupBy("flight_date", "hub")
+            .agg(F.sum("conn").cast("bigint").alias("n_connections"),
+                 F.sum("arr_u").cast("bigint").alias("n_arrivals"),
+                 F.sum("dep_u").cast("bigint").alias("n_departures"))
+            .where(F.col("n_connections") > 0))
 
 
 # --- from the raw CSV lines -------------------------------------------------------------------

@@ -9,11 +9,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.columns import nonzero, row_key
-from tarmac.operators.connections import leg_groups, overall_mean, pair_totals
+from tarmac.operators.connections import leg_groups, overall_mean, pair_totals, with_side
 from tarmac.operators.filters import completed, require, valid_month
 from tarmac.operators.latest import latest_by_key
 from tarmac.operators.tokens import tokenize
-from tarmac.plans.two_leg import PAIR_KEYS, _legs, qualifying
+from tarmac.plans.two_leg import PAIR_KEYS, leg_rows, qualifying
 from tarmac.sources.flight_csv import parse_fields, quarantine_lines, typed_flight_columns
 from tarmac.streaming.common import epoch_writer, file_stream, read_log
 
@@ -137,10 +137,8 @@ def start_two_leg_avg_delay(spark: SparkSession, source: str, schema: T.StructTy
     legs_path, pairs_path = f"{table}/legs", f"{table}/pairs"
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        arrive, depart = _legs(qualifying(batch))
-        new = (leg_groups(arrive, PAIR_KEYS, "arr_time", "arr_delay_minutes").withColumn("side", F.lit("first"))
-               .unionByName(leg_groups(depart, PAIR_KEYS, "dep_time", "arr_delay_minutes")
-                            .withColumn("side", F.lit("second"))))
+        new = leg_groups(leg_rows(qualifying(batch)), PAIR_KEYS + ["side"], "t", "delay").withColumn(
+            "side", F.when(F.col("side") == 1, F.lit("first")).otherwise(F.lit("second")))
         new.write.mode("overwrite").parquet(f"{legs_path}/epoch={epoch_id}")
         groups = read_log(spark, legs_path, _LEG_GROUPS).where(F.col("epoch") <= epoch_id)
         cols = [*PAIR_KEYS, "t", "fd", "c", "s"]
@@ -151,8 +149,8 @@ def start_two_leg_avg_delay(spark: SparkSession, source: str, schema: T.StructTy
         second_all = groups.where(F.col("side") == "second").select(*cols).join(
             first_new.select(*PAIR_KEYS).distinct(), PAIR_KEYS, "left_semi")
         first_old = first_old.join(second_new.select(*PAIR_KEYS).distinct(), PAIR_KEYS, "left_semi")
-        added = pair_totals(first_new, second_all, PAIR_KEYS).unionByName(
-            pair_totals(first_old, second_new, PAIR_KEYS))
+        added = pair_totals(with_side(first_new, second_all), PAIR_KEYS).unionByName(
+            pair_totals(with_side(first_old, second_new), PAIR_KEYS))
         added.write.mode("overwrite").parquet(f"{pairs_path}/epoch={epoch_id}")
 
     return _start(src, checkpoint, step, "append", available_now)

@@ -32,21 +32,18 @@ def build_session(master: str | None = None, app_name: str = "tarmac", conf: dic
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` (or the context's checkpoint dir).
 
-    Iterative jobs cut their lineage there, and streaming jobs keep their progress there. The folder
-    must be on storage every executor can reach; the library never invents a machine-local one.
+    Iterative jobs cut their lineage there, and streaming jobs keep their progress there. When the
+    session names none, a ``_checkpoints`` folder inside the session's warehouse is used -- the
+    warehouse is the shared table location every executor already writes to, never a folder local
+    to one machine on a cluster.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running iterative "
-            "or streaming jobs"
-        )
+        root = os.path.join(output_root(spark), "_checkpoints")
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

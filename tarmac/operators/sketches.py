@@ -11,40 +11,39 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def _summaries(col: str, k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
-        total = 0
         for batch in batches:
-            values = batch[col].dropna()
-            total += len(values)
-            summary = summary.add(values.value_counts(), fill_value=0)
+            summary = summary.add(batch[col].dropna().value_counts(), fill_value=0)
             if len(summary) > k:
                 cut = summary.nlargest(k + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"item": summary.index.astype(object), "c": summary.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"item": [None], "c": [total]})], ignore_index=True)
+        yield pd.DataFrame({"item": summary.index.astype(object), "c": summary.values.astype("int64")})
     return run
 
 
 def frequent_items(df: DataFrame, col: str, min_share: float, k: int) -> DataFrame:
-    """Items occurring at least ``min_share * N`` times, with their exact counts (``item, count``)
-    and ``N`` (column ``total``). Requires ``k + 1 > 1 / min_share`` so no such item can be missed;
-    items below ``N / (k + 1)`` never become candidates."""
+    """Items occurring at least ``min_share * N`` times (``N`` = non-null values), with their exact
+    counts (``item, count``) and ``N`` (``total``).
+
+    Pass 1 builds one summary per partition and merges them into at most ``k`` candidates; pass 2
+    counts every value once more, keyed by the candidate it equals (or null), which yields the
+    exact candidate counts and ``N`` together. Requires ``k + 1 > 1 / min_share`` so no qualifying
+    item can be missed."""
     if (k + 1) * min_share <= 1:
         raise ValueError("k must exceed 1 / min_share")
-    parts = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
-        _summaries(col, k), "item string, c long")
-    parts = parts.persist()
-    total = parts.where(F.col("item").isNull()).agg(F.sum("c")).first()[0] or 0
-    merged = (parts.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("c").alias("c"))
-              .orderBy(F.desc("c")).limit(k))
-    exact = (df.select(F.col(col).alias("item")).join(F.broadcast(merged.select("item")), "item", "left_semi")
-             .groupBy("item").agg(F.count(F.lit(1)).alias("count")))
-    result = exact.where(F.col("count") >= F.lit(min_share * total)).withColumn("total", F.lit(total))
-    parts.unpersist()
-    return result
+    values = df.select(F.col(col).cast("string").alias("item")).where(F.col("item").isNotNull())
+    summaries = values.withColumnRenamed("item", col).mapInPandas(_summaries(col, k), "item string, c long")
+    candidates = (summaries.groupBy("item").agg(F.sum("c").alias("c"))
+                  .orderBy(F.desc("c")).limit(k).select("item", F.lit(True).alias("_cand")))
+    keyed = values.join(F.broadcast(candidates), "item", "left").select(
+        F.when(F.col("_cand"), F.col("item")).alias("item"))
+    counts = keyed.groupBy("item").agg(F.count(F.lit(1)).alias("count"))
+    total = F.sum("count").over(Window.partitionBy())
+    return (counts.select("item", "count", total.alias("total"))
+            .where(F.col("item").isNotNull() & (F.col("count") >= F.lit(min_share) * F.col("total"))))

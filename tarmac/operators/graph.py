@@ -65,7 +65,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
             return labels
 
 
-def pagerank(weights: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6, max_iter: int = 1000,
+def pagerank(weights: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5, max_iter: int = 1000,
              check_every: int = 5) -> DataFrame:
     """Weighted PageRank over ``weights(src, dst, w)`` (``w`` = number of parallel edges).
 

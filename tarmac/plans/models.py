@@ -62,7 +62,7 @@ def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fit_classifier(train: DataFrame, reg: float = 0.001) -> PipelineModel:
-    lr = LogisticRegression(featuresCol="features", labelCol="late", regParam=reg, maxIter=100,
+    lr = LogisticRegression(featuresCol="features", labelCol="late", regParam=reg, maxIter=50,
                             standardization=True)
     return Pipeline(stages=[*_features(), lr]).fit(train)
 
@@ -80,7 +80,7 @@ def delay_regression(spark: SparkSession, data_dir: str, reg: float = 0.01) -> D
     """Predicted arrival delay minutes (never negative) for every flight from July 2008 on, from a
     linear regression trained on earlier flights."""
     train, score = _split(model_rows(spark, data_dir))
-    lin = LinearRegression(featuresCol="features", labelCol="arr_delay_minutes", regParam=reg, maxIter=100)
+    lin = LinearRegression(featuresCol="features", labelCol="arr_delay_minutes", regParam=reg, maxIter=50)
     model = Pipeline(stages=[*_features(), lin]).fit(train)
     return model.transform(score).select(
         "ingest_seq", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_delay"))

@@ -119,8 +119,9 @@ def earliest_arrivals(legs: DataFrame, source: str) -> DataFrame:
     The first round in which an airport gets a finite arrival is its fewest-flights count. Legs are
     first reduced to the earliest arrival per (day, origin, dest, departure time).
     """
-    base = legs.groupBy("flight_date", "origin", "dest", "dep_time").agg(F.min("arr_time").alias("arr_time"))
-    base = _checkpoint(base)
+    base = (legs.groupBy("flight_date", "origin", "dest", "dep_time").agg(F.min("arr_time").alias("arr_time"))
+            .repartition("flight_date", "origin"))
+    base = _checkpoint(base)  # hash-partitioned on the expansion key: each round shuffles only its frontier
     first = (base.where(F.col("origin") == source).groupBy("flight_date", F.col("dest").alias("airport"))
              .agg(F.min("arr_time").alias("best")).where(F.col("airport") != source))
     state = _checkpoint(first.withColumn("legs", F.lit(1)))

@@ -49,7 +49,7 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _features() -> list:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    idx = [StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")]
     enc = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                         outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep", dropLast=True)
     vec = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC, outputCol="features")
@@ -62,7 +62,7 @@ def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fit_classifier(train: DataFrame, reg: float = 0.001) -> PipelineModel:
-    lr = LogisticRegression(featuresCol="features", labelCol="late", regParam=reg, maxIter=50,
+    lr = LogisticRegression(featuresCol="features", labelCol="late", regParam=reg, maxIter=50, tol=1e-4,
                             standardization=True)
     return Pipeline(stages=[*_features(), lr]).fit(train)
 
@@ -80,7 +80,7 @@ def delay_regression(spark: SparkSession, data_dir: str, reg: float = 0.01) -> D
     """Predicted arrival delay minutes (never negative) for every flight from July 2008 on, from a
     linear regression trained on earlier flights."""
     train, score = _split(model_rows(spark, data_dir))
-    lin = LinearRegression(featuresCol="features", labelCol="arr_delay_minutes", regParam=reg, maxIter=50)
+    lin = LinearRegression(featuresCol="features", labelCol="arr_delay_minutes", regParam=reg, maxIter=50, tol=1e-4)
     model = Pipeline(stages=[*_features(), lin]).fit(train)
     return model.transform(score).select(
         "ingest_seq", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_delay"))
@@ -109,11 +109,9 @@ def delay_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
         else:
             entries.append((name, "per unit", float(value)))
     weights = spark.createDataFrame(entries, "factor string, level string, coefficient double")
-    support = None
-    for name in CATEGORICAL:
-        part = rows.groupBy(F.col(name).alias("level")).agg(
-            F.count(F.lit(1)).alias("n_flights"), F.avg("late").alias("delay_rate")).withColumn("factor", F.lit(name))
-        support = part if support is None else support.unionByName(part)
+    levels = F.explode(F.array(*[F.struct(F.lit(c).alias("factor"), F.col(c).alias("level")) for c in CATEGORICAL]))
+    support = rows.select(levels.alias("x"), "late").groupBy("x.factor", "x.level").agg(
+        F.count(F.lit(1)).alias("n_flights"), F.avg("late").alias("delay_rate"))
     return (weights.join(support, ["factor", "level"], "left")
             .select("factor", "level", "coefficient", F.exp("coefficient").alias("odds_ratio"),
                     "n_flights", "delay_rate"))

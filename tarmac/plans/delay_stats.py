@@ -238,3 +238,31 @@ def carrier_delay_quantiles_exact(spark: SparkSession, data_dir: str) -> DataFra
     """Exact nearest-rank median, 90th and 99th percentile delay per carrier (completed flights)."""
     df = _ontime(spark, data_dir).transform(require, ["carrier", "arr_delay_minutes"]).transform(completed)
     return nearest_rank_quantiles(df, "carrier", "arr_delay_minutes")
+
+
+CARRIER_DELAY_TREND_SQL = """
+WITH m AS (""" + CARRIER_MONTH_MEAN_DELAY_SQL + """),
+s AS (
+  SELECT *, year * 12 + month AS idx,
+         lag(year * 12 + month) OVER (PARTITION BY carrier ORDER BY year, month) AS prev_idx,
+         lag(avg_delay) OVER (PARTITION BY carrier ORDER BY year, month) AS prev_delay
+  FROM m)
+SELECT carrier, year, month, n_flights, avg_delay,
+       CASE WHEN prev_idx = idx - 1 THEN prev_delay END AS prev_month_avg_delay,
+       CASE WHEN prev_idx = idx - 1 THEN avg_delay - prev_delay END AS change
+FROM s
+"""
+
+
+def carrier_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of each carrier's mean arrival delay (completed flights): the
+    month's mean, the previous calendar month's mean (null when that month had no flights) and the
+    difference. The lag runs over the aggregated carrier-month rows, a handful per carrier."""
+    means = carrier_month_means(_ontime(spark, data_dir))
+    w = Window.partitionBy("carrier").orderBy("year", "month")
+    idx = F.col("year") * 12 + F.col("month")
+    prev_ok = F.lag(idx).over(w) == idx - 1
+    prev = F.when(prev_ok, F.lag("avg_delay").over(w))
+    return means.select("carrier", "year", "month", "n_flights", "avg_delay",
+                        prev.alias("prev_month_avg_delay"),
+                        F.when(prev_ok, F.col("avg_delay") - F.lag("avg_delay").over(w)).alias("change"))

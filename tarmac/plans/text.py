@@ -67,7 +67,10 @@ def initial_word_counts(lines: DataFrame, pattern: str = WHITESPACE_SPLIT, first
 def _write_by_initial(spark: SparkSession, counts: DataFrame, path: str) -> DataFrame:
     write_grouped(counts, path, "bucket", ["word"], ["word", "count"])
     line = F.col("value")
-    return spark.read.text(path).select(
+    back = spark.read.text(path)
+    if "bucket" not in back.columns:  # no token kept: no bucket folder was written
+        back = back.withColumn("bucket", F.lit(None).cast("int"))
+    return back.select(
         F.col("bucket").cast("int").alias("bucket"),
         F.regexp_extract(line, r"^(.*)\t(\d+)$", 1).alias("word"),
         F.regexp_extract(line, r"^(.*)\t(\d+)$", 2).cast("bigint").alias("count"))

@@ -101,10 +101,30 @@ def quarantine_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "li
 
 
 def read_flight_text(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless flight CSV files read as text, one row per line, with the file name and the
-    line's position inside it (block start plus row id, which keeps file order for ties)."""
+    """Headerless flight CSV files read as text, one row per line: the file (``file_name``), a
+    position that keeps each file's line order (``line_no``; increasing, not consecutive) and the
+    line. ``delivered_at`` is the file's modification time, so a later delivery of a key wins."""
     return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.monotonically_increasing_id().alias("line_no"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
         F.col("value").alias("line"),
     )
+
+
+def read_flights(spark: SparkSession, path: str, on_malformed: str = "fail") -> DataFrame:
+    """Typed flights from headerless 56-field CSV files.
+
+    ``on_malformed``: ``"fail"`` stops the job at the first line that is not empty and does not
+    have exactly 56 fields with an integer year (the error names the line); ``"drop"`` skips such
+    lines. Empty lines are always skipped; bad values inside a well-formed line become null."""
+    if on_malformed not in ("fail", "drop"):
+        raise ValueError("on_malformed must be 'fail' or 'drop'")
+    parsed = parse_fields(read_flight_text(spark, path))
+    if on_malformed == "fail":
+        bad = F.col("_reason").isNotNull() & (F.col("_reason") != "empty")
+        parsed = parsed.withColumn("_check", F.when(bad, F.raise_error(
+            F.concat(F.lit("malformed flight line ("), F.col("_reason"), F.lit("): "), F.col("line")))))
+        parsed = parsed.where(F.col("_check").isNull())
+    return parsed.where(F.col("_reason").isNull()).select(
+        "file_name", "line_no", "delivered_at", *typed_flight_columns())

@@ -68,3 +68,25 @@ def test_replayed_batch_leaves_log_unchanged(spark, tmp_path):
     sink(batch, 0)  # the same micro-batch replayed after a restart
     schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
     assert [tuple(r) for r in read_log(spark, path, schema).collect()] == [("w", 2, 0)]
+
+
+def test_watermarked_daily_delay_closes_days(spark, data_root, tmp_path):
+    """Made-up records over six days in one file: days ending at or before the final watermark
+    (latest day minus the lateness) are reported with their exact means; later days stay open."""
+    schema = spark.read.parquet(f"{data_root}/sf0.001/ontime.parquet").schema
+    names = [f.name for f in schema.fields]
+    recs = []
+    for day in range(1, 7):
+        for i, delay in enumerate([day * 1.0, day * 3.0]):
+            base = dict.fromkeys(names)
+            base.update({"ingest_seq": day * 10 + i, "src_file": "made-up", "loaded_at": dt.datetime(2008, 2, 1),
+                         "flight_date": dt.date(2008, 1, day), "origin": "ORD", "cancelled": 0.0,
+                         "diverted": 0.0, "arr_delay_minutes": delay})
+            recs.append(tuple(base[n] for n in names))
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _deliver(spark, recs, schema, landing, [time.time() - 1000])
+    run(jobs.start_daily_delay_watermarked(spark, landing, schema, out, ck, lateness="2 days"))
+    got = {(r.flight_date, r.origin): (r.n_flights, r.avg_delay)
+           for r in spark.read.parquet(out).collect()}
+    # watermark = Jan 6 00:00 - 2 days = Jan 4 00:00: windows ending by then are Jan 1-3
+    assert got == {(dt.date(2008, 1, d), "ORD"): (2, d * 2.0) for d in (1, 2, 3)}

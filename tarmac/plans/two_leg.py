@@ -32,9 +32,10 @@ def qualifying(flights: DataFrame, strict: bool = True) -> DataFrame:
     return q.transform(require, REQUIRED) if strict else q
 
 
-def leg_rows(flights: DataFrame, origin: str = "ORD", dest: str = "JFK") -> DataFrame:
-    """First and second legs from one filtered scan: ``flight_date, hub, t, side, delay`` with
-    ``side`` 1 for a first leg (``t`` = its arrival) and 0 for a second leg (``t`` = its departure)."""
+def leg_rows(flights: DataFrame, origin: str = "ORD", dest: str = "JFK", keep: tuple[str, ...] = ()) -> DataFrame:
+    """First and second legs from one filtered scan: ``flight_date, hub, t, side, delay`` (plus
+    ``keep``) with ``side`` 1 for a first leg (``t`` = its arrival) and 0 for a second leg (``t`` =
+    its departure)."""
     is_first = (F.col("origin") == origin) & (F.col("dest") != dest)
     is_second = (F.col("dest") == dest) & (F.col("origin") != origin)
     return flights.where(is_first | is_second).select(
@@ -42,7 +43,8 @@ def leg_rows(flights: DataFrame, origin: str = "ORD", dest: str = "JFK") -> Data
         F.when(is_first, F.col("dest")).otherwise(F.col("origin")).alias("hub"),
         F.when(is_first, F.col("arr_time")).otherwise(F.col("dep_time")).alias("t"),
         F.when(is_first, F.lit(1)).otherwise(F.lit(0)).alias("side"),
-        F.col("arr_delay_minutes").alias("delay"))
+        F.col("arr_delay_minutes").alias("delay"),
+        *keep)
 
 
 def two_leg_totals(flights: DataFrame, rounded: bool = True) -> DataFrame:
@@ -193,9 +195,10 @@ FROM f JOIN s ON f.flight_date = s.flight_date AND f.dest = s.origin AND s.dep_t
 """
 
 
-def connection_pairs(flights: DataFrame) -> DataFrame:
+def connection_pairs(flights: DataFrame, first_filter=None, second_filter=None) -> DataFrame:
     """Every (first, second) leg pair: an equi-join on (date, hub) with the time test as residual.
-    Adaptive execution splits a skewed (date, hub) partition across tasks."""
+    Adaptive execution splits a skewed (date, hub) partition across tasks. Optional filters prune
+    either side before the join (they see ``first_seq``/``_a`` and ``second_seq``/``_b``)."""
     f = first_legs(flights).select(
         F.col("ingest_seq").alias("first_seq"), "flight_date", F.col("dest").alias("hub"),
         F.col("arr_time").alias("first_arr_time"), F.col("arr_delay_minutes").alias("_a"))
@@ -203,6 +206,10 @@ def connection_pairs(flights: DataFrame) -> DataFrame:
         F.col("ingest_seq").alias("second_seq"), F.col("flight_date").alias("_d"),
         F.col("origin").alias("_h"), F.col("dep_time").alias("second_dep_time"),
         F.col("arr_delay_minutes").alias("_b"))
+    if first_filter is not None:
+        f = f.where(first_filter)
+    if second_filter is not None:
+        s = s.where(second_filter)
     cond = ((f.flight_date == s._d) & (f.hub == s._h) & (s.second_dep_time > f.first_arr_time))
     return f.join(s, cond, "inner").select(
         "first_seq", "second_seq", "flight_date", "hub", "first_arr_time", "second_dep_time",
@@ -225,25 +232,39 @@ FROM p QUALIFY rank <= 100
 def two_leg_top_connections(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` connections with the largest total delay (ties by first_seq, then second_seq).
 
-    The best pair ending at each second leg uses the largest earlier arrival delay, which a running
-    max gives without pairing. Those per-departure best totals are real pair totals, so the k-th
-    largest of them is a lower bound on the k-th best pair overall; only pairs reaching it are
-    built before the final top-k.
+    Only candidates that can reach the top ``k`` are paired. Per (day, hub, clock time) the best
+    arrival (largest delay, then smallest seq) and the best departure are kept; a running max over
+    clock time gives every departure group its best earlier arrival. Those are real pairs, so the
+    ``k``-th best of them in the output order bounds the ``k``-th best pair overall. Legs that
+    cannot reach the bound's total (given the largest delay on the other side), and arrivals that
+    could only tie it with a larger seq, are dropped before the join; the join then keeps pairs
+    at or above the bound and a top-``k`` picks the result.
     """
     q = qualifying(_ontime(spark, data_dir))
-    tops = leg_rows(q).groupBy(*PAIR_KEYS, "t", "side").agg(F.max("delay").alias("m"))
-    both = tops.select(*PAIR_KEYS, "t", "side",
-                       F.when(F.col("side") == 1, F.col("m")).alias("a"),
-                       F.when(F.col("side") == 0, F.col("m")).alias("b"))
+    legs = leg_rows(q, keep=("ingest_seq",)).withColumnRenamed("ingest_seq", "seq")
+    best = legs.groupBy(*PAIR_KEYS, "t", "side").agg(
+        F.max(F.struct(F.col("delay"), (-F.col("seq")).alias("neg_seq"))).alias("m"),
+        F.max("delay").alias("top"))
     w = Window.partitionBy(*PAIR_KEYS).orderBy("t", "side").rowsBetween(Window.unboundedPreceding, 0)
-    best = (both.select("side", "b", F.max("a").over(w).alias("best_a"))
-            .where((F.col("side") == 0) & F.col("best_a").isNotNull())
-            .select(round_half_up(F.col("best_a") + F.col("b")).alias("best")))
-    kth = best.orderBy(F.desc("best")).limit(k).agg(F.min("best").alias("m"), F.count("*").alias("c"))
-    row = kth.first()
+    run = best.select("side", "m", "top", F.max(F.when(F.col("side") == 1, F.col("m"))).over(w).alias("a"))
+    cands = run.where((F.col("side") == 0) & F.col("a").isNotNull()).select(
+        round_half_up(F.col("a.delay") + F.col("m.delay")).alias("total"),
+        (-F.col("a.neg_seq")).alias("first_seq"), (-F.col("m.neg_seq")).alias("second_seq"))
+    bound = cands.orderBy(F.desc("total"), "first_seq", "second_seq").limit(k).collect()
     pairs = connection_pairs(q)
-    if row is not None and row["c"] == k:
-        pairs = pairs.where(F.col("total_delay") >= F.lit(row["m"]))
+    if len(bound) == k:
+        t, f, sq = bound[-1]["total"], bound[-1]["first_seq"], bound[-1]["second_seq"]
+        tops = best.groupBy("side").agg(F.max("top").alias("top")).collect()
+        max_a = next((r["top"] for r in tops if r["side"] == 1), None)
+        max_b = next((r["top"] for r in tops if r["side"] == 0), None)
+        reach_a = round_half_up(F.col("_a") + F.lit(max_b))
+        reach_b = round_half_up(F.lit(max_a) + F.col("_b"))
+        pairs = connection_pairs(
+            q, first_filter=(reach_a > t) | ((reach_a == t) & (F.col("first_seq") <= f)),
+            second_filter=reach_b >= t,
+        ).where((F.col("total_delay") > t)
+                | ((F.col("total_delay") == t)
+                   & ((F.col("first_seq") < f) | ((F.col("first_seq") == f) & (F.col("second_seq") <= sq)))))
     ranked = pairs.orderBy(F.desc("total_delay"), "first_seq", "second_seq").limit(k)
     w2 = Window.orderBy(F.desc("total_delay"), "first_seq", "second_seq")
     return ranked.select(F.row_number().over(w2).cast("int").alias("rank"), "first_seq", "second_seq",

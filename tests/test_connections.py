@@ -155,3 +155,14 @@ def test_top_connections_order(spark, data_root, tmp_path):
     want = sorted(allp, key=lambda r: (-r.total_delay, r.first_seq, r.second_seq))[:5]
     assert [(r.rank, r.first_seq, r.second_seq, r.total_delay) for r in got] == [
         (i + 1, r.first_seq, r.second_seq, r.total_delay) for i, r in enumerate(want)]
+
+
+def test_top_connections_with_all_totals_tied(spark, data_root, tmp_path):
+    rows = _random_flights(21, 150, False)
+    for r in rows:
+        if r.get("arr_delay_minutes") is not None:
+            r["arr_delay_minutes"] = 0.0
+    got = two_leg.two_leg_top_connections(spark, _table(spark, data_root, tmp_path, rows), k=7).collect()
+    allp = two_leg.two_leg_connections(spark, str(tmp_path)).collect()
+    want = sorted(allp, key=lambda r: (-r.total_delay, r.first_seq, r.second_seq))[:7]
+    assert [(r.first_seq, r.second_seq) for r in got] == [(r.first_seq, r.second_seq) for r in want]

@@ -18,7 +18,7 @@ from tarmac.operators.monthly import monthly_ceiling_report
 from tarmac.plans.ingest import FLIGHT_CSV_FIELDS_SQL
 from tarmac.plans.monthly import write_report
 from tarmac.plans.two_leg import csv_flights
-from tarmac.session import output_root
+from tarmac.session import output_root, scratch_path
 from tarmac.sources.sinks import replace_table
 from tarmac.sources.tables import FLIGHT_CELLS, ONTIME, read_table
 
@@ -132,8 +132,9 @@ _SCAN_SCHEMA = T.StructType([
 
 def materialize_current(spark: SparkSession, data_dir: str, target: str | None = None) -> str:
     """Write the current state as a table partitioned by year, with parsed flag columns beside the
-    text cells so that scans can filter on them in the Parquet reader. Returns its path."""
-    path = target or f"{output_root(spark)}/flight_table_current"
+    text cells so that scans can filter on them in the Parquet reader. Returns its path (a fresh
+    folder under the checkpoint root unless ``target`` is given)."""
+    path = target or scratch_path(spark, "flight_table_current")
     cur = current_table(spark, data_dir).select(
         "row_key", "carrier", "month", "delay", "cancelled", "diverted",
         nonzero(F.col("cancelled").try_cast("double")).alias("is_cancelled"),

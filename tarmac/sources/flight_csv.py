@@ -53,7 +53,9 @@ def parse_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_f`` (the 56 raw fields) and ``_reason`` (null for a well-formed line, else
     ``empty``, ``field_count`` or ``bad_year``) to every input row."""
     parsed = F.from_csv(F.col(line_col), _RAW_SCHEMA.simpleString(), _CSV_OPTIONS)
-    out = lines.withColumn("_f", parsed)
+    # The parse result enters the plan through a generator, so later filters on typed fields are
+    # not rewritten into repeated from_csv calls (each line is parsed exactly once).
+    out = lines.select("*", F.explode(F.array(parsed)).alias("_f"))
     reason = (
         F.when(F.col(line_col).rlike("^[ \\t\\r]*$"), F.lit("empty"))
         .when(F.col("_f").getField(_CORRUPT).isNotNull(), F.lit("field_count"))

@@ -84,15 +84,16 @@ WITH RECURSIVE q AS (
   SELECT DISTINCT flight_date, origin, dest, dep_time, arr_time FROM ontime
   WHERE cancelled = 0 AND diverted = 0 AND flight_date IS NOT NULL AND origin IS NOT NULL
     AND dest IS NOT NULL AND dep_time IS NOT NULL AND arr_time IS NOT NULL),
-walk(flight_date, airport, t, k) AS (
-  SELECT flight_date, dest, arr_time, 1 FROM q WHERE origin = 'ORD'
+r(flight_date, airport, t, k, it) USING KEY (flight_date, airport) AS (
+  SELECT flight_date, dest, min(arr_time), 1, 1 FROM q WHERE origin = 'ORD' AND dest <> 'ORD' GROUP BY 1, 2
   UNION
-  SELECT q.flight_date, q.dest, q.arr_time, walk.k + 1
-  FROM walk JOIN q ON q.flight_date = walk.flight_date AND q.origin = walk.airport AND q.dep_time > walk.t
-  WHERE walk.k < 12),
-best AS (SELECT flight_date, airport, min(t) AS t FROM walk GROUP BY 1, 2)
-SELECT flight_date, airport, CAST(min(k) AS INTEGER) AS min_legs, CAST(min(t) AS INTEGER) AS earliest_arrival
-FROM walk WHERE airport <> 'ORD' GROUP BY flight_date, airport
+  SELECT c.flight_date, c.airport, c.t, coalesce(old.k, c.it), c.it
+  FROM (SELECT q.flight_date, q.dest AS airport, min(q.arr_time) AS t, max(r.it) + 1 AS it
+        FROM r JOIN q ON q.flight_date = r.flight_date AND q.origin = r.airport AND q.dep_time > r.t
+        WHERE q.dest <> 'ORD' GROUP BY 1, 2) c
+  LEFT JOIN recurring.r old ON old.flight_date = c.flight_date AND old.airport = c.airport
+  WHERE old.t IS NULL OR c.t < old.t)
+SELECT flight_date, airport, CAST(k AS INTEGER) AS min_legs, CAST(t AS INTEGER) AS earliest_arrival FROM r
 """
 
 

@@ -15,6 +15,7 @@ from tarmac.operators.latest import latest_by_key
 from tarmac.operators.tokens import tokenize
 from tarmac.plans.two_leg import PAIR_KEYS, leg_rows, qualifying
 from tarmac.sources.flight_csv import parse_fields, quarantine_lines, typed_flight_columns
+from tarmac.sources.sinks import replace_table
 from tarmac.streaming.common import epoch_writer, file_stream, read_log
 
 LINES_SCHEMA = T.StructType([
@@ -240,3 +241,10 @@ def read_loaded_flight_table(spark: SparkSession, table: str) -> DataFrame:
     cur = latest_by_key(log.drop("epoch"), ["row_key"], ["delivered_at", "file_name", "line_no"])
     return cur.select("row_key", "carrier", "flight_date", "flight_num", "origin", "year", "month",
                       "cancelled", "diverted", "arr_delay_minutes")
+
+
+def compact(current: DataFrame, target: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write the merged current state of a log-kept table (one of the ``read_*`` results) as a
+    plain Parquet table at ``target``, e.g. on a schedule, so readers that only need the current
+    rows skip the merge. ``target`` must not be the log folder itself."""
+    return replace_table(current, target, partition_by)

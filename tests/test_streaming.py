@@ -56,6 +56,8 @@ def test_flight_table_upsert_is_order_free(spark, data_root, tmp_path):
     run(jobs.start_flight_table_upsert(spark, landing, schema, out, ck))
     rows = jobs.read_flight_table(spark, out).collect()
     assert [(r.row_key, r.arr_delay_minutes, r.ingest_seq) for r in rows] == [("AA$2008-01-05$7$ORD", 30.0, 5)]
+    compacted = jobs.compact(jobs.read_flight_table(spark, out), str(tmp_path / "compact"), ["year"]).collect()
+    assert [(r.row_key, r.ingest_seq, r.year) for r in compacted] == [("AA$2008-01-05$7$ORD", 5, 2008)]
 
 
 def test_replayed_batch_leaves_log_unchanged(spark, tmp_path):

@@ -9,6 +9,8 @@ graph data to the driver (only counts and scalar sums cross it).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,12 +126,19 @@ def earliest_arrivals(legs: DataFrame, source: str) -> DataFrame:
     base = _checkpoint(base)  # hash-partitioned on the expansion key: each round shuffles only its frontier
     first = (base.where(F.col("origin") == source).groupBy("flight_date", F.col("dest").alias("airport"))
              .agg(F.min("arr_time").alias("best")).where(F.col("airport") != source))
-    state = _checkpoint(first.withColumn("legs", F.lit(1)))
+    # Every round's improvements are kept as one checkpointed piece; the state is their union,
+    # reduced per (day, airport), and the pieces are merged into one every few rounds.
+    pieces = [_checkpoint(first.withColumn("legs", F.lit(1)))]
+
+    def state() -> DataFrame:
+        return reduce(DataFrame.unionByName, pieces).groupBy("flight_date", "airport").agg(
+            F.min("best").alias("best"), F.min("legs").alias("legs"))
+
     def as_frontier(df: DataFrame) -> DataFrame:
         return df.select(F.col("flight_date").alias("f_date"), F.col("airport").alias("f_airport"),
                          F.col("best").alias("f_best"))
 
-    frontier = as_frontier(state)
+    frontier = as_frontier(pieces[0])
     k = 1
     while True:
         k += 1
@@ -138,14 +147,14 @@ def earliest_arrivals(legs: DataFrame, source: str) -> DataFrame:
                 .groupBy("flight_date", F.col("dest").alias("airport"))
                 .agg(F.min("arr_time").alias("cand"))
                 .where(F.col("airport") != source))
-        improved = (cand.join(state, ["flight_date", "airport"], "left")
-                    .where(F.col("best").isNull() | (F.col("cand") < F.col("best")))
-                    .select("flight_date", "airport", F.col("cand").alias("best"),
-                            F.coalesce(F.col("legs"), F.lit(k)).alias("legs")))
-        improved = _checkpoint(improved)
+        known = state().select("flight_date", "airport", F.col("best").alias("known"))
+        improved = _checkpoint(
+            cand.join(known, ["flight_date", "airport"], "left")
+            .where(F.col("known").isNull() | (F.col("cand") < F.col("known")))
+            .select("flight_date", "airport", F.col("cand").alias("best"), F.lit(k).alias("legs")))
         if improved.isEmpty():
-            return state
-        state = _checkpoint(
-            state.join(improved.select("flight_date", "airport"), ["flight_date", "airport"], "left_anti")
-            .unionByName(improved))
+            return state()
+        pieces.append(improved)
+        if len(pieces) >= 8:
+            pieces = [_checkpoint(state())]
         frontier = as_frontier(improved)

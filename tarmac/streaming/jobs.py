@@ -172,11 +172,13 @@ def start_daily_delay_watermarked(spark: SparkSession, source: str, schema: T.St
     sink, exactly once) and records for closed days are discarded."""
     src = file_stream(spark, source, schema, max_files_per_trigger)
     rows = (src.transform(require, ["flight_date", "origin", "arr_delay_minutes"]).transform(completed)
-            .withColumn("event_time", F.col("flight_date").cast("timestamp")))
+            # the day's UTC midnight as an instant, so days close the same way in any session zone
+            .withColumn("event_time", F.timestamp_seconds(F.unix_date("flight_date").cast("bigint") * 86400)))
     daily = (rows.withWatermark("event_time", lateness)
              .groupBy(F.window("event_time", "1 day"), "origin")
              .agg(F.count(F.lit(1)).alias("n_flights"), F.avg("arr_delay_minutes").alias("avg_delay"))
-             .select(F.to_date(F.col("window.start")).alias("flight_date"), "origin", "n_flights", "avg_delay"))
+             .select(F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / 86400).cast("int"))
+                     .alias("flight_date"), "origin", "n_flights", "avg_delay"))
     writer = daily.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(output)

@@ -117,6 +117,7 @@ _LEG_GROUPS = T.StructType([
     T.StructField("side", T.StringType()), T.StructField("flight_date", T.DateType()),
     T.StructField("hub", T.StringType()), T.StructField("t", T.IntegerType()),
     T.StructField("fd", T.DoubleType()), T.StructField("c", T.LongType()), T.StructField("s", T.DoubleType()),
+    T.StructField("flight_month", T.DateType()),
 ])
 _PAIRS = T.StructType([
     T.StructField("flight_date", T.DateType()), T.StructField("hub", T.StringType()),
@@ -130,7 +131,8 @@ def start_two_leg_avg_delay(spark: SparkSession, source: str, schema: T.StructTy
     """Running ORD -> X -> JFK two-leg pair count and delay total while records arrive in any order.
 
     The join state is the set of legs seen so far, kept pre-aggregated per (day, hub, clock time)
-    under ``<table>/legs``. Batch ``N`` adds the pairs (new first legs x all second legs) +
+    under ``<table>/legs`` and partitioned by flight month, so a batch reads only the months it
+    touches. Batch ``N`` adds the pairs (new first legs x all second legs) +
     (earlier first legs x new second legs) to ``<table>/pairs/epoch=N``, counted with the same
     running-sum plan as the batch job; replaying batch ``N`` rewrites both folders identically.
     """
@@ -138,10 +140,15 @@ def start_two_leg_avg_delay(spark: SparkSession, source: str, schema: T.StructTy
     legs_path, pairs_path = f"{table}/legs", f"{table}/pairs"
 
     def step(batch: DataFrame, epoch_id: int) -> None:
-        new = leg_groups(leg_rows(qualifying(batch)), PAIR_KEYS + ["side"], "t", "delay").withColumn(
-            "side", F.when(F.col("side") == 1, F.lit("first")).otherwise(F.lit("second")))
-        new.write.mode("overwrite").parquet(f"{legs_path}/epoch={epoch_id}")
-        groups = read_log(spark, legs_path, _LEG_GROUPS).where(F.col("epoch") <= epoch_id)
+        new = (leg_groups(leg_rows(qualifying(batch)), PAIR_KEYS + ["side"], "t", "delay")
+               .withColumn("side", F.when(F.col("side") == 1, F.lit("first")).otherwise(F.lit("second")))
+               .withColumn("flight_month", F.trunc("flight_date", "month")))
+        new.write.mode("overwrite").partitionBy("flight_month").parquet(f"{legs_path}/epoch={epoch_id}")
+        # Only the months this batch touched can gain pairs; the log is pruned to those folders.
+        months = [r[0] for r in spark.read.parquet(f"{legs_path}/epoch={epoch_id}")
+                  .select("flight_month").distinct().collect()]
+        groups = (read_log(spark, legs_path, _LEG_GROUPS)
+                  .where((F.col("epoch") <= epoch_id) & F.col("flight_month").isin(months)))
         cols = [*PAIR_KEYS, "t", "fd", "c", "s"]
         first_new = groups.where((F.col("side") == "first") & (F.col("epoch") == epoch_id)).select(*cols)
         first_old = groups.where((F.col("side") == "first") & (F.col("epoch") < epoch_id)).select(*cols)

@@ -7,6 +7,8 @@ import datetime as dt
 import os
 import time
 
+import pytest
+
 from tarmac.plans.text import word_counts
 from tarmac.streaming import jobs
 from tarmac.streaming.common import run
@@ -92,3 +94,30 @@ def test_watermarked_daily_delay_closes_days(spark, data_root, tmp_path):
            for r in spark.read.parquet(out).collect()}
     # watermark = Jan 6 00:00 - 2 days = Jan 4 00:00: windows ending by then are Jan 1-3
     assert got == {(dt.date(2008, 1, d), "ORD"): (2, d * 2.0) for d in (1, 2, 3)}
+
+
+def test_two_leg_stream_either_leg_first(spark, data_root, tmp_path):
+    """Second legs arrive in the first delivery, first legs months later in the second (made up)."""
+    schema = spark.read.parquet(f"{data_root}/sf0.001/ontime.parquet").schema
+    names = [f.name for f in schema.fields]
+
+    def rec(seq, day, origin, dest, dep, arr, delay):
+        base = dict.fromkeys(names)
+        base.update({"ingest_seq": seq, "src_file": "made-up", "loaded_at": dt.datetime(2008, 9, 1),
+                     "flight_date": day, "origin": origin, "dest": dest, "dep_time": dep, "arr_time": arr,
+                     "arr_delay_minutes": delay, "cancelled": 0.0, "diverted": 0.0})
+        return tuple(base[n] for n in names)
+    d1, d2 = dt.date(2007, 8, 1), dt.date(2008, 2, 1)
+    seconds = [rec(1, d1, "ATL", "JFK", 1000, 1200, 4.0), rec(2, d2, "DEN", "JFK", 1300, 1500, 2.5),
+               rec(3, d1, "ATL", "JFK", 700, 900, 1.0)]
+    firsts = [rec(4, d1, "ORD", "ATL", 600, 800, 10.0), rec(5, d2, "ORD", "DEN", 900, 1100, 0.5),
+              rec(6, d2, "ORD", "DEN", 900, 1100, 0.5)]
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    stamp = [time.time() - 1000]
+    _deliver(spark, seconds, schema, landing, stamp)
+    run(jobs.start_two_leg_avg_delay(spark, landing, schema, out, ck))
+    _deliver(spark, firsts, schema, landing, stamp)
+    run(jobs.start_two_leg_avg_delay(spark, landing, schema, out, ck))
+    got = jobs.read_two_leg_avg_delay(spark, out).first()
+    # pairs: (4,1) = 14; (5,2) = round(3.0) = 3; (6,2) = 3
+    assert (got.n_itineraries, got.avg_delay) == (3, pytest.approx(20.0 / 3))

@@ -153,5 +153,7 @@ def initial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Distinct tokens are counted from the per-word counts (one shuffle by word, then a small one by
     initial) rather than with a distinct aggregate over every occurrence."""
     per_word = word_counts(_lines(spark, data_dir))
-    return per_word.groupBy(F.lower(F.substring("word", 1, 1)).alias("initial")).agg(
+    # Simple (one code point) lower-case mapping: the first code point of the full mapping.
+    initial = F.substring(F.lower(F.substring("word", 1, 1)), 1, 1)
+    return per_word.groupBy(initial.alias("initial")).agg(
         F.sum("count").alias("n_tokens"), F.count(F.lit(1)).alias("n_words"))

@@ -39,9 +39,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     warehouse is the shared table location every executor already writes to, never a folder local
     to one machine on a cluster.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = os.path.join(output_root(spark), "_checkpoints")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get("spark.checkpoint.dir", None) or os.path.join(output_root(spark), "_checkpoints")
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir() or root
 

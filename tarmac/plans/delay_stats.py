@@ -266,3 +266,27 @@ def carrier_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return means.select("carrier", "year", "month", "n_flights", "avg_delay",
                         prev.alias("prev_month_avg_delay"),
                         F.when(prev_ok, F.col("avg_delay") - F.lag("avg_delay").over(w)).alias("change"))
+
+
+DELAY_BY_DEPARTURE_HOUR_SQL = """
+SELECT origin, CAST(floor(crs_dep_time / 100) AS INTEGER) AS dep_hour, count(*) AS n_flights,
+       avg(arr_delay_minutes) AS avg_delay,
+       count(*) FILTER (WHERE arr_delay_minutes >= 15) / count(*) AS delayed_15_rate
+FROM ontime
+WHERE origin IS NOT NULL AND crs_dep_time IS NOT NULL AND arr_delay_minutes IS NOT NULL
+  AND cancelled = 0 AND diverted = 0
+GROUP BY 1, 2
+"""
+
+
+def delay_by_departure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay and share of flights at least 15 minutes late per departure airport and
+    scheduled departure hour (completed flights), the pattern the delay models learn from."""
+    df = (_ontime(spark, data_dir).transform(require, ["origin", "crs_dep_time", "arr_delay_minutes"])
+          .transform(completed))
+    d = F.col("arr_delay_minutes")
+    agg = df.groupBy("origin", F.floor(F.col("crs_dep_time") / 100).cast("int").alias("dep_hour")).agg(
+        F.count(F.lit(1)).alias("n_flights"), F.avg(d).alias("avg_delay"),
+        F.count(F.when(d >= 15, 1)).alias("_late"))
+    return agg.select("origin", "dep_hour", "n_flights", "avg_delay",
+                      (F.col("_late") / F.col("n_flights")).alias("delayed_15_rate"))

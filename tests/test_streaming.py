@@ -121,3 +121,32 @@ def test_two_leg_stream_either_leg_first(spark, data_root, tmp_path):
     got = jobs.read_two_leg_avg_delay(spark, out).first()
     # pairs: (4,1) = 14; (5,2) = round(3.0) = 3; (6,2) = 3
     assert (got.n_itineraries, got.avg_delay) == (3, pytest.approx(20.0 / 3))
+
+
+def test_incremental_load_matches_full_load_in_any_order(spark, tmp_path):
+    """Made-up CSV deliveries applied newest first, then an older one and a re-send: the merged
+    table equals a full load of all lines."""
+    from tarmac.plans.flight_table import load_flight_table
+    from tests.test_flight_csv import BASE, _line
+
+    def line(flight, delay, cancelled="0.00"):
+        return _line({**BASE, 10: flight, 37: delay, 41: cancelled})
+    files = [
+        ("f_new.csv", dt.datetime(2008, 3, 1), [line("1", "30.00"), line("2", "5.00", "1.00")]),
+        ("f_old.csv", dt.datetime(2008, 2, 1), [line("1", "10.00"), line("3", "7.00"), "garbage"]),
+        ("f_old_resend.csv", dt.datetime(2008, 2, 2), [line("1", "10.00"), line("3", "7.00"), "garbage"]),
+    ]
+    rows = [(name, i + 1, at, text) for name, at, lines in files for i, text in enumerate(lines)]
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    stamp = [time.time() - 1000]
+    for name, at, lines in files:
+        batch = [(name, i + 1, at, text) for i, text in enumerate(lines)]
+        _deliver(spark, batch, jobs.CSV_LINES_SCHEMA, landing, stamp)
+        run(jobs.start_load_flight_table(spark, landing, out, ck))
+    got = sorted(tuple(r) for r in jobs.read_loaded_flight_table(spark, out).collect())
+    table_dir = tmp_path / "tables"
+    spark.createDataFrame(rows, jobs.CSV_LINES_SCHEMA).write.parquet(str(table_dir / "ontime_lines.parquet"))
+    want = sorted(tuple(r) for r in load_flight_table(spark, str(table_dir), target=str(tmp_path / "full")).collect())
+    assert got == want
+    assert {r[0]: r[-1] for r in got} == {"AA$2008-06-01$1$ORD": 30.0, "AA$2008-06-01$2$ORD": 5.0,
+                                          "AA$2008-06-01$3$ORD": 7.0}

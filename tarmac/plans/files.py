@@ -13,10 +13,10 @@ from tarmac.operators.latest import latest_by_key
 from tarmac.operators.monthly import monthly_ceiling_report
 from tarmac.plans.flight_table import LOAD_REQUIRED, TABLE_COLUMNS
 from tarmac.plans.monthly import report_rows, write_report
-from tarmac.plans.text import _write_by_initial, initial_word_counts, read_word_counts, word_counts
-from tarmac.plans.two_leg import _write_and_read_back, lenient_mean, qualifying, two_leg_totals
+from tarmac.plans.text import write_by_initial, initial_word_counts, read_word_counts, word_counts
+from tarmac.plans.two_leg import lenient_mean, qualifying, two_leg_totals
 from tarmac.sources.flight_csv import read_flights
-from tarmac.sources.sinks import replace_table, write_lines
+from tarmac.sources.sinks import replace_table, write_lines, write_result
 from tarmac.sources.text import read_lines
 
 
@@ -30,7 +30,7 @@ def word_count_by_initial_files(spark: SparkSession, input_path: str, output: st
                                 blanks_only: bool = False) -> DataFrame:
     """m-q token counts of text files, one sorted output folder per initial."""
     pattern = BLANK_SPLIT if blanks_only else WHITESPACE_SPLIT
-    return _write_by_initial(spark, initial_word_counts(read_lines(spark, input_path), pattern), output)
+    return write_by_initial(spark, initial_word_counts(read_lines(spark, input_path), pattern), output)
 
 
 def two_leg_avg_delay_files(spark: SparkSession, input_path: str, output: str, lenient: bool = False,
@@ -41,7 +41,7 @@ def two_leg_avg_delay_files(spark: SparkSession, input_path: str, output: str, l
         result = lenient_mean(two_leg_totals(qualifying(flights, strict=False), rounded=False))
     else:
         result = overall_mean(two_leg_totals(qualifying(flights)))
-    return _write_and_read_back(spark, result, "two_leg_avg_delay", output)
+    return write_result(result, output)
 
 
 def monthly_carrier_delay_files(spark: SparkSession, input_path: str, output: str, year: int = 2008,

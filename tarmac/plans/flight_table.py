@@ -17,10 +17,10 @@ from tarmac.operators.latest import latest_by_key
 from tarmac.operators.monthly import monthly_ceiling_report
 from tarmac.plans.ingest import FLIGHT_CSV_FIELDS_SQL
 from tarmac.plans.monthly import write_report
-from tarmac.plans.two_leg import csv_flights
 from tarmac.session import output_root, scratch_path
 from tarmac.sources.sinks import replace_table
-from tarmac.sources.tables import FLIGHT_CELLS, ONTIME, read_table
+from tarmac.sources.flight_csv import flight_records
+from tarmac.sources.tables import FLIGHT_CELLS, ONTIME, ONTIME_LINES, read_table
 
 FLIGHT_KEY = ["carrier", "flight_date", "flight_num", "origin"]
 LOAD_REQUIRED = FLIGHT_KEY + ["month", "cancelled", "diverted", "arr_delay_minutes"]
@@ -44,7 +44,7 @@ def load_flight_table(spark: SparkSession, data_dir: str, target: str | None = N
     """Load the raw CSV lines into the keyed table (every run replaces it). Lines missing any of the
     key, month, flags or delay are skipped (year may be missing); lines sharing a row key collapse
     to the last written one: greatest ``delivered_at``, then ``file_name``, then ``line_no``."""
-    flights = csv_flights(spark, data_dir).transform(lambda d: d.dropna(subset=LOAD_REQUIRED))
+    flights = flight_records(read_table(spark, data_dir, ONTIME_LINES)).dropna(subset=LOAD_REQUIRED)
     keyed = flights.withColumn("row_key", row_key())
     latest = latest_by_key(keyed.select("row_key", "delivered_at", "file_name", "line_no",
                                         *TABLE_COLUMNS[1:]),

@@ -64,7 +64,8 @@ def initial_word_counts(lines: DataFrame, pattern: str = WHITESPACE_SPLIT, first
     return count_by(by_initial(tokenize(lines, "line", pattern), first, last), "bucket", "word")
 
 
-def _write_by_initial(spark: SparkSession, counts: DataFrame, path: str) -> DataFrame:
+def write_by_initial(spark: SparkSession, counts: DataFrame, path: str) -> DataFrame:
+    """Write per-initial counts as one sorted ``word<TAB>count`` output per bucket; read back."""
     write_grouped(counts, path, "bucket", ["word"], ["word", "count"])
     line = F.col("value")
     back = spark.read.text(path)
@@ -80,14 +81,14 @@ def word_count_by_initial(spark: SparkSession, data_dir: str, output: str | None
     """Tokens starting with m-q (either case), counted and written as five outputs, one folder per
     initial, each sorted by word in binary order; returned as read back."""
     counts = initial_word_counts(_lines(spark, data_dir))
-    return _write_by_initial(spark, counts, output or f"{output_root(spark)}/word_count_by_initial")
+    return write_by_initial(spark, counts, output or f"{output_root(spark)}/word_count_by_initial")
 
 
 def word_count_by_initial_spaces(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """As :func:`word_count_by_initial`, splitting only on blanks and line breaks (tabs and form
     feeds stay inside tokens)."""
     counts = initial_word_counts(_lines(spark, data_dir), BLANK_SPLIT)
-    return _write_by_initial(spark, counts, output or f"{output_root(spark)}/word_count_by_initial_spaces")
+    return write_by_initial(spark, counts, output or f"{output_root(spark)}/word_count_by_initial_spaces")
 
 
 DOCUMENTS_WORD_COUNT_SQL = f"""

@@ -17,8 +17,8 @@ from tarmac.operators.connections import leg_groups, mean_of_totals, overall_mea
 from tarmac.operators.filters import completed, first_legs, in_period, require, second_legs
 from tarmac.operators.latest import latest_by_key
 from tarmac.plans.ingest import FLIGHT_CSV_FIELDS_SQL
-from tarmac.sources.flight_csv import parse_fields, typed_flight_columns
-from tarmac.sources.sinks import write_lines
+from tarmac.sources.flight_csv import flight_records
+from tarmac.sources.sinks import write_result
 from tarmac.sources.tables import ONTIME, ONTIME_LINES, read_table
 from tarmac.session import output_root
 
@@ -483,13 +483,6 @@ def hub_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- from the raw CSV lines -------------------------------------------------------------------
 
-def csv_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed flights of the delivered lines that have exactly 56 fields (year need not parse)."""
-    parsed = parse_fields(read_table(spark, data_dir, ONTIME_LINES))
-    ok = parsed.where(F.col("_reason").isNull() | (F.col("_reason") == "bad_year"))
-    return ok.select("file_name", "line_no", "delivered_at", *typed_flight_columns())
-
-
 TWO_LEG_AVG_DELAY_SQL = FLIGHT_CSV_FIELDS_SQL + """,
 q AS (
   SELECT * FROM v
@@ -516,25 +509,13 @@ FROM f JOIN s ON f.flight_date = s.flight_date AND f.dest = s.origin AND s.dep_t
 """
 
 
-def _write_and_read_back(spark: SparkSession, result: DataFrame, name: str, path: str | None) -> DataFrame:
-    """Write a one-row numeric result as a tab-separated text line and return it parsed back."""
-    target = path or f"{output_root(spark)}/{name}"
-    cols = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in result.columns]
-    write_lines(result, target, cols)
-    parts = F.split(F.col("value"), "\t")
-    back = spark.read.text(target).select(
-        *[F.nullif(parts.getItem(i), F.lit("")).cast(result.schema[c].dataType).alias(c)
-          for i, c in enumerate(result.columns)])
-    return back
-
-
 def two_leg_avg_delay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The two-leg mean and count from the raw CSV lines; written as ``avg<TAB>count`` text."""
-    result = overall_mean(two_leg_totals(qualifying(csv_flights(spark, data_dir))))
-    return _write_and_read_back(spark, result, "two_leg_avg_delay", output)
+    result = overall_mean(two_leg_totals(qualifying(flight_records(read_table(spark, data_dir, ONTIME_LINES)))))
+    return write_result(result, output or f"{output_root(spark)}/two_leg_avg_delay")
 
 
 def two_leg_avg_delay_lenient(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The lenient two-leg mean from the raw CSV lines; written as text."""
-    result = lenient_mean(two_leg_totals(qualifying(csv_flights(spark, data_dir), strict=False), rounded=False))
-    return _write_and_read_back(spark, result, "two_leg_avg_delay_lenient", output)
+    result = lenient_mean(two_leg_totals(qualifying(flight_records(read_table(spark, data_dir, ONTIME_LINES)), strict=False), rounded=False))
+    return write_result(result, output or f"{output_root(spark)}/two_leg_avg_delay_lenient")

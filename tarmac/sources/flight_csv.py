@@ -93,6 +93,14 @@ def parse_flight_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "
     return parsed.where(F.col("_reason").isNull()).select(*keep, *typed_flight_columns())
 
 
+def flight_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Typed flights of the lines that have exactly 56 fields, whether or not the year parses
+    (``file_name``, ``line_no`` and ``delivered_at`` carried along)."""
+    parsed = parse_fields(lines, line_col)
+    ok = parsed.where(F.col("_reason").isNull() | (F.col("_reason") == "bad_year"))
+    return ok.select("file_name", "line_no", "delivered_at", *typed_flight_columns())
+
+
 def quarantine_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no"),
                      line_col: str = "line") -> DataFrame:
     """The lines that cannot be ingested, with the reason, the line unchanged."""

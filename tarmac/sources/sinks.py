@@ -19,6 +19,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def write_result(result: DataFrame, path: str) -> DataFrame:
+    """Write a small result as tab-separated text lines (null as an empty field) and return it
+    parsed back with the original column types."""
+    cols = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in result.columns]
+    write_lines(result, path, cols)
+    parts = F.split(F.col("value"), "\t")
+    return result.sparkSession.read.text(path).select(
+        *[F.nullif(parts.getItem(i), F.lit("")).cast(result.schema[c].dataType).alias(c)
+          for i, c in enumerate(result.columns)])
+
+
 def write_grouped(df: DataFrame, path: str, by: str, order_by: list[str], cols: list[str],
                   sep: str = "\t") -> None:
     """One output folder per value of ``by`` (``<path>/<by>=<v>/``), its lines sorted by

@@ -33,10 +33,14 @@ def frequent_items(df: DataFrame, col: str, min_share: float, k: int) -> DataFra
 
     Pass 1 builds one summary per partition and merges them into at most ``k`` candidates; pass 2
     counts every value once more, keyed by the candidate it equals (or null), which yields the
-    exact candidate counts and ``N`` together. Requires ``k + 1 > 1 / min_share`` so no qualifying
-    item can be missed."""
-    if (k + 1) * min_share <= 1:
-        raise ValueError("k must exceed 1 / min_share")
+    exact candidate counts and ``N`` together.
+
+    Requires ``k >= 2 / min_share``: merged counters under-count by at most ``N / (k + 1)``, so a
+    qualifying item keeps a counter of at least ``(min_share - 1 / (k + 1)) N``; at most
+    ``1 / (min_share - 1 / (k + 1)) <= k`` items can have counters that large, so it is among the
+    ``k`` candidates."""
+    if k * min_share < 2:
+        raise ValueError("k must be at least 2 / min_share")
     values = df.select(F.col(col).cast("string").alias("item")).where(F.col("item").isNotNull())
     summaries = values.withColumnRenamed("item", col).mapInPandas(_summaries(col, k), "item string, c long")
     candidates = (summaries.groupBy("item").agg(F.sum("c").alias("c"))

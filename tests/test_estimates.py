@@ -49,10 +49,10 @@ def test_approx_delay_quantiles_within_rank_tolerance(spark, data_root):
 def test_frequent_items_small_k_still_exact(spark):
     rows = [("a",)] * 50 + [("b",)] * 30 + [(f"x{i}",) for i in range(120)]
     df = spark.createDataFrame(rows, "w string").repartition(5)
-    got = {r.item: r["count"] for r in frequent_items(df, "w", 0.1, 12).collect()}
+    got = {r.item: r["count"] for r in frequent_items(df, "w", 0.1, 20).collect()}
     assert got == {"a": 50, "b": 30}
     with pytest.raises(ValueError):
-        frequent_items(df, "w", 0.1, 5)
+        frequent_items(df, "w", 0.1, 12)
 
 
 def test_two_leg_estimate_is_close_with_full_sample(spark, data_root):

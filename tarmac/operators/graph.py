@@ -80,6 +80,8 @@ def pagerank(weights: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5, m
     nodes = weights.select(F.col("src").alias("node")).union(weights.select(F.col("dst").alias("node"))).distinct()
     nodes = _checkpoint(nodes)
     n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(None).cast("double").alias("r"))
     out = weights.groupBy("src").agg(F.sum("w").alias("w_out"))
     trans = _checkpoint(weights.join(out, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")))
     sinks = _checkpoint(nodes.join(out, nodes.node == out.src, "left_anti").select(F.col("node").alias("sink")))

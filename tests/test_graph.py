@@ -103,3 +103,10 @@ def test_earliest_arrivals(spark):
     df = spark.createDataFrame(legs, "flight_date date, origin string, dest string, dep_time int, arr_time int")
     got = {(r.flight_date, r.airport): (r.legs, r.best) for r in earliest_arrivals(df, "ORD").collect()}
     assert got == want
+
+
+def test_empty_graphs(spark):
+    edges = spark.createDataFrame([], "src string, dst string")
+    assert bfs_hops(edges, "ORD").count() == 0
+    assert pagerank(spark.createDataFrame([], "src string, dst string, w double")).count() == 0
+    assert connected_components(spark.createDataFrame([], "a string, b string")).count() == 0

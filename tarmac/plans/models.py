@@ -71,6 +71,8 @@ def delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of arriving at least 15 minutes late for every flight from July 2008 on, from a
     logistic regression trained on earlier flights."""
     train, score = _split(model_rows(spark, data_dir))
+    if train.isEmpty():
+        return score.select("ingest_seq", F.lit(None).cast("double").alias("p_delayed")).limit(0)
     model = fit_classifier(train)
     return model.transform(score).select(
         "ingest_seq", vector_to_array("probability")[1].alias("p_delayed"))
@@ -80,6 +82,8 @@ def delay_regression(spark: SparkSession, data_dir: str, reg: float = 0.01) -> D
     """Predicted arrival delay minutes (never negative) for every flight from July 2008 on, from a
     linear regression trained on earlier flights."""
     train, score = _split(model_rows(spark, data_dir))
+    if train.isEmpty():
+        return score.select("ingest_seq", F.lit(None).cast("double").alias("predicted_delay")).limit(0)
     lin = LinearRegression(featuresCol="features", labelCol="arr_delay_minutes", regParam=reg, maxIter=50, tol=1e-4)
     model = Pipeline(stages=[*_features(), lin]).fit(train)
     return model.transform(score).select(
@@ -93,6 +97,9 @@ def delay_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     coefficient (an unseen level is the all-zero reference); numeric factors report the change per
     unit. Only the fitted coefficients (one per level) reach the driver."""
     rows = model_rows(spark, data_dir)
+    if rows.isEmpty():
+        return spark.createDataFrame([], "factor string, level string, coefficient double, odds_ratio double, "
+                                         "n_flights bigint, delay_rate double")
     model = fit_classifier(rows)
     coef = model.stages[-1].coefficients.toArray().tolist()
     attrs = model.transform(rows.limit(1)).schema["features"].metadata["ml_attr"]["attrs"]

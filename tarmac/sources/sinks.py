@@ -68,5 +68,5 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)

@@ -145,7 +145,7 @@ def start_two_leg_avg_delay(spark: SparkSession, source: str, schema: T.StructTy
                .withColumn("flight_month", F.trunc("flight_date", "month")))
         new.write.mode("overwrite").partitionBy("flight_month").parquet(f"{legs_path}/epoch={epoch_id}")
         # Only the months this batch touched can gain pairs; the log is pruned to those folders.
-        months = [r[0] for r in spark.read.parquet(f"{legs_path}/epoch={epoch_id}")
+        months = [r[0] for r in spark.read.schema(_LEG_GROUPS).parquet(f"{legs_path}/epoch={epoch_id}")
                   .select("flight_month").distinct().collect()]
         groups = (read_log(spark, legs_path, _LEG_GROUPS)
                   .where((F.col("epoch") <= epoch_id) & F.col("flight_month").isin(months)))

@@ -4,6 +4,9 @@ minutes, and a report of how each schedule factor shifts the odds of a delay."""
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -61,6 +64,20 @@ def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col("flight_date") < cut), rows.where(F.col("flight_date") >= cut)
 
 
+@contextmanager
+def _held(rows: DataFrame):
+    """``rows`` persisted (memory, spilling to disk) while a model is fitted, then released.
+
+    Fitting reads the training rows more than once (the indexers count the levels, the optimizer
+    summarizes the features before it iterates); without this each pass re-scans the table and
+    repeats the de-duplicating shuffle. Lost blocks are recomputed from the plan."""
+    held = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
 def fit_classifier(train: DataFrame, reg: float = 0.001) -> PipelineModel:
     lr = LogisticRegression(featuresCol="features", labelCol="late", regParam=reg, maxIter=50, tol=1e-4,
                             standardization=True)
@@ -71,9 +88,10 @@ def delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of arriving at least 15 minutes late for every flight from July 2008 on, from a
     logistic regression trained on earlier flights."""
     train, score = _split(model_rows(spark, data_dir))
-    if train.isEmpty():
-        return score.select("ingest_seq", F.lit(None).cast("double").alias("p_delayed")).limit(0)
-    model = fit_classifier(train)
+    with _held(train) as train:
+        if train.isEmpty():
+            return score.select("ingest_seq", F.lit(None).cast("double").alias("p_delayed")).limit(0)
+        model = fit_classifier(train)
     return model.transform(score).select(
         "ingest_seq", vector_to_array("probability")[1].alias("p_delayed"))
 
@@ -82,10 +100,12 @@ def delay_regression(spark: SparkSession, data_dir: str, reg: float = 0.01) -> D
     """Predicted arrival delay minutes (never negative) for every flight from July 2008 on, from a
     linear regression trained on earlier flights."""
     train, score = _split(model_rows(spark, data_dir))
-    if train.isEmpty():
-        return score.select("ingest_seq", F.lit(None).cast("double").alias("predicted_delay")).limit(0)
-    lin = LinearRegression(featuresCol="features", labelCol="arr_delay_minutes", regParam=reg, maxIter=50, tol=1e-4)
-    model = Pipeline(stages=[*_features(), lin]).fit(train)
+    with _held(train) as train:
+        if train.isEmpty():
+            return score.select("ingest_seq", F.lit(None).cast("double").alias("predicted_delay")).limit(0)
+        lin = LinearRegression(featuresCol="features", labelCol="arr_delay_minutes", regParam=reg, maxIter=50,
+                               tol=1e-4)
+        model = Pipeline(stages=[*_features(), lin]).fit(train)
     return model.transform(score).select(
         "ingest_seq", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_delay"))
 
@@ -97,10 +117,11 @@ def delay_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     coefficient (an unseen level is the all-zero reference); numeric factors report the change per
     unit. Only the fitted coefficients (one per level) reach the driver."""
     rows = model_rows(spark, data_dir)
-    if rows.isEmpty():
-        return spark.createDataFrame([], "factor string, level string, coefficient double, odds_ratio double, "
-                                         "n_flights bigint, delay_rate double")
-    model = fit_classifier(rows)
+    with _held(rows) as held:
+        if held.isEmpty():
+            return spark.createDataFrame([], "factor string, level string, coefficient double, odds_ratio double, "
+                                             "n_flights bigint, delay_rate double")
+        model = fit_classifier(held)
     coef = model.stages[-1].coefficients.toArray().tolist()
     attrs = model.transform(rows.limit(1)).schema["features"].metadata["ml_attr"]["attrs"]
     names = {}

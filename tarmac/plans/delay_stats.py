@@ -1,6 +1,6 @@
 """Delay and traffic statistics over the typed on-time records: monthly means in long and list
 form, carrier ranks, route and origin means, disruption and cause totals, airport traffic,
-overnight arrivals and exact delay quantiles."""
+overnight arrivals, exact delay quantiles and the on-time performance report."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.filters import completed, require, valid_month
+from tarmac.operators.latest import latest_by_key
 from tarmac.sources.tables import ONTIME, read_table
 
 
@@ -290,3 +291,49 @@ def delay_by_departure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(d >= 15, 1)).alias("_late"))
     return agg.select("origin", "dep_hour", "n_flights", "avg_delay",
                       (F.col("_late") / F.col("n_flights")).alias("delayed_15_rate"))
+
+
+ON_TIME_MINUTES = 15
+FLIGHT_KEY = ["carrier", "flight_date", "flight_num", "origin"]
+
+CARRIER_ON_TIME_PERFORMANCE_SQL = """
+WITH k AS (
+  SELECT * FROM ontime
+  WHERE carrier IS NOT NULL AND flight_date IS NOT NULL AND flight_num IS NOT NULL AND origin IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY carrier, flight_date, flight_num, origin
+                             ORDER BY ingest_seq DESC) = 1)
+SELECT carrier, year, month, count(*) AS n_flights,
+       count(*) FILTER (WHERE cancelled <> 0) AS n_cancelled,
+       count(*) FILTER (WHERE cancelled = 0 AND diverted <> 0) AS n_diverted,
+       count(*) FILTER (WHERE cancelled = 0 AND diverted = 0 AND arr_delay_minutes < 15) AS n_on_time,
+       count(*) FILTER (WHERE cancelled = 0 AND diverted = 0 AND arr_delay_minutes >= 15) AS n_late,
+       count(*) FILTER (WHERE cancelled = 0 AND diverted = 0 AND arr_delay_minutes < 15) / count(*)
+         AS on_time_share
+FROM k
+WHERE year IS NOT NULL AND month BETWEEN 1 AND 12 AND cancelled IS NOT NULL AND diverted IS NOT NULL
+GROUP BY carrier, year, month
+"""
+
+
+def carrier_on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The on-time report per carrier, year and month over each flight's final status.
+
+    Every flight key counts once, with its latest delivered record (re-sent copies and superseded
+    corrections drop out), and the flight's status must be known (both flags present). A flight
+    is on time when it completed and arrived less than 15 minutes late; cancelled and diverted
+    flights count against the share, as in published on-time statistics. A completed flight
+    without an arrival delay is neither on time nor late. Both steps are map-side-combined
+    aggregations: the latest version per key, then the counts per carrier-month.
+    """
+    cols = FLIGHT_KEY + ["ingest_seq", "year", "month", "cancelled", "diverted", "arr_delay_minutes"]
+    latest = latest_by_key(_ontime(spark, data_dir).select(*cols), FLIGHT_KEY, ["ingest_seq"])
+    known = (latest.transform(require, ["year", "cancelled", "diverted"]).transform(valid_month))
+    ok = (F.col("cancelled") == 0) & (F.col("diverted") == 0)
+    d = F.col("arr_delay_minutes")
+    agg = known.groupBy("carrier", "year", "month").agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.count(F.when(F.col("cancelled") != 0, 1)).alias("n_cancelled"),
+        F.count(F.when((F.col("cancelled") == 0) & (F.col("diverted") != 0), 1)).alias("n_diverted"),
+        F.count(F.when(ok & (d < ON_TIME_MINUTES), 1)).alias("n_on_time"),
+        F.count(F.when(ok & (d >= ON_TIME_MINUTES), 1)).alias("n_late"))
+    return agg.withColumn("on_time_share", F.col("n_on_time") / F.col("n_flights"))

@@ -128,12 +128,19 @@ def delay_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     for group in attrs.values():
         for a in group:
             names[a["idx"]] = a["name"]
+    # The indexer's own labels are the seen levels; its extra slot for unseen values never occurs in
+    # training (its coefficient is 0) and is left out of the report.
+    seen = {c: set(labels) for c, labels in zip(CATEGORICAL, model.stages[0].labelsArray)}
     entries: list[tuple[str, str, float]] = []
+    reported: set[tuple[str, str]] = set()
     for i, value in enumerate(coef):
         name = names.get(i, str(i))
         factor = next((c for c in CATEGORICAL if name.startswith(f"{c}_oh_")), None)
         if factor is not None:
-            entries.append((factor, name[len(factor) + 4:], float(value)))
+            level = name[len(factor) + 4:]
+            if level in seen[factor] and (factor, level) not in reported:
+                reported.add((factor, level))
+                entries.append((factor, level, float(value)))
         else:
             entries.append((name, "per unit", float(value)))
     weights = spark.createDataFrame(entries, "factor string, level string, coefficient double")

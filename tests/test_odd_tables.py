@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.plans import estimates, models
+from tarmac.plans import estimates, models, network
 from tarmac.plans.two_leg import ontime_two_leg_avg_delay
 from tests.conftest import duck
 
@@ -79,3 +80,21 @@ def test_drivers_on_odd_rows(spark, odd):
             assert r.n_flights > 0 and 0.0 <= r.delay_rate <= 1.0
     levels = [(r.factor, r.level) for r in rep]
     assert len(levels) == len(set(levels))
+
+
+def test_route_pagerank_matches_linear_solve(spark, odd):
+    w = duck(odd).sql("SELECT origin, dest, count(*) FROM ontime WHERE origin IS NOT NULL AND dest IS NOT NULL "
+                      "AND cancelled = 0 AND diverted = 0 GROUP BY ALL").fetchall()
+    nodes = sorted({a for a, _, _ in w} | {b for _, b, _ in w})
+    ix = {x: i for i, x in enumerate(nodes)}
+    n = len(nodes)
+    m = np.zeros((n, n))
+    for a, b, c in w:
+        m[ix[b], ix[a]] += c
+    out = m.sum(axis=0)
+    p = np.where(out > 0, m / np.where(out > 0, out, 1), 1.0 / n)
+    exact = np.linalg.solve(np.eye(n) - 0.85 * p, np.full(n, 0.15 / n))
+    got = {r.airport: r.rank for r in network.route_pagerank(spark, odd).collect()}
+    assert set(got) == set(nodes)
+    for x in nodes:
+        assert got[x] == pytest.approx(exact[ix[x]], rel=1e-3)

@@ -96,6 +96,35 @@ def test_watermarked_daily_delay_closes_days(spark, data_root, tmp_path):
     assert got == {(dt.date(2008, 1, d), "ORD"): (2, d * 2.0) for d in (1, 2, 3)}
 
 
+def test_watermarked_daily_delay_discards_records_for_closed_days(spark, data_root, tmp_path):
+    """Two made-up deliveries with a restart between them. The first covers Jan 1-6 (watermark
+    Jan 4, so Jan 1-3 close). The second brings a record for the closed Jan 2, which must be
+    discarded, one for the still open Jan 5, which must count, and Jan 8, which moves the watermark
+    to Jan 6 and closes Jan 4 and 5."""
+    schema = spark.read.parquet(f"{data_root}/sf0.001/ontime.parquet").schema
+    names = [f.name for f in schema.fields]
+
+    def rec(seq, day, delay):
+        base = dict.fromkeys(names)
+        base.update({"ingest_seq": seq, "src_file": "made-up", "loaded_at": dt.datetime(2008, 2, 1),
+                     "flight_date": dt.date(2008, 1, day), "origin": "ORD", "cancelled": 0.0,
+                     "diverted": 0.0, "arr_delay_minutes": delay})
+        return tuple(base[n] for n in names)
+
+    first = [rec(day * 10 + i, day, d) for day in range(1, 7) for i, d in enumerate([day * 1.0, day * 3.0])]
+    second = [rec(1000, 2, 500.0), rec(1001, 5, 50.0), rec(1002, 8, 1.0)]
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    stamp = [time.time() - 1000]
+    _deliver(spark, first, schema, landing, stamp)
+    run(jobs.start_daily_delay_watermarked(spark, landing, schema, out, ck, lateness="2 days"))
+    _deliver(spark, second, schema, landing, stamp)
+    run(jobs.start_daily_delay_watermarked(spark, landing, schema, out, ck, lateness="2 days"))
+    got = {(r.flight_date, r.origin): (r.n_flights, r.avg_delay) for r in spark.read.parquet(out).collect()}
+    want = {(dt.date(2008, 1, d), "ORD"): (2, d * 2.0) for d in (1, 2, 3, 4)}
+    want[(dt.date(2008, 1, 5), "ORD")] = (3, (5.0 + 15.0 + 50.0) / 3)
+    assert got == want
+
+
 def test_two_leg_stream_either_leg_first(spark, data_root, tmp_path):
     """Second legs arrive in the first delivery, first legs months later in the second (made up)."""
     schema = spark.read.parquet(f"{data_root}/sf0.001/ontime.parquet").schema

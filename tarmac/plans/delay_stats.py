@@ -327,7 +327,7 @@ def carrier_on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame
     """
     cols = FLIGHT_KEY + ["ingest_seq", "year", "month", "cancelled", "diverted", "arr_delay_minutes"]
     latest = latest_by_key(_ontime(spark, data_dir).select(*cols), FLIGHT_KEY, ["ingest_seq"])
-    known = (latest.transform(require, ["year", "cancelled", "diverted"]).transform(valid_month))
+    known = latest.transform(require, ["year", "cancelled", "diverted"]).transform(valid_month)
     ok = (F.col("cancelled") == 0) & (F.col("diverted") == 0)
     d = F.col("arr_delay_minutes")
     agg = known.groupBy("carrier", "year", "month").agg(

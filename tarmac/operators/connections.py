@@ -120,3 +120,49 @@ def overall_mean(totals: DataFrame) -> DataFrame:
         F.when(n > 0, F.col("_t") / F.col("_n")).cast("double").alias("avg_delay"),
         n.alias("n_itineraries"),
     )
+
+
+def pair_moments(legs: DataFrame, keys: list[str], time_col: str = "t", delay_col: str = "delay") -> DataFrame:
+    """Sums over the connecting pairs of ``legs`` and over each leg's pairs, in one row, without
+    building the pairs; they give the sampling variance of pair counts and means.
+
+    ``legs`` holds ``side`` (1 = arrival, 0 = departure), ``keys``, the clock time and the delay.
+    Legs are grouped per (keys, time, side) with their count ``c`` and the sums of the delay ``x1``
+    and of its square ``x2``. All legs of a group have the same partners -- for a departure the
+    arrivals strictly before it (a running sum over clock time, arrivals ordered after departures
+    at equal times), for an arrival the departures strictly after it (the key's totals minus the
+    running sum) -- with count ``d`` and delay sums ``y1``, ``y2``. With pair totals ``z = x + y``
+    (unrounded) the row holds:
+
+    * ``n_pairs`` = sum of ``c d`` over departure groups; ``z1``, ``z2`` = sums of ``z`` and ``z**2``
+      over the pairs (``d x1 + c y1`` and ``d x2 + 2 x1 y1 + c y2`` per departure group);
+    * ``k0``, ``k1``, ``k2`` over the groups of both sides, such that for any ``R`` the sum over all
+      legs of ``(sum of z - R over the leg's pairs)**2`` is ``k0 - 2 R k1 + R**2 k2``; ``k2`` alone
+      is the sum of squared partner counts.
+    """
+    x = F.col(delay_col).cast("double")
+    groups = legs.groupBy(*keys, F.col(time_col).alias("_t"), "side").agg(
+        F.count(F.lit(1)).cast("double").alias("c"), F.sum(x).alias("x1"), F.sum(x * x).alias("x2"))
+    arrival = F.col("side") == 1
+    upto = Window.partitionBy(*keys).orderBy("_t", "side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys)
+
+    def running(side: Column, col: str, w: Window) -> Column:
+        return F.sum(F.when(side, F.col(col)).otherwise(F.lit(0.0))).over(w)
+
+    partners = {
+        name: F.when(arrival, running(~arrival, col, whole) - running(~arrival, col, upto))
+               .otherwise(running(arrival, col, upto))
+        for name, col in (("d", "c"), ("y1", "x1"), ("y2", "x2"))
+    }
+    g = groups.select("side", "c", "x1", "x2", *[v.alias(k) for k, v in partners.items()])
+    c, x1, x2, d, y1, y2 = (F.col(n) for n in ("c", "x1", "x2", "d", "y1", "y2"))
+    departure = F.col("side") == 0
+    return g.agg(
+        F.sum(F.when(departure, c * d)).alias("n_pairs"),
+        F.sum(F.when(departure, d * x1 + c * y1)).alias("z1"),
+        F.sum(F.when(departure, d * x2 + 2 * x1 * y1 + c * y2)).alias("z2"),
+        F.sum(d * d * x2 + 2 * d * y1 * x1 + c * y1 * y1).alias("k0"),
+        F.sum(d * d * x1 + d * y1 * c).alias("k1"),
+        F.sum(c * d * d).alias("k2"),
+    )

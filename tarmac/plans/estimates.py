@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.connections import leg_groups, overall_mean, pair_totals
+from tarmac.operators.connections import leg_groups, overall_mean, pair_moments, pair_totals
 from tarmac.operators.filters import completed, require
 from tarmac.operators.sketches import frequent_items
 from tarmac.operators.tokens import tokenize
@@ -68,17 +68,39 @@ def approx_distinct_routes(spark: SparkSession, data_dir: str, rsd: float = 0.01
 
 def two_leg_avg_delay_estimate(spark: SparkSession, data_dir: str, fraction: float = 0.3,
                                seed: int = 7) -> DataFrame:
-    """Estimate the ORD -> X -> JFK two-leg mean delay from a Bernoulli sample of each leg set.
-
-    Each first and second leg is kept independently with probability ``fraction``, so every pair
-    survives with probability ``fraction ** 2``: the sampled pairs' mean estimates the mean and their
-    count divided by ``fraction ** 2`` estimates the number of pairs. The sample is paired with the
-    same running-sum plan as the exact job.
+    """Estimate the ORD -> X -> JFK two-leg mean delay from a Bernoulli sample of each leg set,
+    with standard errors.
+
+    Each first and second leg is kept independently with probability ``p = fraction``, so every
+    pair survives with probability ``p**2``: the sampled pairs' mean estimates the mean and their
+    count divided by ``p**2`` estimates the number of pairs. The sample is paired with the same
+    running-sum plan as the exact job.
+
+    Two pairs that share a leg survive together with probability ``p**3``, so for weights ``w`` on
+    the pairs ``Var(sum of sampled w) = (p**2 - p**4) * sum w**2 + (p**3 - p**4) * sum w w'`` over
+    ordered pairs of pairs sharing a leg. Both population sums are estimated without bias by the
+    sample's sums divided by ``p**2`` and ``p**3`` (:func:`pair_moments` gives them without
+    building pairs). ``w = 1`` gives the count's standard error; ``w = z - mean`` gives the mean's
+    (delta method, pair totals taken unrounded; null below two sampled pairs). Both are 0 with
+    ``fraction`` 1.
     """
     legs = leg_rows(qualifying(read_table(spark, data_dir, ONTIME))).sample(fraction=fraction, seed=seed)
     est = overall_mean(pair_totals(leg_groups(legs, PAIR_KEYS + ["side"], "t", "delay"), PAIR_KEYS))
-    return est.select(
+    m = pair_moments(legs, PAIR_KEYS)
+    p2, p3, p4 = fraction ** 2, fraction ** 3, fraction ** 4
+    n, z1, z2, k0, k1, k2 = (F.col(c) for c in ("n_pairs", "z1", "z2", "k0", "k1", "k2"))
+    has_pairs = F.coalesce(n, F.lit(0.0)) > 0
+    r = F.when(has_pairs, z1 / n)
+    w2 = z2 - 2 * r * z1 + r * r * n
+    shared = k0 - 2 * r * k1 + r * r * k2 - 2 * w2
+    var_total = ((p2 - p4) * w2 / p2 + (p3 - p4) * shared / p3) / p4
+    var_count = ((p2 - p4) * n / p2 + (p3 - p4) * (k2 - 2 * n) / p3) / p4
+    n_hat = n / F.lit(p2)
+    one = F.lit(1)
+    return est.withColumn("_k", one).join(F.broadcast(m.withColumn("_k", one)), "_k").select(
         F.col("avg_delay"),
-        (F.col("n_itineraries") / F.lit(fraction * fraction)).alias("est_n_itineraries"),
+        F.when(n >= 2, F.sqrt(F.greatest(var_total, F.lit(0.0))) / n_hat).alias("avg_delay_stderr"),
+        (F.col("n_itineraries") / F.lit(p2)).alias("est_n_itineraries"),
+        F.when(has_pairs, F.sqrt(F.greatest(var_count, F.lit(0.0)))).alias("est_n_itineraries_stderr"),
         F.col("n_itineraries").alias("n_sampled_pairs"),
         F.lit(fraction).alias("sample_fraction"))

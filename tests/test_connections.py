@@ -166,3 +166,33 @@ def test_top_connections_with_all_totals_tied(spark, data_root, tmp_path):
     allp = two_leg.two_leg_connections(spark, str(tmp_path)).collect()
     want = sorted(allp, key=lambda r: (-r.total_delay, r.first_seq, r.second_seq))[:7]
     assert [(r.first_seq, r.second_seq) for r in got] == [(r.first_seq, r.second_seq) for r in want]
+
+
+def test_pair_moments_match_enumerated_pairs(spark):
+    """Made-up legs on two keys with equal clock times across sides, repeated times and fractional
+    delays: every sum of pair_moments equals the same sum over enumerated pairs."""
+    from tarmac.operators.connections import pair_moments
+
+    rng = random.Random(11)
+    legs = [(D1 if rng.random() < 0.5 else D2, rng.choice(["DEN", "ATL"]), rng.randrange(5, 20), rng.randrange(2),
+             rng.choice([0.0, 3.0, 7.5, 12.25, 40.0])) for _ in range(60)]
+    df = spark.createDataFrame(legs, "flight_date date, hub string, t int, side int, delay double")
+    got = pair_moments(df, ["flight_date", "hub"]).first()
+
+    pairs = [(i, j) for i, a in enumerate(legs) for j, b in enumerate(legs)
+             if a[3] == 1 and b[3] == 0 and a[:2] == b[:2] and b[2] > a[2]]
+    z = {(i, j): legs[i][4] + legs[j][4] for i, j in pairs}
+    assert got.n_pairs == len(pairs)
+    assert got.z1 == pytest.approx(sum(z.values()))
+    assert got.z2 == pytest.approx(sum(v * v for v in z.values()))
+    for r in (0.0, 1.0, 17.5):
+        per_leg: dict = {}
+        for (i, j), v in z.items():
+            for leg in (i, j):
+                per_leg[leg] = per_leg.get(leg, 0.0) + v - r
+        assert got.k0 - 2 * r * got.k1 + r * r * got.k2 == pytest.approx(sum(v * v for v in per_leg.values()))
+    degree: dict = {}
+    for i, j in pairs:
+        degree[i] = degree.get(i, 0) + 1
+        degree[j] = degree.get(j, 0) + 1
+    assert got.k2 == sum(v * v for v in degree.values())

@@ -62,3 +62,16 @@ def test_two_leg_estimate_is_close_with_full_sample(spark, data_root):
     exact = ontime_two_leg_avg_delay(spark, sf).first()
     assert full.avg_delay == pytest.approx(exact.avg_delay)
     assert full.est_n_itineraries == pytest.approx(exact.n_itineraries)
+    assert full.avg_delay_stderr == 0.0 and full.est_n_itineraries_stderr == 0.0
+
+
+def test_two_leg_estimate_reports_standard_errors(spark, data_root):
+    sf = f"{data_root}/sf0.1"
+    est = estimates.two_leg_avg_delay_estimate(spark, sf).first()
+    from tarmac.plans.two_leg import ontime_two_leg_avg_delay
+    exact = ontime_two_leg_avg_delay(spark, sf).first()
+    assert est.n_sampled_pairs >= 100
+    assert 0 < est.avg_delay_stderr < abs(est.avg_delay) and 0 < est.est_n_itineraries_stderr < est.est_n_itineraries
+    # a fixed seed, so this is one draw: both estimates lie within four standard errors of the exact values
+    assert abs(est.avg_delay - exact.avg_delay) <= 4 * est.avg_delay_stderr
+    assert abs(est.est_n_itineraries - exact.n_itineraries) <= 4 * est.est_n_itineraries_stderr

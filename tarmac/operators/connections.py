@@ -32,15 +32,17 @@ def _fraction(delay: Column) -> Column:
 
 
 def leg_groups(legs: DataFrame, keys: list[str], time_col: str, delay_col: str,
-               rounded: bool = True) -> DataFrame:
+               rounded: bool = True, squares: bool = False) -> DataFrame:
     """Pre-aggregate legs to ``keys, t, fd, c, s``: count ``c`` and delay sum ``s`` per clock time
     ``t``; ``fd`` is null for whole-number delays and the delay for fractional ones. With
-    ``rounded=False`` pair totals are plain sums and every group is treated as whole."""
+    ``rounded=False`` pair totals are plain sums and every group is treated as whole. ``squares``
+    adds ``s2``, the sum of squared delays, for :func:`pair_moments`."""
     delay = F.col(delay_col)
     fd = _fraction(delay) if rounded else F.lit(None).cast("double")
-    return legs.groupBy(
-        *[F.col(k) for k in keys], F.col(time_col).alias("t"), fd.alias("fd")
-    ).agg(F.count(F.lit(1)).alias("c"), F.sum(delay).alias("s"))
+    sums = [F.count(F.lit(1)).alias("c"), F.sum(delay).alias("s")]
+    if squares:
+        sums.append(F.sum(delay * delay).alias("s2"))
+    return legs.groupBy(*[F.col(k) for k in keys], F.col(time_col).alias("t"), fd.alias("fd")).agg(*sums)
 
 
 def pair_totals(groups: DataFrame, keys: list[str], out_keys: list[str] | None = None) -> DataFrame:
@@ -122,13 +124,14 @@ def overall_mean(totals: DataFrame) -> DataFrame:
     )
 
 
-def pair_moments(legs: DataFrame, keys: list[str], time_col: str = "t", delay_col: str = "delay") -> DataFrame:
-    """Sums over the connecting pairs of ``legs`` and over each leg's pairs, in one row, without
-    building the pairs; they give the sampling variance of pair counts and means.
+def pair_moments(groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums over the connecting pairs and over each leg's pairs, in one row, without building the
+    pairs; they give the sampling variance of pair counts and means.
 
-    ``legs`` holds ``side`` (1 = arrival, 0 = departure), ``keys``, the clock time and the delay.
-    Legs are grouped per (keys, time, side) with their count ``c`` and the sums of the delay ``x1``
-    and of its square ``x2``. All legs of a group have the same partners -- for a departure the
+    ``groups`` comes from :func:`leg_groups` with ``squares=True`` and ``side`` (1 = arrival,
+    0 = departure) among its grouping columns, so it can share one aggregation of the legs with
+    :func:`pair_totals`. It is summed per (keys, clock time, side) to the count ``c`` of legs and
+    the sums of the delay ``x1`` and of its square ``x2``. All legs of a group have the same partners -- for a departure the
     arrivals strictly before it (a running sum over clock time, arrivals ordered after departures
     at equal times), for an arrival the departures strictly after it (the key's totals minus the
     running sum) -- with count ``d`` and delay sums ``y1``, ``y2``. With pair totals ``z = x + y``
@@ -140,9 +143,8 @@ def pair_moments(legs: DataFrame, keys: list[str], time_col: str = "t", delay_co
       legs of ``(sum of z - R over the leg's pairs)**2`` is ``k0 - 2 R k1 + R**2 k2``; ``k2`` alone
       is the sum of squared partner counts.
     """
-    x = F.col(delay_col).cast("double")
-    groups = legs.groupBy(*keys, F.col(time_col).alias("_t"), "side").agg(
-        F.count(F.lit(1)).cast("double").alias("c"), F.sum(x).alias("x1"), F.sum(x * x).alias("x2"))
+    per_time = groups.groupBy(*keys, F.col("t").alias("_t"), "side").agg(
+        F.sum("c").cast("double").alias("c"), F.sum("s").alias("x1"), F.sum("s2").alias("x2"))
     arrival = F.col("side") == 1
     upto = Window.partitionBy(*keys).orderBy("_t", "side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
@@ -155,7 +157,7 @@ def pair_moments(legs: DataFrame, keys: list[str], time_col: str = "t", delay_co
                .otherwise(running(arrival, col, upto))
         for name, col in (("d", "c"), ("y1", "x1"), ("y2", "x2"))
     }
-    g = groups.select("side", "c", "x1", "x2", *[v.alias(k) for k, v in partners.items()])
+    g = per_time.select("side", "c", "x1", "x2", *[v.alias(k) for k, v in partners.items()])
     c, x1, x2, d, y1, y2 = (F.col(n) for n in ("c", "x1", "x2", "d", "y1", "y2"))
     departure = F.col("side") == 0
     return g.agg(

@@ -11,6 +11,7 @@ from tarmac.operators.filters import completed, require
 from tarmac.operators.sketches import frequent_items
 from tarmac.operators.tokens import tokenize
 from tarmac.plans.two_leg import PAIR_KEYS, leg_rows, qualifying
+from tarmac.session import checkpoint_root
 from tarmac.sources.tables import CORPUS_LINES, ONTIME, read_table
 
 
@@ -85,8 +86,15 @@ def two_leg_avg_delay_estimate(spark: SparkSession, data_dir: str, fraction: flo
     ``fraction`` 1.
     """
     legs = leg_rows(qualifying(read_table(spark, data_dir, ONTIME))).sample(fraction=fraction, seed=seed)
-    est = overall_mean(pair_totals(leg_groups(legs, PAIR_KEYS + ["side"], "t", "delay"), PAIR_KEYS))
-    m = pair_moments(legs, PAIR_KEYS)
+    # The sampled legs, grouped per (day, hub, clock time): small, and written once to the shared
+    # checkpoint folder so that both sums below read one scan of the table and the same sample.
+    checkpoint_root(spark)
+    groups = leg_groups(legs, PAIR_KEYS + ["side"], "t", "delay", squares=True).checkpoint(eager=True)
+    # A union and one aggregation put the two one-row results side by side.
+    sides = overall_mean(pair_totals(groups, PAIR_KEYS)).unionByName(
+        pair_moments(groups, PAIR_KEYS), allowMissingColumns=True)
+    both = sides.agg(*[F.first(c, ignorenulls=True).alias(c)
+                       for c in ("avg_delay", "n_itineraries", "n_pairs", "z1", "z2", "k0", "k1", "k2")])
     p2, p3, p4 = fraction ** 2, fraction ** 3, fraction ** 4
     n, z1, z2, k0, k1, k2 = (F.col(c) for c in ("n_pairs", "z1", "z2", "k0", "k1", "k2"))
     has_pairs = F.coalesce(n, F.lit(0.0)) > 0
@@ -96,8 +104,7 @@ def two_leg_avg_delay_estimate(spark: SparkSession, data_dir: str, fraction: flo
     var_total = ((p2 - p4) * w2 / p2 + (p3 - p4) * shared / p3) / p4
     var_count = ((p2 - p4) * n / p2 + (p3 - p4) * (k2 - 2 * n) / p3) / p4
     n_hat = n / F.lit(p2)
-    one = F.lit(1)
-    return est.withColumn("_k", one).join(F.broadcast(m.withColumn("_k", one)), "_k").select(
+    return both.select(
         F.col("avg_delay"),
         F.when(n >= 2, F.sqrt(F.greatest(var_total, F.lit(0.0))) / n_hat).alias("avg_delay_stderr"),
         (F.col("n_itineraries") / F.lit(p2)).alias("est_n_itineraries"),

@@ -171,13 +171,14 @@ def test_top_connections_with_all_totals_tied(spark, data_root, tmp_path):
 def test_pair_moments_match_enumerated_pairs(spark):
     """Made-up legs on two keys with equal clock times across sides, repeated times and fractional
     delays: every sum of pair_moments equals the same sum over enumerated pairs."""
-    from tarmac.operators.connections import pair_moments
+    from tarmac.operators.connections import leg_groups, pair_moments
 
     rng = random.Random(11)
     legs = [(D1 if rng.random() < 0.5 else D2, rng.choice(["DEN", "ATL"]), rng.randrange(5, 20), rng.randrange(2),
              rng.choice([0.0, 3.0, 7.5, 12.25, 40.0])) for _ in range(60)]
     df = spark.createDataFrame(legs, "flight_date date, hub string, t int, side int, delay double")
-    got = pair_moments(df, ["flight_date", "hub"]).first()
+    groups = leg_groups(df, ["flight_date", "hub", "side"], "t", "delay", squares=True)
+    got = pair_moments(groups, ["flight_date", "hub"]).first()
 
     pairs = [(i, j) for i, a in enumerate(legs) for j, b in enumerate(legs)
              if a[3] == 1 and b[3] == 0 and a[:2] == b[:2] and b[2] > a[2]]

@@ -113,9 +113,10 @@ def delay_regression(spark: SparkSession, data_dir: str, reg: float = 0.01) -> D
 def delay_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each schedule factor shifts the chance of a 15-minute delay: a logistic regression over
     all usable flights, reported per factor and level as coefficient, odds ratio, number of
-    flights and observed delay rate. Every seen level of a categorical factor has its own
-    coefficient (an unseen level is the all-zero reference); numeric factors report the change per
-    unit. Only the fitted coefficients (one per level) reach the driver."""
+    flights and observed delay rate (all flights for a numeric factor). Every seen level of a
+    categorical factor has its own coefficient (an unseen level is the all-zero reference);
+    numeric factors report the change per unit. Only the fitted coefficients (one per level) reach
+    the driver."""
     rows = model_rows(spark, data_dir)
     with _held(rows) as held:
         if held.isEmpty():
@@ -144,7 +145,10 @@ def delay_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
         else:
             entries.append((name, "per unit", float(value)))
     weights = spark.createDataFrame(entries, "factor string, level string, coefficient double")
-    levels = F.explode(F.array(*[F.struct(F.lit(c).alias("factor"), F.col(c).alias("level")) for c in CATEGORICAL]))
+    # Support per categorical level; a numeric factor's support is every flight (its "per unit" row).
+    levels = F.explode(F.array(
+        *[F.struct(F.lit(c).alias("factor"), F.col(c).alias("level")) for c in CATEGORICAL],
+        *[F.struct(F.lit(c).alias("factor"), F.lit("per unit").alias("level")) for c in NUMERIC]))
     support = rows.select(levels.alias("x"), "late").groupBy("x.factor", "x.level").agg(
         F.count(F.lit(1)).alias("n_flights"), F.avg("late").alias("delay_rate"))
     return (weights.join(support, ["factor", "level"], "left")

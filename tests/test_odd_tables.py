@@ -73,11 +73,13 @@ def test_models_score_every_later_flight_once(spark, odd):
 
 def test_drivers_on_odd_rows(spark, odd):
     rep = models.delay_drivers(spark, odd).collect()
+    n_rows = models.model_rows(spark, odd).count()
     assert set(models.CATEGORICAL) | set(models.NUMERIC) <= {r.factor for r in rep}
     for r in rep:
         assert math.isclose(r.odds_ratio, math.exp(r.coefficient), rel_tol=1e-9)
-        if r.factor in models.CATEGORICAL:
-            assert r.n_flights > 0 and 0.0 <= r.delay_rate <= 1.0
+        assert r.n_flights > 0 and 0.0 <= r.delay_rate <= 1.0
+        if r.factor in models.NUMERIC:
+            assert r.level == "per unit" and r.n_flights == n_rows
     levels = [(r.factor, r.level) for r in rep]
     assert len(levels) == len(set(levels))
 

@@ -33,8 +33,9 @@ def nonzero(flag: Column | str) -> Column:
 
 
 def round_half_up(value: Column) -> Column:
-    """Round to a whole number, halves away from zero (Spark's ``round`` is HALF_UP)."""
-    return F.round(value, 0)
+    """Round to a whole number, halves upwards, so that adding a whole number before or after the
+    rounding gives the same (Spark's ``round`` takes negative halves away from zero)."""
+    return F.floor(value + F.lit(0.5)).cast("double")
 
 
 def row_key(carrier: str = "carrier", flight_date: str = "flight_date", flight_num: str = "flight_num",

@@ -24,10 +24,9 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 def bfs_hops(edges: DataFrame, source: str, src: str = "src", dst: str = "dst") -> DataFrame:
     """Least number of edges from ``source`` to every reachable node (``node, hops``); ``source``
-    itself has 0 when it appears in the graph."""
+    itself has 0, also if no edge touches it."""
     e = _checkpoint(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct())
-    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node")))
-    visited = _checkpoint(nodes.where(F.col("node") == source).distinct().withColumn("hops", F.lit(0)))
+    visited = _checkpoint(e.sparkSession.range(1).select(F.lit(source).alias("node"), F.lit(0).alias("hops")))
     frontier = visited
     level = 0
     while True:

@@ -29,7 +29,7 @@ def monthly_ceiling_report(df: DataFrame, key: str = "carrier", value: str = "ar
 def parse_report_lines(lines: DataFrame, key: str = "carrier", line_col: str = "value") -> DataFrame:
     """Inverse of the report line: ``KEY, (1, v), ..., (12, v)`` back to ``key, m01..m12, report_line``."""
     line = F.col(line_col)
-    key_text = F.regexp_extract(line, r"^(.*), \(1,[ \-0-9]+\)", 1)
+    key_text = F.regexp_extract(line, r"(?s)^(.*), \(1,[ \-0-9]+\)", 1)
     rest = F.substring(line, F.length(key_text) + 1, F.length(line))
     values = F.regexp_extract_all(rest, F.lit(r"\((\d+), *(-?\d+)\)"), F.lit(2))
     return lines.select(

@@ -17,7 +17,7 @@ from tarmac.operators.latest import latest_by_key
 from tarmac.operators.monthly import monthly_ceiling_report
 from tarmac.plans.ingest import FLIGHT_CSV_FIELDS_SQL
 from tarmac.plans.monthly import write_report
-from tarmac.session import output_root, scratch_path
+from tarmac.session import run_output, scratch_path
 from tarmac.sources.sinks import replace_table
 from tarmac.sources.flight_csv import flight_records
 from tarmac.sources.tables import FLIGHT_CELLS, ONTIME, ONTIME_LINES, read_table
@@ -50,7 +50,7 @@ def load_flight_table(spark: SparkSession, data_dir: str, target: str | None = N
                                         *TABLE_COLUMNS[1:]),
                            ["row_key"], ["delivered_at", "file_name", "line_no"])
     table = latest.select(*TABLE_COLUMNS)
-    return replace_table(table, target or f"{output_root(spark)}/flight_table", partition_by=["year"])
+    return replace_table(table, target or run_output(spark, "flight_table"), partition_by=["year"])
 
 
 ONTIME_LOAD_FLIGHT_TABLE_SQL = """
@@ -73,7 +73,7 @@ def ontime_load_flight_table(spark: SparkSession, data_dir: str, target: str | N
     latest = latest_by_key(keyed, ["row_key"], ["ingest_seq"])
     table = latest.select(*TABLE_COLUMNS[:7], nonzero("cancelled").alias("cancelled"),
                           nonzero("diverted").alias("diverted"), "arr_delay_minutes", "ingest_seq")
-    return replace_table(table, target or f"{output_root(spark)}/ontime_flight_table", partition_by=["year"])
+    return replace_table(table, target or run_output(spark, "ontime_flight_table"), partition_by=["year"])
 
 
 ONTIME_LATEST_BY_KEY_SQL = """
@@ -198,7 +198,7 @@ def monthly_carrier_delay_from_table(spark: SparkSession, data_dir: str, output:
         F.col("delay").try_cast("double").alias("arr_delay_minutes"),
     ).where(F.col("month").between(1, 12) & F.col("arr_delay_minutes").isNotNull())
     report = monthly_ceiling_report(rows)
-    return write_report(spark, report, output or f"{output_root(spark)}/monthly_carrier_delay_from_table")
+    return write_report(spark, report, output or run_output(spark, "monthly_carrier_delay_from_table"))
 
 
 FLIGHT_TABLE_AS_OF_SQL = """
@@ -280,4 +280,4 @@ def upsert_flight_table(spark: SparkSession, data_dir: str, target: str | None =
     """Merge the typed records into the keyed table and write the result as a new table (the
     inputs are never overwritten, so a rerun with the same records gives the same table)."""
     merged = merge_writes(read_table(spark, data_dir, FLIGHT_CELLS), read_table(spark, data_dir, ONTIME))
-    return replace_table(merged, target or f"{output_root(spark)}/flight_table_merged")
+    return replace_table(merged, target or run_output(spark, "flight_table_merged"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.session import output_root
+from tarmac.session import run_output
 from tarmac.sources.flight_csv import parse_flight_lines, quarantine_lines
 from tarmac.sources.sinks import replace_table
 from tarmac.sources.tables import ONTIME_LINES, read_table
@@ -60,11 +60,10 @@ def ingest_flight_csv(spark: SparkSession, data_dir: str, output: str | None = N
     """Parse the delivered lines into typed records (duplicates kept), write them as a table
     partitioned by year and the malformed lines to a quarantine table; both are replaced on every
     run. Returns the written records read back."""
-    root = output_root(spark)
     lines = read_table(spark, data_dir, ONTIME_LINES)
     records = parse_flight_lines(lines)
-    replace_table(quarantine_lines(lines), quarantine_output or f"{root}/flight_csv_quarantine")
-    return replace_table(records, output or f"{root}/flight_records", partition_by=["year"]).select(
+    replace_table(quarantine_lines(lines), quarantine_output or run_output(spark, "flight_csv_quarantine"))
+    return replace_table(records, output or run_output(spark, "flight_records"), partition_by=["year"]).select(
         *INGEST_COLUMNS)
 
 

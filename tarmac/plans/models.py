@@ -59,6 +59,10 @@ def _features() -> list:
     return [*idx, enc, vec]
 
 
+#: Scores of all flights when there is no earlier flight to learn from.
+PRIOR_DELAYED, PRIOR_DELAY = 0.5, 0.0
+
+
 def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     cut = F.to_date(F.lit(SPLIT_DATE))
     return rows.where(F.col("flight_date") < cut), rows.where(F.col("flight_date") >= cut)
@@ -90,7 +94,7 @@ def delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     train, score = _split(model_rows(spark, data_dir))
     with _held(train) as train:
         if train.isEmpty():
-            return score.select("ingest_seq", F.lit(None).cast("double").alias("p_delayed")).limit(0)
+            return score.select("ingest_seq", F.lit(PRIOR_DELAYED).alias("p_delayed"))
         model = fit_classifier(train)
     return model.transform(score).select(
         "ingest_seq", vector_to_array("probability")[1].alias("p_delayed"))
@@ -102,7 +106,7 @@ def delay_regression(spark: SparkSession, data_dir: str, reg: float = 0.01) -> D
     train, score = _split(model_rows(spark, data_dir))
     with _held(train) as train:
         if train.isEmpty():
-            return score.select("ingest_seq", F.lit(None).cast("double").alias("predicted_delay")).limit(0)
+            return score.select("ingest_seq", F.lit(PRIOR_DELAY).alias("predicted_delay"))
         lin = LinearRegression(featuresCol="features", labelCol="arr_delay_minutes", regParam=reg, maxIter=50,
                                tol=1e-4)
         model = Pipeline(stages=[*_features(), lin]).fit(train)

@@ -10,7 +10,7 @@ from tarmac.operators.filters import completed, require, valid_month
 from tarmac.operators.latest import latest_by_key
 from tarmac.operators.monthly import monthly_ceiling_report, parse_report_lines
 from tarmac.plans.ingest import FLIGHT_CSV_FIELDS_SQL
-from tarmac.session import output_root
+from tarmac.session import run_output
 from tarmac.sources.flight_csv import parse_fields, typed_flight_columns
 from tarmac.sources.sinks import write_lines
 from tarmac.sources.tables import ONTIME, ONTIME_LINES, read_table
@@ -93,4 +93,4 @@ def monthly_carrier_delay(spark: SparkSession, data_dir: str, output: str | None
     parsed = parse_fields(read_table(spark, data_dir, ONTIME_LINES))
     flights = parsed.where(F.col("_reason").isNull()).select(*typed_flight_columns())
     report = monthly_ceiling_report(report_rows(flights))
-    return write_report(spark, report, output or f"{output_root(spark)}/monthly_carrier_delay")
+    return write_report(spark, report, output or run_output(spark, "monthly_carrier_delay"))

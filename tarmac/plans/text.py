@@ -3,12 +3,12 @@ per-initial totals; plus the same count over the shared document collection."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import BLANK_SPLIT, WHITESPACE_SPLIT
 from tarmac.operators.tokens import by_initial, count_by, tokenize
-from tarmac.session import output_root
+from tarmac.session import run_output
 from tarmac.sources.sinks import write_grouped, write_lines
 from tarmac.sources.tables import CORPUS_LINES, DOCUMENTS, read_table
 
@@ -20,12 +20,15 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CORPUS_LINES)
 
 
+def _word_and_count(line: Column) -> list[Column]:
+    """The parts before and after the last tab; a token may hold any other character."""
+    count = F.substring_index(line, "\t", -1)
+    return [F.left(line, F.length(line) - F.length(count) - 1).alias("word"), count.cast("bigint").alias("count")]
+
+
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     """Parse ``word<TAB>count`` lines (the count is after the last tab)."""
-    line = F.col("value")
-    return spark.read.text(path).select(
-        F.regexp_extract(line, r"^(.*)\t(\d+)$", 1).alias("word"),
-        F.regexp_extract(line, r"^(.*)\t(\d+)$", 2).cast("bigint").alias("count"))
+    return spark.read.text(path).select(*_word_and_count(F.col("value")))
 
 
 WORD_COUNT_SQL = f"""
@@ -40,7 +43,7 @@ def word_counts(lines: DataFrame, text_col: str = "line", pattern: str = WHITESP
 def word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Occurrences of every token across all lines, written as ``word<TAB>count`` text and returned
     as read back."""
-    path = output or f"{output_root(spark)}/word_count"
+    path = output or run_output(spark, "word_count")
     write_lines(word_counts(_lines(spark, data_dir)), path, ["word", "count"])
     return read_word_counts(spark, path)
 
@@ -67,28 +70,26 @@ def initial_word_counts(lines: DataFrame, pattern: str = WHITESPACE_SPLIT, first
 def write_by_initial(spark: SparkSession, counts: DataFrame, path: str) -> DataFrame:
     """Write per-initial counts as one sorted ``word<TAB>count`` output per bucket; read back."""
     write_grouped(counts, path, "bucket", ["word"], ["word", "count"])
-    line = F.col("value")
     back = spark.read.text(path)
     if "bucket" not in back.columns:  # no token kept: no bucket folder was written
         back = back.withColumn("bucket", F.lit(None).cast("int"))
     return back.select(
         F.col("bucket").cast("int").alias("bucket"),
-        F.regexp_extract(line, r"^(.*)\t(\d+)$", 1).alias("word"),
-        F.regexp_extract(line, r"^(.*)\t(\d+)$", 2).cast("bigint").alias("count"))
+        *_word_and_count(F.col("value")))
 
 
 def word_count_by_initial(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tokens starting with m-q (either case), counted and written as five outputs, one folder per
     initial, each sorted by word in binary order; returned as read back."""
     counts = initial_word_counts(_lines(spark, data_dir))
-    return write_by_initial(spark, counts, output or f"{output_root(spark)}/word_count_by_initial")
+    return write_by_initial(spark, counts, output or run_output(spark, "word_count_by_initial"))
 
 
 def word_count_by_initial_spaces(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """As :func:`word_count_by_initial`, splitting only on blanks and line breaks (tabs and form
     feeds stay inside tokens)."""
     counts = initial_word_counts(_lines(spark, data_dir), BLANK_SPLIT)
-    return write_by_initial(spark, counts, output or f"{output_root(spark)}/word_count_by_initial_spaces")
+    return write_by_initial(spark, counts, output or run_output(spark, "word_count_by_initial_spaces"))
 
 
 DOCUMENTS_WORD_COUNT_SQL = f"""

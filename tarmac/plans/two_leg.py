@@ -20,7 +20,7 @@ from tarmac.plans.ingest import FLIGHT_CSV_FIELDS_SQL
 from tarmac.sources.flight_csv import flight_records
 from tarmac.sources.sinks import write_result
 from tarmac.sources.tables import ONTIME, ONTIME_LINES, read_table
-from tarmac.session import output_root
+from tarmac.session import run_output
 
 REQUIRED = ["dep_time", "arr_time", "arr_delay_minutes"]
 PAIR_KEYS = ["flight_date", "hub"]
@@ -512,10 +512,10 @@ FROM f JOIN s ON f.flight_date = s.flight_date AND f.dest = s.origin AND s.dep_t
 def two_leg_avg_delay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The two-leg mean and count from the raw CSV lines; written as ``avg<TAB>count`` text."""
     result = overall_mean(two_leg_totals(qualifying(flight_records(read_table(spark, data_dir, ONTIME_LINES)))))
-    return write_result(result, output or f"{output_root(spark)}/two_leg_avg_delay")
+    return write_result(result, output or run_output(spark, "two_leg_avg_delay"))
 
 
 def two_leg_avg_delay_lenient(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The lenient two-leg mean from the raw CSV lines; written as text."""
     result = lenient_mean(two_leg_totals(qualifying(flight_records(read_table(spark, data_dir, ONTIME_LINES)), strict=False), rounded=False))
-    return write_result(result, output or f"{output_root(spark)}/two_leg_avg_delay_lenient")
+    return write_result(result, output or run_output(spark, "two_leg_avg_delay_lenient"))

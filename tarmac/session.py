@@ -58,3 +58,9 @@ def output_root(spark: SparkSession) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root
+
+
+def run_output(spark: SparkSession, name: str) -> str:
+    """A new folder in the warehouse for the output of one run, so that the results of earlier runs
+    stay readable."""
+    return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -49,16 +49,23 @@ def _double(raw: Column) -> Column:
     return raw.try_cast("double")
 
 
+def _too_wide(line: Column) -> Column:
+    """True for a line with more separators outside quotes than a record has. The parser stops the job
+    at lines with very many columns, so it isn't given these."""
+    outside = F.regexp_replace(line, '"[^"]*("|$)', "")
+    return F.coalesce(F.length(outside) - F.length(F.replace(outside, F.lit(","), F.lit(""))) >= N_FIELDS, F.lit(False))
+
+
 def parse_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_f`` (the 56 raw fields) and ``_reason`` (null for a well-formed line, else
     ``empty``, ``field_count`` or ``bad_year``) to every input row."""
-    parsed = F.from_csv(F.col(line_col), _RAW_SCHEMA.simpleString(), _CSV_OPTIONS)
+    parsed = F.from_csv(F.when(~_too_wide(F.col(line_col)), F.col(line_col)), _RAW_SCHEMA.simpleString(), _CSV_OPTIONS)
     # The parse result enters the plan through a generator, so later filters on typed fields are
     # not rewritten into repeated from_csv calls (each line is parsed exactly once).
     out = lines.select("*", F.explode(F.array(parsed)).alias("_f"))
     reason = (
         F.when(F.col(line_col).rlike("^[ \\t\\r]*$"), F.lit("empty"))
-        .when(F.col("_f").getField(_CORRUPT).isNotNull(), F.lit("field_count"))
+        .when(_too_wide(F.col(line_col)) | F.col("_f").getField(_CORRUPT).isNotNull(), F.lit("field_count"))
         .when(F.col("_f").getField("f0").try_cast("int").isNull(), F.lit("bad_year"))
     )
     return out.withColumn("_reason", reason)

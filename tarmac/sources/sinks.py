@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +14,6 @@ def write_lines(df: DataFrame, path: str, cols: list[str | Column], sep: str = "
     df.select(F.concat_ws(sep, *exprs).alias("value")).write.mode("overwrite").text(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files back, one row per line (``value``)."""
-    return spark.read.text(path)
-
-
 def write_result(result: DataFrame, path: str) -> DataFrame:
     """Write a small result as tab-separated text lines (null as an empty field) and return it
     parsed back with the original column types."""
@@ -47,26 +42,37 @@ def write_grouped(df: DataFrame, path: str, by: str, order_by: list[str], cols:
     )
 
 
-def _norm(p: str) -> str:
-    return os.path.normpath(p[len("file:"):] if p.startswith("file:") else p)
-
-
-def _same_path(target: str, source: str) -> bool:
-    return _norm(target) == _norm(source) or _norm(source).startswith(_norm(target) + os.sep)
+def _qualified(spark: SparkSession, path: str, encoded: bool = False):
+    """The Hadoop path with its scheme and authority, and its file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path) if encoded else path)
+    system = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop.makeQualified(system.getUri(), system.getWorkingDirectory()), system
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Drop and recreate the table at ``path`` with the rows of ``df`` and return it read back.
+    """Replace the table at ``path`` by the rows of ``df`` and return it read back.
 
-    Overwriting a path the plan is still reading would destroy the input mid-job, so a target that
-    is one of the frame's own input files is refused.
+    The rows are written beside the table and take its place once they are complete, so a failed write
+    leaves the table as it was. The former table stays beside the new one, as
+    ``<path>.replaced-<id>``; removing it is up to the caller. A target that is one of the frame's own
+    inputs, in whatever form its path is given, is refused.
     """
+    spark = df.sparkSession
+    target, system = _qualified(spark, path)
     for src in df.inputFiles():
-        if _same_path(path, src):
+        source = _qualified(spark, src, encoded=True)[0].toString()
+        if source == target.toString() or source.startswith(target.toString() + "/"):
             raise ValueError(f"refusing to overwrite {path}: it is an input of the rows being written")
-    writer = df.write.mode("overwrite")
+    run = uuid.uuid4().hex[:12]
+    written, former = target.suffix(f".writing-{run}"), target.suffix(f".replaced-{run}")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    back = df.sparkSession.read.schema(df.schema).parquet(path)
-    return back.select(*df.columns)
+    writer.parquet(written.toString())
+    if system.exists(target) and not system.rename(target, former):
+        raise OSError(f"cannot move the former table at {path}")
+    if not system.rename(written, target):
+        system.rename(former, target)
+        raise OSError(f"cannot move the new table to {path}")
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

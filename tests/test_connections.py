@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import math
 import random
 
 import pytest
@@ -48,7 +49,7 @@ def _random_flights(seed: int, n: int, fractional: bool):
 
 
 def _half_up(x: float) -> float:
-    return float(int(x + 0.5)) if x >= 0 else -float(int(-x + 0.5))
+    return float(math.floor(x + 0.5))
 
 
 def _ok(r, need=("dep_time", "arr_time", "arr_delay_minutes")):

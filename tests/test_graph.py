@@ -107,6 +107,6 @@ def test_earliest_arrivals(spark):
 
 def test_empty_graphs(spark):
     edges = spark.createDataFrame([], "src string, dst string")
-    assert bfs_hops(edges, "ORD").count() == 0
+    assert [tuple(r) for r in bfs_hops(edges, "ORD").collect()] == [("ORD", 0)]
     assert pagerank(spark.createDataFrame([], "src string, dst string, w double")).count() == 0
     assert connected_components(spark.createDataFrame([], "a string, b string")).count() == 0

@@ -8,7 +8,8 @@ a bucket of thousands of near copies costs little:
 1. every text is compared with its bucket's most connected text, which is mostly what the others are
    copies of;
 2. in buckets that still hold texts of several groups, the texts outside the leader's group are compared
-   with all texts of other groups.
+   with all texts of other groups. Tasks get both sides in blocks and pass on the links alone, so no row
+   is made for a pair.
 
 So every pair that shares a bucket is compared unless both texts are in one group already. A comparison
 computes the weighted Jaccard similarity of the two texts; groups are the connected components of the
@@ -36,6 +37,8 @@ from tarmac.llm.words import WordTable, windows
 from tarmac.operators.graph import connected_components
 
 SHINGLE, BANDS, ROWS = 5, 24, 5
+#: Texts that a task compares with as many others at a time.
+BLOCK = 128
 
 _words = WordTable()
 
@@ -99,6 +102,48 @@ def _alike(threshold: float):
     return run
 
 
+def _block_similarities(left: list[str], right: list[str]) -> np.ndarray:
+    """Weighted Jaccard similarity of every text on the left to every one on the right."""
+    (a, a_times, a_owner), (b, b_times, b_owner) = _shingles(left), _shingles(right)
+    shared = np.intersect1d(a, b)
+    counts = np.zeros((len(right), len(shared)), np.int32)
+    of = np.searchsorted(shared, b)
+    there = of < len(shared)
+    there[there] = shared[of[there]] == b[there]
+    counts[b_owner[there], of[there]] = b_times[there]
+    both = np.zeros((len(left), len(right)))
+    at = np.searchsorted(shared, a)
+    there = at < len(shared)
+    there[there] = shared[at[there]] == a[there]
+    for i in range(len(left)):
+        own = there & (a_owner == i)
+        both[i] = np.minimum(a_times[own], counts[:, at[own]]).sum(axis=1)
+    total = np.bincount(a_owner, a_times, len(left))[:, None] + np.bincount(b_owner, b_times, len(right))
+    return both / np.maximum(total - both, 1)
+
+
+def _link_blocks(threshold: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
+                left, right = row["left"], row["right"]
+                alike = _block_similarities([x["text"] for x in left], [x["text"] for x in right]) >= threshold
+                links = {}  # one for each text and group that it joins
+                for i, j in np.argwhere(alike).tolist():
+                    if left[i]["comp"] != right[j]["comp"]:
+                        links.setdefault((left[i]["key"], right[j]["comp"]), right[j]["key"])
+                if links:
+                    yield pa.record_batch([pa.array([a for a, _ in links], pa.binary()), pa.array(list(links.values()), pa.binary())], names=["a", "b"])
+
+    return run
+
+
+def _texts_of(keys: DataFrame, texts: DataFrame) -> DataFrame:
+    """``key, text`` for the distinct ``keys``."""
+    return texts.mapInArrow(_keyed, "key binary, text string").join(keys, "key", "left_semi").groupBy("key").agg(F.min("text").alias("text"))
+
+
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches, "text"):
         yield pa.record_batch([pa.array([text_key(t) for t in batch["text"].to_pylist()], pa.binary()), batch["text"]], names=["key", "text"])
@@ -108,8 +153,7 @@ def _links(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a, b`` of keys whose texts are alike."""
     pairs = stored(pairs.distinct(), "candidates")
     wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    held = stored(texts.mapInArrow(_keyed, "key binary, text string").join(wanted, "key", "left_semi").groupBy("key").agg(
-        F.min("text").alias("text")), "candidate-texts")
+    held = stored(_texts_of(wanted, texts), "candidate-texts")
     side = lambda name: held.select(F.col("key").alias(name), F.col("text").alias(f"{name}_text"))
     return stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_alike(threshold), "a binary, b binary"), "links")
 
@@ -132,12 +176,15 @@ def near_duplicate_keys(docs: DataFrame, threshold: float, id_col: str, text_col
     grouped = led.join(groups, "key", "left").withColumn("comp", F.coalesce("comp", "key"))
     heads = groups.select(F.col("key").alias("leader"), F.col("comp").alias("head"))
     grouped = stored(grouped.join(heads, "leader", "left").withColumn("head", F.coalesce("head", "leader")), "grouped-buckets")
-    outside = grouped.where((F.col("comp") != F.col("head"))).select("band", F.col("key").alias("a"), F.col("comp").alias("a_comp"))
-    # The leader itself has been compared with all of its bucket.
-    others = grouped.where(F.col("key") != F.col("leader")).select("band", F.col("key").alias("b"), F.col("comp").alias("b_comp"), "head")
-    apart = (F.col("a_comp") != F.col("b_comp")) & ((F.col("b_comp") == F.col("head")) | (F.col("a") < F.col("b")))
-    rest = outside.join(others, "band").where(apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    second = _links(rest, texts, threshold)
+    mixed = grouped.groupBy("band").agg(F.count("*").alias("n"), F.max(F.col("comp") != F.col("head")).alias("several")).where("several")
+    rows = grouped.join(mixed.select("band", "n"), "band")
+    held = stored(_texts_of(rows.select("key").distinct(), texts), "bucket-texts")
+    salt = F.pmod(F.xxhash64("key"), F.ceil(F.col("n") / BLOCK))
+    items = rows.join(held, "key").select("band", salt.alias("salt"), (F.col("comp") != F.col("head")).alias("outside"),
+                                          F.struct("key", "comp", "text").alias("item"))
+    block = lambda part, name: part.groupBy("band", "salt").agg(F.collect_list("item").alias(name)).drop("salt")
+    second = stored(block(items.where("outside"), "left").join(block(items, "right"), "band").select("left", "right").mapInArrow(
+        _link_blocks(threshold), "a binary, b binary"), "more-links")
     if not second.isEmpty():
         groups = connected_components(first.union(second)).withColumnRenamed("node", "key")
     return signed.select("doc_id", "key").join(groups, "key", "left").select("doc_id", "key", F.coalesce("comp", "key").alias("class"))

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.batches import by_size
 from tarmac.llm.perfect_hash import mix
-from tarmac.llm.storage import stored
 from tarmac.llm.words import WordTable, hash64, windows
 
 BITS = 22

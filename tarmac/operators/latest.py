@@ -1,24 +1,19 @@
 """Latest-version-wins reduction per key.
 
-Implemented as an aggregate (``max`` of a struct led by the ordering columns) instead of a
-``row_number`` window: the aggregate combines map-side, so a key holding a large share of the rows is
-reduced before the shuffle rather than sorted inside one task.
+``row_number() = 1`` lets Spark keep only the first row of each key in every task before the shuffle
+(``WindowGroupLimit``), so a key holding a large share of the rows reaches its final task as one row
+per input task, and columns that the caller doesn't use are never read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_by_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order_by`` tuple (ties are identical
     copies). Rows with a null key are dropped; the output keeps ``df``'s column order."""
-    rest = [c for c in df.columns if c not in keys and c not in order_by]
-    ordered = F.struct(*[F.col(c) for c in order_by + rest]).alias("_row")
-    winner = (
-        df.dropna(subset=keys)
-        .groupBy(*keys)
-        .agg(F.max(ordered).alias("_row"))
-    )
-    return winner.select(*keys, "_row.*").select(*df.columns)
+    newest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_by])
+    return (df.dropna(subset=keys).withColumn("_version", F.row_number().over(newest_first))
+            .where(F.col("_version") == 1).select(*df.columns))

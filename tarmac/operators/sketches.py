@@ -1,50 +1,29 @@
-"""Bounded-memory frequent items: Misra-Gries summaries computed per partition and merged.
-
-A summary with ``k`` counters under-counts every item by at most ``N / (k + 1)`` and keeps every
-item more frequent than that. Summaries are mergeable (add the counters, subtract the
-``(k+1)``-th largest, keep the positive ones), which is a grouped sum followed by a top-``k``: the
-merged candidate set therefore never exceeds ``k`` items and can be broadcast for an exact recount.
-"""
+"""Frequent items: candidates from Spark's bounded-memory sketch, counted exactly in a second pass."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _summaries(col: str, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            summary = summary.add(batch[col].dropna().value_counts(), fill_value=0)
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"item": summary.index.astype(object), "c": summary.values.astype("int64")})
-    return run
-
-
-def frequent_items(df: DataFrame, col: str, min_share: float, k: int) -> DataFrame:
+def frequent_items(df: DataFrame, col: str, min_share: float) -> DataFrame:
     """Items occurring at least ``min_share * N`` times (``N`` = non-null values), with their exact
     counts (``item, count``) and ``N`` (``total``).
 
-    Pass 1 builds one summary per partition and merges them into at most ``k`` candidates; pass 2
-    counts every value once more, keyed by the candidate it equals (or null), which yields the
-    exact candidate counts and ``N`` together.
+    Pass 1 takes candidates from ``approx_top_k``; pass 2 counts every value once more, keyed by the
+    candidate it equals (or null), which yields the exact candidate counts and ``N`` together.
 
-    Requires ``k >= 2 / min_share``: merged counters under-count by at most ``N / (k + 1)``, so a
-    qualifying item keeps a counter of at least ``(min_share - 1 / (k + 1)) N``; at most
-    ``1 / (min_share - 1 / (k + 1)) <= k`` items can have counters that large, so it is among the
-    ``k`` candidates."""
-    if k * min_share < 2:
-        raise ValueError("k must be at least 2 / min_share")
+    A sketch tracking ``t`` items errs by at most ``3.5 N / t`` and reports the items that surely
+    exceed that error. With ``t = 8 / min_share`` the error stays below half of ``min_share * N``, so every
+    qualifying item is reported, and fewer than ``2 / min_share`` items can have an estimate as large as
+    one of them: that many candidates always suffice and are few enough to broadcast."""
+    if not 8e-6 <= min_share <= 1:
+        raise ValueError("min_share must be between 0.000008 (the sketch tracks at most a million items) and 1")
     values = df.select(F.col(col).cast("string").alias("item")).where(F.col("item").isNotNull())
-    summaries = values.withColumnRenamed("item", col).mapInPandas(_summaries(col, k), "item string, c long")
-    candidates = (summaries.groupBy("item").agg(F.sum("c").alias("c"))
-                  .orderBy(F.desc("c")).limit(k).select("item", F.lit(True).alias("_cand")))
+    top = F.expr(f"approx_top_k(item, {math.ceil(2 / min_share)}, {math.ceil(8 / min_share)})")
+    candidates = values.agg(top.alias("top")).select(F.explode("top.item").alias("item"), F.lit(True).alias("_cand"))
     keyed = values.join(F.broadcast(candidates), "item", "left").select(
         F.when(F.col("_cand"), F.col("item")).alias("item"))
     counts = keyed.groupBy("item").agg(F.count(F.lit(1)).alias("count"))

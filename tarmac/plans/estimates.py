@@ -1,5 +1,5 @@
-"""Approximate answers: distinct counts (HyperLogLog++), frequent tokens (Misra-Gries), delay
-quantiles (Greenwald-Khanna) and a sampled two-leg mean."""
+"""Approximate answers: distinct counts (HyperLogLog++), frequent tokens (frequent-items
+sketch), delay quantiles (Greenwald-Khanna) and a sampled two-leg mean."""
 
 from __future__ import annotations
 
@@ -33,11 +33,11 @@ SELECT word, CAST(n AS DOUBLE) AS est_count FROM c WHERE n >= 0.001 * (SELECT co
 """
 
 
-def approx_top_words(spark: SparkSession, data_dir: str, min_share: float = 0.001, k: int = 4000) -> DataFrame:
-    """Tokens making up at least ``min_share`` of all token occurrences, found with per-partition
-    Misra-Gries summaries of ``k`` counters and recounted exactly for the at most ``k`` candidates."""
+def approx_top_words(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
+    """Tokens making up at least ``min_share`` of all token occurrences, found with a
+    bounded-memory sketch and recounted exactly for its candidates."""
     words = tokenize(read_table(spark, data_dir, CORPUS_LINES), "line")
-    top = frequent_items(words, "word", min_share, k)
+    top = frequent_items(words, "word", min_share)
     return top.select(F.col("item").alias("word"), F.col("count").cast("double").alias("est_count"))
 
 

@@ -42,7 +42,7 @@ def write_grouped(df: DataFrame, path: str, by: str, order_by: list[str], cols:
     )
 
 
-def _qualified(spark: SparkSession, path: str, encoded: bool = False):
+def hadoop_path(spark: SparkSession, path: str, encoded: bool = False):
     """The Hadoop path with its scheme and authority, and its file system."""
     jvm = spark.sparkContext._jvm
     hadoop = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path) if encoded else path)
@@ -59,9 +59,9 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     inputs, in whatever form its path is given, is refused.
     """
     spark = df.sparkSession
-    target, system = _qualified(spark, path)
+    target, system = hadoop_path(spark, path)
     for src in df.inputFiles():
-        source = _qualified(spark, src, encoded=True)[0].toString()
+        source = hadoop_path(spark, src, encoded=True)[0].toString()
         if source == target.toString() or source.startswith(target.toString() + "/"):
             raise ValueError(f"refusing to overwrite {path}: it is an input of the rows being written")
     run = uuid.uuid4().hex[:12]

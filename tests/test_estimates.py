@@ -46,13 +46,13 @@ def test_approx_delay_quantiles_within_rank_tolerance(spark, data_root):
             assert v in window
 
 
-def test_frequent_items_small_k_still_exact(spark):
+def test_frequent_items_are_exact(spark):
     rows = [("a",)] * 50 + [("b",)] * 30 + [(f"x{i}",) for i in range(120)]
     df = spark.createDataFrame(rows, "w string").repartition(5)
-    got = {r.item: r["count"] for r in frequent_items(df, "w", 0.1, 20).collect()}
+    got = {r.item: r["count"] for r in frequent_items(df, "w", 0.1).collect()}
     assert got == {"a": 50, "b": 30}
     with pytest.raises(ValueError):
-        frequent_items(df, "w", 0.1, 12)
+        frequent_items(df, "w", 0.0)
 
 
 def test_two_leg_estimate_is_close_with_full_sample(spark, data_root):

@@ -1,19 +1,22 @@
-"""Shared streaming plumbing: the file source, triggers, and a per-batch log sink.
+"""Shared streaming plumbing: the file source, triggers, a per-batch log sink and keyed tables.
 
 The log sink writes micro-batch ``N`` to ``<path>/epoch=N`` with overwrite, so replaying a batch
-after a restart rewrites the same folder with the same rows. Tables kept this way are merged on
-read: the current row of a key is its row from the latest batch (or with the greatest version
-column), computed with the same map-side-combined aggregation as the batch jobs.
+after a restart rewrites the same folder with the same rows. A :class:`KeyedTable` is such a log whose
+batches are merged by key into a full copy of the table every few batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tarmac.operators.latest import latest_by_key
+from tarmac.sources.sinks import hadoop_path
+
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None,
                 ) -> DataFrame:
@@ -43,7 +46,65 @@ def run(query: StreamingQuery, wait: bool = True) -> StreamingQuery:
     return query
 
 
+def _with_epoch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
+
+
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All batches written by :func:`epoch_writer`, with their ``epoch`` column."""
-    full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
-    return spark.read.schema(full).parquet(path)
+    return spark.read.schema(_with_epoch(schema)).parquet(path)
+
+
+def _complete(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers ``N`` of the completely written folders ``<path>/<prefix>=N``."""
+    root, system = hadoop_path(spark, path)
+    if not system.exists(root):
+        return []
+    folders = [f.getPath() for f in system.listStatus(root) if f.getPath().getName().startswith(f"{prefix}=")]
+    return sorted(int(f.getName().split("=")[1]) for f in folders if system.exists(f.suffix("/_SUCCESS")))
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table that holds, per ``keys``, the row with the greatest ``order_by`` tuple of all batches
+    (``epoch``, the batch number, may be one of its columns).
+
+    Batch ``N`` goes to ``<path>/epoch=N``. After every ``merge_every`` batches the table is written in
+    full, one row per key, to ``<path>/merged=N``. Readers take the newest full copy and the fewer than
+    ``merge_every`` batches after it, so reading costs the same however many batches there were. Folders
+    up to the newest full copy are no longer read; a retention job may remove them.
+    """
+
+    schema: T.StructType
+    keys: tuple[str, ...]
+    order_by: tuple[str, ...]
+    partition_by: tuple[str, ...] = ()
+
+    def writer(self, path: str, merge_every: int = 10) -> Callable[[DataFrame, int], None]:
+        """foreachBatch function; a replayed batch leaves the table as it was."""
+        write_batch = epoch_writer(path, list(self.partition_by))
+
+        def write(batch: DataFrame, epoch_id: int) -> None:
+            write_batch(batch, epoch_id)
+            spark = batch.sparkSession
+            if (epoch_id + 1) % merge_every == 0 and epoch_id not in _complete(spark, path, "merged"):
+                full = self._versions(spark, path).hint("rebalance", *self.partition_by)
+                full.write.mode("overwrite").partitionBy(*self.partition_by).parquet(f"{path}/merged={epoch_id}")
+        return write
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """The current table (empty before the first batch)."""
+        return self._versions(spark, path).select(*self.schema.fieldNames())
+
+    def _versions(self, spark: SparkSession, path: str) -> DataFrame:
+        schema = _with_epoch(self.schema)
+        merged = _complete(spark, path, "merged")[-1:]
+        later = [n for n in _complete(spark, path, "epoch") if not merged or n > merged[0]]
+        rows = spark.createDataFrame([], schema)
+        if merged:
+            rows = rows.unionByName(spark.read.schema(schema).option("basePath", f"{path}/merged={merged[0]}")
+                                    .parquet(f"{path}/merged={merged[0]}"))
+        if later:
+            rows = rows.unionByName(spark.read.schema(schema).option("basePath", path)
+                                    .parquet(*[f"{path}/epoch={n}" for n in later]))
+        return latest_by_key(rows, list(self.keys), list(self.order_by))

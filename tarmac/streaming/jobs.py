@@ -16,7 +16,7 @@ from tarmac.operators.tokens import tokenize
 from tarmac.plans.two_leg import PAIR_KEYS, leg_rows, qualifying
 from tarmac.sources.flight_csv import parse_fields, quarantine_lines, typed_flight_columns
 from tarmac.sources.sinks import replace_table
-from tarmac.streaming.common import epoch_writer, file_stream, read_log
+from tarmac.streaming.common import KeyedTable, file_stream, read_log
 
 LINES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -37,6 +37,10 @@ def _start(df: DataFrame, checkpoint: str, sink, mode: str = "update", available
 
 # --- running word count -------------------------------------------------------------------------
 
+WORD_COUNTS = KeyedTable(T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())]),
+                         keys=("word",), order_by=("epoch",))
+
+
 def start_word_count(spark: SparkSession, source: str, table: str, checkpoint: str,
                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Running count per token over text lines arriving as Parquet files (``file_name, line_no,
@@ -44,18 +48,24 @@ def start_word_count(spark: SparkSession, source: str, table: str, checkpoint: s
     touched."""
     lines = file_stream(spark, source, LINES_SCHEMA, max_files_per_trigger)
     counts = tokenize(lines, "line").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _start(counts, checkpoint, epoch_writer(table), "update", available_now)
+    return _start(counts, checkpoint, WORD_COUNTS.writer(table), "update", available_now)
 
 
 def read_word_count(spark: SparkSession, table: str) -> DataFrame:
     """Current count of every token: its total from the latest batch that touched it."""
-    log = read_log(spark, table, T.StructType([T.StructField("word", T.StringType()),
-                                               T.StructField("count", T.LongType())]))
-    return latest_by_key(log, ["word"], ["epoch"]).select("word", "count")
+    return WORD_COUNTS.read(spark, table)
 
 
 # --- running carrier-month delay ----------------------------------------------------------------
 
+CARRIER_MONTHS = KeyedTable(
+    T.StructType([
+        T.StructField("carrier", T.StringType()), T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()), T.StructField("n_flights", T.LongType()),
+        T.StructField("sum_delay", T.DoubleType())]),
+    keys=("carrier", "year", "month"), order_by=("epoch",))
+
+
 def start_carrier_month_delay(spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str,
                               max_files_per_trigger: int | None = None,
                               available_now: bool = True) -> StreamingQuery:
@@ -66,27 +76,22 @@ def start_carrier_month_delay(spark: SparkSession, source: str, schema: T.Struct
             .transform(completed))
     agg = rows.groupBy("carrier", "year", "month").agg(
         F.count(F.lit(1)).alias("n_flights"), F.sum("arr_delay_minutes").alias("sum_delay"))
-    return _start(agg, checkpoint, epoch_writer(table), "update", available_now)
+    return _start(agg, checkpoint, CARRIER_MONTHS.writer(table), "update", available_now)
 
 
 def read_carrier_month_delay(spark: SparkSession, table: str) -> DataFrame:
-    log = read_log(spark, table, T.StructType([
-        T.StructField("carrier", T.StringType()), T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()), T.StructField("n_flights", T.LongType()),
-        T.StructField("sum_delay", T.DoubleType())]))
-    cur = latest_by_key(log, ["carrier", "year", "month"], ["epoch"])
-    return cur.select("carrier", "year", "month", "n_flights",
-                      (F.col("sum_delay") / F.col("n_flights")).alias("avg_delay"))
+    return CARRIER_MONTHS.read(spark, table).select("carrier", "year", "month", "n_flights",
+                                                    (F.col("sum_delay") / F.col("n_flights")).alias("avg_delay"))
 
 
 # --- continuous keyed-table upsert --------------------------------------------------------------
 
-TABLE_SCHEMA = T.StructType([
+FLIGHTS = KeyedTable(T.StructType([
     T.StructField("row_key", T.StringType()), T.StructField("year", T.IntegerType()),
     T.StructField("month", T.IntegerType()), T.StructField("cancelled", T.BooleanType()),
     T.StructField("diverted", T.BooleanType()), T.StructField("arr_delay_minutes", T.DoubleType()),
     T.StructField("ingest_seq", T.LongType()),
-])
+]), keys=("row_key",), order_by=("ingest_seq",))
 
 
 def start_flight_table_upsert(spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str,
@@ -95,7 +100,7 @@ def start_flight_table_upsert(spark: SparkSession, source: str, schema: T.Struct
     """Apply arriving on-time records to the keyed table: each batch is reduced to its latest record
     per row key and merged by row key (the greatest ``ingest_seq`` wins, whatever the batch order)."""
     src = file_stream(spark, source, schema, max_files_per_trigger)
-    sink = epoch_writer(table)
+    sink = FLIGHTS.writer(table)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         keyed = (batch.dropna(subset=FLIGHT_KEY + ["month", "cancelled", "diverted", "arr_delay_minutes"])
@@ -107,8 +112,7 @@ def start_flight_table_upsert(spark: SparkSession, source: str, schema: T.Struct
 
 
 def read_flight_table(spark: SparkSession, table: str) -> DataFrame:
-    log = read_log(spark, table, TABLE_SCHEMA)
-    return latest_by_key(log.drop("epoch"), ["row_key"], ["ingest_seq"])
+    return FLIGHTS.read(spark, table)
 
 
 # --- running two-leg mean -------------------------------------------------------------------------
@@ -176,9 +180,14 @@ def start_daily_delay_watermarked(spark: SparkSession, source: str, schema: T.St
                                   available_now: bool = True) -> StreamingQuery:
     """Daily mean arrival delay per origin. A day closes once the watermark (latest flight date
     seen minus ``lateness``) passes its end; its row is then appended to ``output`` (Parquet file
-    sink, exactly once) and records for closed days are discarded."""
+    sink, exactly once) and records for closed days are discarded.
+
+    A record dated after the day it was loaded (or after today, if its loading time is missing) has a
+    wrong date: it is left out, since it would close every day before it."""
     src = file_stream(spark, source, schema, max_files_per_trigger)
+    loaded_on = F.coalesce(F.to_date("loaded_at"), F.current_date())
     rows = (src.transform(require, ["flight_date", "origin", "arr_delay_minutes"]).transform(completed)
+            .where(F.col("flight_date") <= loaded_on)
             # the day's UTC midnight as an instant, so days close the same way in any session zone
             .withColumn("event_time", F.timestamp_seconds(F.unix_date("flight_date").cast("bigint") * 86400)))
     daily = (rows.withWatermark("event_time", lateness)
@@ -211,7 +220,7 @@ def start_ingest_flight_csv(spark: SparkSession, source: str, records: str, quar
     return q1, q2
 
 
-LOAD_SCHEMA = T.StructType([
+LOADED_FLIGHTS = KeyedTable(T.StructType([
     T.StructField("row_key", T.StringType()), T.StructField("carrier", T.StringType()),
     T.StructField("flight_date", T.DateType()), T.StructField("flight_num", T.StringType()),
     T.StructField("origin", T.StringType()), T.StructField("month", T.IntegerType()),
@@ -219,7 +228,7 @@ LOAD_SCHEMA = T.StructType([
     T.StructField("arr_delay_minutes", T.DoubleType()), T.StructField("delivered_at", T.TimestampNTZType()),
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
     T.StructField("year", T.IntegerType()),
-])
+]), keys=("row_key",), order_by=("delivered_at", "file_name", "line_no"), partition_by=("year",))
 
 
 def start_load_flight_table(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -230,7 +239,7 @@ def start_load_flight_table(spark: SparkSession, source: str, table: str, checkp
     its batch folder; the current table keeps, per row key, the line with the greatest
     (delivered_at, file_name, line_no), so files processed out of order or twice change nothing."""
     lines = file_stream(spark, source, CSV_LINES_SCHEMA, max_files_per_trigger)
-    sink = epoch_writer(table, partition_by=["year"])
+    sink = LOADED_FLIGHTS.writer(table)
     required = FLIGHT_KEY + ["month", "cancelled", "diverted", "arr_delay_minutes"]
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
@@ -238,7 +247,7 @@ def start_load_flight_table(spark: SparkSession, source: str, table: str, checkp
         flights = parsed.where(F.col("_reason").isNull() | (F.col("_reason") == "bad_year")).select(
             "file_name", "line_no", "delivered_at", *typed_flight_columns())
         keyed = flights.dropna(subset=required).withColumn("row_key", row_key())
-        winners = latest_by_key(keyed.select(*[f.name for f in LOAD_SCHEMA.fields]), ["row_key"],
+        winners = latest_by_key(keyed.select(*LOADED_FLIGHTS.schema.fieldNames()), ["row_key"],
                                 ["delivered_at", "file_name", "line_no"])
         sink(winners, epoch_id)
 
@@ -246,10 +255,9 @@ def start_load_flight_table(spark: SparkSession, source: str, table: str, checkp
 
 
 def read_loaded_flight_table(spark: SparkSession, table: str) -> DataFrame:
-    log = read_log(spark, table, LOAD_SCHEMA)
-    cur = latest_by_key(log.drop("epoch"), ["row_key"], ["delivered_at", "file_name", "line_no"])
-    return cur.select("row_key", "carrier", "flight_date", "flight_num", "origin", "year", "month",
-                      "cancelled", "diverted", "arr_delay_minutes")
+    return LOADED_FLIGHTS.read(spark, table).select(
+        "row_key", "carrier", "flight_date", "flight_num", "origin", "year", "month",
+        "cancelled", "diverted", "arr_delay_minutes")
 
 
 def compact(current: DataFrame, target: str, partition_by: list[str] | None = None) -> DataFrame:

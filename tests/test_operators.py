@@ -15,6 +15,14 @@ from tarmac.operators.tokens import by_initial, tokenize
 from tarmac.plans.delay_stats import nearest_rank_quantiles
 
 
+def test_latest_by_key_trims_a_frequent_key_before_the_shuffle(spark):
+    df = spark.range(20000).selectExpr("if(id % 10 = 0, id, -1) AS k", "id AS seq", "id AS unused")
+    latest = latest_by_key(df, ["k"], ["seq"]).select("k", "seq")
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") == 2 and "unused" not in plan
+    assert latest.count() == 2001 and latest.where("k = -1").first().seq == 19999
+
+
 def test_latest_by_key_keeps_greatest_and_drops_null_keys(spark):
     df = spark.createDataFrame(
         [("k1", 1, "old"), ("k1", 3, "new"), ("k1", 3, "new"), ("k2", 2, "only"), (None, 9, "nokey")],

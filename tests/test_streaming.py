@@ -8,6 +8,7 @@ import os
 import time
 
 import pytest
+from pyspark.sql import types as T
 
 from tarmac.plans.text import word_counts
 from tarmac.streaming import jobs
@@ -64,7 +65,6 @@ def test_flight_table_upsert_is_order_free(spark, data_root, tmp_path):
 
 def test_replayed_batch_leaves_log_unchanged(spark, tmp_path):
     from tarmac.streaming.common import epoch_writer, read_log
-    from pyspark.sql import types as T
     path = str(tmp_path / "log")
     sink = epoch_writer(path)
     batch = spark.createDataFrame([("w", 2)], "word string, count long")
@@ -74,6 +74,27 @@ def test_replayed_batch_leaves_log_unchanged(spark, tmp_path):
     assert [tuple(r) for r in read_log(spark, path, schema).collect()] == [("w", 2, 0)]
 
 
+def test_keyed_table_holds_each_key_once_after_merges(spark, tmp_path):
+    """Five made-up batches merged every second one: reading takes the newest full copy and the batches
+    after it, and a replayed batch changes nothing."""
+    from tarmac.streaming.common import KeyedTable
+    table = KeyedTable(T.StructType.fromDDL("k string, v long, year int"), ("k",), ("v",), ("year",))
+    path = str(tmp_path / "table")
+    write = table.writer(path, merge_every=2)
+    assert table.read(spark, path).collect() == []
+    batches = [[("a", 1, 2007)], [("a", 3, 2008), ("b", 1, None)], [("a", 2, 2007)], [("b", 5, 2008)], [("c", 1, 2008)]]
+    for n, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, table.schema), n)
+    want = [("a", 3, 2008), ("b", 5, 2008), ("c", 1, 2008)]
+    assert sorted(tuple(r) for r in table.read(spark, path).collect()) == want
+    read = {f.split("/table/")[1].split("/")[0] for f in table.read(spark, path).inputFiles()}
+    assert read == {"merged=3", "epoch=4"}
+    assert sorted(r.k for r in spark.read.parquet(f"{path}/merged=3").collect()) == ["a", "b"]
+    write(spark.createDataFrame(batches[3], table.schema), 3)
+    write(spark.createDataFrame(batches[4], table.schema), 4)
+    assert sorted(tuple(r) for r in table.read(spark, path).collect()) == want
+
+
 def test_watermarked_daily_delay_closes_days(spark, data_root, tmp_path):
     """Made-up records over six days in one file: days ending at or before the final watermark
     (latest day minus the lateness) are reported with their exact means; later days stay open."""
@@ -112,6 +133,9 @@ def test_watermarked_daily_delay_discards_records_for_closed_days(spark, data_ro
         return tuple(base[n] for n in names)
 
     first = [rec(day * 10 + i, day, d) for day in range(1, 7) for i, d in enumerate([day * 1.0, day * 3.0])]
+    # A wrong date, later than the record's loading: it must not close the days before it.
+    wrong = dict(zip(names, rec(999, 6, 7.0))) | {"flight_date": dt.date(2080, 1, 1)}
+    first += [tuple(wrong[n] for n in names), tuple((wrong | {"loaded_at": None})[n] for n in names)]
     second = [rec(1000, 2, 500.0), rec(1001, 5, 50.0), rec(1002, 8, 1.0)]
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     stamp = [time.time() - 1000]

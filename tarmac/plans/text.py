@@ -159,3 +159,29 @@ def initial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     initial = F.substring(F.lower(F.substring("word", 1, 1)), 1, 1)
     return per_word.groupBy(initial.alias("initial")).agg(
         F.sum("count").alias("n_tokens"), F.count(F.lit(1)).alias("n_words"))
+
+
+DISTINCTIVE_WORDS_SQL = f"""
+WITH counts AS ({WORD_COUNT_PER_FILE_SQL}),
+scored AS (
+  SELECT *, count(*) OVER (PARTITION BY word) AS n_files FROM counts),
+ranked AS (
+  SELECT file_name, word, count, n_files,
+         round(count * ln((SELECT count(DISTINCT file_name) FROM corpus_lines) / n_files), 6) AS score
+  FROM scored)
+SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, count, n_files, score
+FROM ranked QUALIFY rank <= 10
+"""
+
+
+def distinctive_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each file apart: frequent in it and found in few others (count times the
+    logarithm of all files over those with the word)."""
+    n_files = _lines(spark, data_dir).select("file_name").distinct().count()
+    counts = word_count_per_file(spark, data_dir)
+    spread = counts.groupBy("word").agg(F.count("*").alias("n_files"))
+    score = F.round(F.col("count") * F.log(F.lit(float(n_files)) / F.col("n_files")), 6)
+    best = Window.partitionBy("file_name").orderBy(F.desc("score"), "word")
+    ranked = counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("file_name", "rank", "word", "count", "n_files", "score")

@@ -13,6 +13,7 @@ ONTIME_LINES = "ontime_lines"
 FLIGHT_CELLS = "flight_cells"
 CORPUS_LINES = "corpus_lines"
 DOCUMENTS = "documents"
+AIRCRAFT_LEGS = "aircraft_legs"
 
 
 def table_path(data_dir: str, name: str) -> str:

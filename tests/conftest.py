@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from tarmac.session import build_session
 
-TABLES = ["ontime", "ontime_lines", "flight_cells", "corpus_lines", "documents"]
+TABLES = ["ontime", "ontime_lines", "flight_cells", "corpus_lines", "documents", "aircraft_legs"]
 
 
 @pytest.fixture(scope="session")

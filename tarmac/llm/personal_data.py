@@ -5,8 +5,8 @@ can reveal it just as well, so the corpus is asked how strongly a word points to
 of the documents with the word in which it stands on a line with that value. A word that does so on
 several different lines, and whose share reaches the disclosure threshold, is protected in every text.
 
-All steps are DataFrame expressions. The share of a word is computed over all documents, and copies of a
-document change neither that share nor the number of different lines.
+All steps are DataFrame expressions. The share of a word is computed over all documents; copies of a document
+don't add to the number of different lines.
 
 Rules: places count code points, ends are exclusive. A null or empty text has no findings. A word that
 overlaps a pattern's finding is part of it. Host names of over 1,000 parts end there. An empty table gives
@@ -72,19 +72,27 @@ def _text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
+def _words_beside(line: Column) -> Column:
+    """The distinct words of a line outside its findings."""
+    for pattern in PATTERNS.values():
+        line = F.regexp_replace(line, pattern, " ")
+    return F.filter(F.array_distinct(F.split(line, NOT_WORD)), lambda w: F.length(w) > 2)
+
+
 def revealing_words(docs: DataFrame, found: DataFrame, threshold: float, min_lines: int) -> DataFrame:
     """``word`` for each word that gives away a found value."""
     lines = found.select("key", F.explode("lines").alias("line"))
     values = F.array_distinct(F.flatten(F.array(*[F.transform(find_patterns(F.col("line"), kind), lambda s: s["value"]) for kind in PATTERNS])))
-    rest = F.col("line")
-    for pattern in PATTERNS.values():
-        rest = F.regexp_replace(rest, pattern, " ")
-    words = F.filter(F.array_distinct(F.split(rest, NOT_WORD)), lambda w: F.length(w) > 2)
     # A line that many documents share is looked at once.
     once = lines.groupBy("line").agg(F.approx_count_distinct("key").alias("documents"))
-    pairs = once.select(F.explode(values).alias("value"), words.alias("words"), "documents").select("value", F.explode("words").alias("word"), "documents")
+    pairs = once.select(F.explode(values).alias("value"), _words_beside(F.col("line")).alias("words"), "documents").select("value", F.explode("words").alias("word"), "documents")
     near = pairs.groupBy("value", "word").agg(F.count("*").alias("lines"), F.sum("documents").alias("together")).where(F.col("lines") >= min_lines)
-    near = stored(near.groupBy("word").agg(F.max("together").alias("together")), "words-near-values")
+    near = near.groupBy("word").agg(F.max("together").alias("together"))
+    # Common words stand beside many values. Their documents among those with findings are already too many
+    # for any one value, so they needn't be counted in all texts.
+    beside = found.select(F.explode(F.array_distinct(F.flatten(F.transform("lines", _words_beside)))).alias("word"))
+    least = beside.groupBy("word").agg(F.count("*").alias("least"))
+    near = stored(near.join(least, "word").where(F.col("together") >= threshold * F.col("least")).drop("least"), "words-near-values")
     few = near.count()
     if not few:
         return near.select("word")

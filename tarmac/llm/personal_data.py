@@ -2,11 +2,10 @@
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. A name or place beside an address
 can reveal it just as well, so the corpus is asked how strongly a word points to a found value: the share
-of the documents with the word in which it stands on a line with that value. A word that does so on
+of the different texts with the word in which it stands on a line with that value. A word that does so on
 several different lines, and whose share reaches the disclosure threshold, is protected in every text.
 
-All steps are DataFrame expressions. The share of a word is computed over all documents; copies of a document
-don't add to the number of different lines.
+All steps are DataFrame expressions. The share of a word is computed over all texts; copies of a text count once.
 
 Rules: places count code points, ends are exclusive. A null or empty text has no findings. A word that
 overlaps a pattern's finding is part of it. Host names of over 1,000 parts end there. An empty table gives
@@ -81,25 +80,25 @@ def _words_beside(line: Column) -> Column:
 
 def revealing_words(docs: DataFrame, found: DataFrame, threshold: float, min_lines: int) -> DataFrame:
     """``word`` for each word that gives away a found value."""
-    lines = found.select("key", F.explode("lines").alias("line"))
+    # Copies of a text count once, on both sides of the share.
+    once = stored(found.where(F.size("lines") > 0).dropDuplicates(["key"]).select("key", "lines"), "texts-with-values")
     values = F.array_distinct(F.flatten(F.array(*[F.transform(find_patterns(F.col("line"), kind), lambda s: s["value"]) for kind in PATTERNS])))
-    # A line that many documents share is looked at once.
-    once = lines.groupBy("line").agg(F.approx_count_distinct("key").alias("documents"))
-    pairs = once.select(F.explode(values).alias("value"), _words_beside(F.col("line")).alias("words"), "documents").select("value", F.explode("words").alias("word"), "documents")
-    near = pairs.groupBy("value", "word").agg(F.count("*").alias("lines"), F.sum("documents").alias("together")).where(F.col("lines") >= min_lines)
+    lines = once.select("key", F.explode(F.array_distinct("lines")).alias("line")).select("key", "line", F.explode(values).alias("value"))
+    pairs = lines.select("key", "line", "value", F.explode(_words_beside(F.col("line"))).alias("word"))
+    near = pairs.groupBy("value", "word").agg(F.countDistinct("line").alias("lines"), F.countDistinct("key").alias("together")).where(F.col("lines") >= min_lines)
     near = near.groupBy("word").agg(F.max("together").alias("together"))
-    # Common words stand beside many values. Their documents among those with findings are already too many
+    # Common words stand beside many values. The texts with findings that hold them are already too many
     # for any one value, so they needn't be counted in all texts.
-    beside = found.select(F.explode(F.array_distinct(F.flatten(F.transform("lines", _words_beside)))).alias("word"))
+    beside = once.select(F.explode(F.array_distinct(F.flatten(F.transform("lines", lambda line: F.split(line, NOT_WORD))))).alias("word"))
     least = beside.groupBy("word").agg(F.count("*").alias("least"))
     near = stored(near.join(least, "word").where(F.col("together") >= threshold * F.col("least")).drop("least"), "words-near-values")
     few = near.count()
     if not few:
         return near.select("word")
     wanted = F.broadcast(near.select("word")) if few <= BROADCAST_WORDS else near.select("word")
-    texts = docs.select(F.explode(F.array_distinct(F.split("text", NOT_WORD))).alias("word"))
-    total = texts.join(wanted, "word").groupBy("word").agg(F.count("*").alias("documents"))
-    return near.join(total, "word").where(F.col("together") >= threshold * F.col("documents")).select("word")
+    texts = docs.select(_text_key(F.col("text")).alias("key"), F.explode(F.array_distinct(F.split("text", NOT_WORD))).alias("word"))
+    total = texts.join(wanted, "word").distinct().groupBy("word").agg(F.count("*").alias("texts"))
+    return near.join(total, "word").where(F.col("together") >= threshold * F.col("texts")).select("word")
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.8, min_lines: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -223,6 +223,20 @@ def test_personal_data(spark, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def _terms(spark, texts: list[str]) -> list[str]:
+    """The protected words of all texts."""
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return sorted({r.value for r in found.select(F.explode("term.value").alias("value")).collect()})
+
+
+def test_copies_of_a_text_do_not_hide_revealing_words(spark):
+    people = [f"Ask Zelda at zelda@made.up about case {k}." for k in ["one", "two", "three", "four", "five", "six"]]
+    assert "Zelda" in _terms(spark, [*people, "Zelda wrote.", *people[:1] * 10])
+    # On several lines of a text, a common word still counts once for it.
+    common = [f"Call Quorn: q@made.up {k}\nor Quorn: q@made.up, {k}" for k in ["one", "two", "three", "four", "five", "six"]]
+    assert "Quorn" not in _terms(spark, [*common, *[f"Quorn was here {k}" for k in range(6)]])
+
+
 def test_toxicity_learns_words_and_ignores_held_out_labels(spark, nothing):
     rng = random.Random(6)
     words = ["".join(rng.choices("klmnop", k=5)) for _ in range(200)]

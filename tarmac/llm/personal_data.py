@@ -2,8 +2,8 @@
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. A name or place beside an address
 can reveal it just as well, so the corpus is asked how strongly a word points to a found value: the share
-of the different texts with the word in which it stands on a line with that value. A word that does so on
-several different lines, and whose share reaches the disclosure threshold, is protected in every text.
+of the different texts with the word in which it stands on a line with that value. A word that does so in
+several different texts, and whose share reaches the disclosure threshold, is protected in every text.
 
 All steps are DataFrame expressions. The share of a word is computed over all texts; copies of a text count once.
 
@@ -75,17 +75,22 @@ def _words_beside(line: Column) -> Column:
     """The distinct words of a line outside its findings."""
     for pattern in PATTERNS.values():
         line = F.regexp_replace(line, pattern, " ")
-    return F.filter(F.array_distinct(F.split(line, NOT_WORD)), lambda w: F.length(w) > 2)
+    return F.filter(F.array_distinct(F.split(line, NOT_WORD)), lambda w: w != "")
 
 
-def revealing_words(docs: DataFrame, found: DataFrame, threshold: float, min_lines: int) -> DataFrame:
+def revealing_words(docs: DataFrame, found: DataFrame, threshold: float, min_texts: int) -> DataFrame:
     """``word`` for each word that gives away a found value."""
+    held = F.array_distinct(F.flatten(F.array(*[F.col(kind)["value"] for kind in PATTERNS])))
     # Copies of a text count once, on both sides of the share.
-    once = stored(found.where(F.size("lines") > 0).dropDuplicates(["key"]).select("key", "lines"), "texts-with-values")
+    once = stored(found.where(F.size("lines") > 0).dropDuplicates(["key"]).select("key", "lines", held.alias("values")), "texts-with-values")
+    # A value in too few texts reveals no word, so only the lines of the others are taken apart.
+    often = once.select(F.explode("values").alias("value")).groupBy("value").agg(F.count("*").alias("texts"))
+    often = stored(often.where(F.col("texts") >= min_texts).select("value"), "frequent-values")
+    often = F.broadcast(often) if often.count() <= BROADCAST_WORDS else often
     values = F.array_distinct(F.flatten(F.array(*[F.transform(find_patterns(F.col("line"), kind), lambda s: s["value"]) for kind in PATTERNS])))
     lines = once.select("key", F.explode(F.array_distinct("lines")).alias("line")).select("key", "line", F.explode(values).alias("value"))
-    pairs = lines.select("key", "line", "value", F.explode(_words_beside(F.col("line"))).alias("word"))
-    near = pairs.groupBy("value", "word").agg(F.countDistinct("line").alias("lines"), F.countDistinct("key").alias("together")).where(F.col("lines") >= min_lines)
+    pairs = lines.join(often, "value").select("key", "value", F.explode(_words_beside(F.col("line"))).alias("word")).distinct()
+    near = pairs.groupBy("value", "word").agg(F.count("*").alias("together")).where(F.col("together") >= min_texts)
     near = near.groupBy("word").agg(F.max("together").alias("together"))
     # Common words stand beside many values. The texts with findings that hold them are already too many
     # for any one value, so they needn't be counted in all texts.
@@ -101,7 +106,7 @@ def revealing_words(docs: DataFrame, found: DataFrame, threshold: float, min_lin
     return near.join(total, "word").where(F.col("together") >= threshold * F.col("texts")).select("word")
 
 
-def find_personal_data(docs: DataFrame, threshold: float = 0.8, min_lines: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, threshold: float = 0.8, min_texts: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, key`` (a hash of the text), one array of ``start, end, value`` for each kind of
     ``PATTERNS``, and ``term`` for the revealing words, for every row."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -110,7 +115,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8, min_lines: int =
     hint = "|".join(["@", r"\+[0-9]", r"[0-9]\.[0-9]", r"[0-9][\x20-]?[0-9][\x20-]?[0-9]"])
     lines = F.when(any_, F.filter(F.split("text", "\n"), lambda line: line.rlike(hint))).otherwise(F.array().cast("array<string>"))
     found = stored(spans.select("doc_id", "key", *PATTERNS, lines.alias("lines")), "personal-data")
-    words = stored(revealing_words(texts, found, threshold, min_lines), "revealing-words")
+    words = stored(revealing_words(texts, found, threshold, min_texts), "revealing-words")
     few = words.count()
     found = found.drop("lines")
     if not few:
@@ -133,10 +138,10 @@ def span_list(*kinds: str) -> Column:
     return F.array_join(F.concat(*map(labels, kinds)), ",")
 
 
-def generalise(docs: DataFrame, threshold: float = 0.8, min_lines: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def generalise(docs: DataFrame, threshold: float = 0.8, min_texts: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every finding replaced by its kind, as in ``<email>``."""
     kinds = [*PATTERNS, "term"]
-    found = find_personal_data(docs, threshold, min_lines, id_col, text_col)
+    found = find_personal_data(docs, threshold, min_texts, id_col, text_col)
 
     def tag(kind: str) -> Column:
         return F.transform(F.col(kind), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind")))

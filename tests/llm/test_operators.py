@@ -237,6 +237,12 @@ def test_copies_of_a_text_do_not_hide_revealing_words(spark):
     assert "Quorn" not in _terms(spark, [*common, *[f"Quorn was here {k}" for k in range(6)]])
 
 
+def test_names_in_repeated_signatures_are_revealing(spark):
+    signed = [f"Case {k}.\nBo Quorn, bo@made.up" for k in ["one", "two", "three", "four", "five"]]
+    assert _terms(spark, [*signed, "Bo wrote."]) == ["Bo", "Quorn"]
+    assert _terms(spark, signed[:4]) == []
+
+
 def test_toxicity_learns_words_and_ignores_held_out_labels(spark, nothing):
     rng = random.Random(6)
     words = ["".join(rng.choices("klmnop", k=5)) for _ in range(200)]

@@ -8,8 +8,7 @@ several different texts, and whose share reaches the disclosure threshold, is pr
 All steps are DataFrame expressions. The share of a word is computed over all texts; copies of a text count once.
 
 Rules: places count code points, ends are exclusive. A null or empty text has no findings. A word that
-overlaps a pattern's finding is part of it. Host names of over 1,000 parts end there. An empty table gives
-an empty result.
+overlaps a pattern's finding is part of it. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ _LOCAL = "A-Za-z0-9._%+-"
 #: Each pattern matches what its plain form does, but enters a run of characters only at its start (or
 #: where the last match ended), so that long runs take linear time and bounded depth.
 PATTERNS = {
-    "email": rf"(?:(?<![{_LOCAL}])|\G)[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){{1,1000}}",
+    "email": rf"(?:(?<![{_LOCAL}])|\G)[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",

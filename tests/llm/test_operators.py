@@ -223,6 +223,13 @@ def test_personal_data(spark, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_addresses_with_long_host_names_are_found_whole(spark):
+    text = "to x@y" + ".a" * 300_000 + " now"
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert personal_data.find_personal_data(df).select(personal_data.span_list("email")).first()[0] == f"email:3:{len(text) - 4}"
+    assert personal_data.generalise(df).first().text == "to <email> now"
+
+
 def _terms(spark, texts: list[str]) -> list[str]:
     """The protected words of all texts."""
     found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))

@@ -107,13 +107,18 @@ def _read(with_payload: bool):
         number = (name or "").removeprefix("<urn:page:").removesuffix(">")
         return int(number) if number else None
 
+    def measured(headers: dict[str, str], body: bytes) -> tuple[int, str]:
+        """Length and digest of the payload; a revisit holds none, so its headers name them."""
+        if headers["WARC-Type"] == "revisit":
+            return int(headers["Payload-Length"]), headers["WARC-Payload-Digest"].removeprefix("sha1:")
+        return len(body), hashlib.sha1(body).hexdigest()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 system, path = resolve(row["file"])
                 with system.open_input_file(path) as f:
-                    found = [(page(h["WARC-Record-ID"]), int(h["Payload-Length"]), h["WARC-Payload-Digest"].removeprefix("sha1:"), h["WARC-Type"],
-                              page(h.get("WARC-Refers-To")), body if with_payload else None)
+                    found = [(page(h["WARC-Record-ID"]), *measured(h, body), h["WARC-Type"], page(h.get("WARC-Refers-To")), body if with_payload else None)
                              for h, body in read_records(f, list(zip(row["starts"], row["lengths"])))]
                 kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
                 columns = [pa.array(x, kind) for x, kind in zip(zip(*found), kinds)]
@@ -125,7 +130,8 @@ def _read(with_payload: bool):
 
 def read_archives(spark: SparkSession, folder: str, with_payload: bool = False) -> DataFrame:
     """One row per record: ``page_id, payload_bytes, payload_digest`` (SHA-1, hexadecimal; both of the
-    full payload), ``record_type, refers_to`` and, with ``with_payload``, the stored ``payload``."""
+    full payload, taken from the stored bytes of a response), ``record_type, refers_to`` and, with
+    ``with_payload``, the stored ``payload``."""
     files = spark.read.schema("file string").parquet(folder + "/packages")
     ranges = files.repartition("file").mapInArrow(_list_records, "file string, starts array<long>, lengths array<long>")
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long" + ", payload binary" * with_payload

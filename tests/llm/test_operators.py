@@ -26,6 +26,7 @@ from tarmac.llm import (
     token_files,
     toxicity,
     web_archives,
+    zip_archives,
 )
 from tarmac.llm.tokens import encoder, tokenizer_path
 
@@ -289,3 +290,16 @@ def test_web_archives(spark):
         expected.append((page, len(data), hashlib.sha1(data).hexdigest(), "revisit" if again else "response", 3 if again else None, b"" if again else data))
     assert _sorted((*r[:5], bytes(r[5])) for r in found) == _sorted(expected)
     assert web_archives.read_archives(spark, web_archives.write_archives(df.limit(0))).count() == 0
+
+
+def test_archived_payloads_are_measured_as_stored(spark, tmp_path):
+    # A deliberately wrong record, made up for the test: its headers describe another payload.
+    headers = {"WARC-Type": "response", "WARC-Record-ID": "<urn:page:1>", "WARC-Target-URI": "u",
+               "WARC-Payload-Digest": f"sha1:{hashlib.sha1(b'whole page').hexdigest()}", "Payload-Length": "10"}
+    with open(tmp_path / "a.wacz", "wb") as out:
+        writer = zip_archives.Writer(out)
+        writer.add(headers, b"whole")
+        writer.close()
+    spark.createDataFrame([(str(tmp_path / "a.wacz"),)], "file string").write.parquet(str(tmp_path / "packages"))
+    found = web_archives.read_archives(spark, str(tmp_path)).first()
+    assert (found.payload_bytes, found.payload_digest) == (5, hashlib.sha1(b"whole").hexdigest())

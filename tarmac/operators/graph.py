@@ -74,7 +74,8 @@ def pagerank(weights: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5, m
     without out-edges is spread evenly. Power iteration until the L1 change over ``check_every``
     steps is small enough that every rank is within ``rel_tol`` (relative) of the exact solution:
     the distance to the fixed point is at most ``d / (1 - d)`` times the last step's L1 change, and
-    every rank is at least ``(1 - d) / N``. The state is checkpointed at each check.
+    every rank is at least ``(1 - d) / N``. The state is checkpointed at each check. Ranks that are not
+    that close after ``max_iter`` steps are an error.
     """
     nodes = weights.select(F.col("src").alias("node")).union(weights.select(F.col("dst").alias("node"))).distinct()
     nodes = _checkpoint(nodes)
@@ -105,11 +106,13 @@ def pagerank(weights: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5, m
                 c.unpersist()
             cached = []
             if delta * damping / (1.0 - damping) <= rel_tol * (1.0 - damping) / n:
-                break
+                return ranks
         else:
             ranks = nxt.persist()
             cached.append(ranks)
-    return ranks
+    for c in cached:
+        c.unpersist()
+    raise RuntimeError(f"PageRank has not converged after {max_iter} steps")
 
 
 def earliest_arrivals(legs: DataFrame, source: str) -> DataFrame:

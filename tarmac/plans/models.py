@@ -82,10 +82,20 @@ def _held(rows: DataFrame):
         held.unpersist()
 
 
-def fit_classifier(train: DataFrame, reg: float = 0.001) -> PipelineModel:
-    lr = LogisticRegression(featuresCol="features", labelCol="late", regParam=reg, maxIter=50, tol=1e-4,
-                            standardization=True)
-    return Pipeline(stages=[*_features(), lr]).fit(train)
+def _fit(regression: LogisticRegression | LinearRegression, train: DataFrame, iterations: int = 50) -> PipelineModel:
+    """The fitted features and regression. A fit that stops at its limit before it converges is
+    repeated with twice the limit."""
+    while True:
+        model = Pipeline(stages=[*_features(), regression.copy({regression.maxIter: iterations})]).fit(train)
+        # The history starts with the objective before the first iteration.
+        if len(model.stages[-1].summary.objectiveHistory) <= iterations:
+            return model
+        iterations *= 2
+
+
+def fit_classifier(train: DataFrame, reg: float = 0.001, iterations: int = 50) -> PipelineModel:
+    lr = LogisticRegression(featuresCol="features", labelCol="late", regParam=reg, tol=1e-4, standardization=True)
+    return _fit(lr, train, iterations)
 
 
 def delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +117,8 @@ def delay_regression(spark: SparkSession, data_dir: str, reg: float = 0.01) -> D
     with _held(train) as train:
         if train.isEmpty():
             return score.select("ingest_seq", F.lit(PRIOR_DELAY).alias("predicted_delay"))
-        lin = LinearRegression(featuresCol="features", labelCol="arr_delay_minutes", regParam=reg, maxIter=50,
-                               tol=1e-4)
-        model = Pipeline(stages=[*_features(), lin]).fit(train)
+        lin = LinearRegression(featuresCol="features", labelCol="arr_delay_minutes", regParam=reg, tol=1e-4)
+        model = _fit(lin, train)
     return model.transform(score).select(
         "ingest_seq", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_delay"))
 

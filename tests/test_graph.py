@@ -74,6 +74,8 @@ def test_pagerank_exact(spark):
     got = {r.node: r.r for r in pagerank(df).collect()}
     for node in nodes:
         assert got[node] == pytest.approx(exact[ix[node]], rel=1e-4)
+    with pytest.raises(RuntimeError, match="not converged"):
+        pagerank(df, max_iter=5)
 
 
 def test_earliest_arrivals(spark):

@@ -25,6 +25,15 @@ def test_classifier_auc_and_regression_mse(spark, data_root):
     assert low >= 0 and mse < mse_base
 
 
+def test_fits_go_on_until_they_converge(spark, data_root):
+    rows = models.model_rows(spark, f"{data_root}/sf0.001").persist()
+    fit = models.fit_classifier(rows, iterations=2).stages[-1]
+    assert 3 < len(fit.summary.objectiveHistory) <= fit.getMaxIter()
+    same = rows.where(F.col("late") == 0)
+    assert models.fit_classifier(same).transform(same).agg(F.max("prediction")).first()[0] == 0
+    rows.unpersist()
+
+
 def test_drivers_report_every_factor(spark, data_root):
     rep = models.delay_drivers(spark, f"{data_root}/sf0.01")
     factors = {r.factor for r in rep.select("factor").distinct().collect()}

@@ -50,10 +50,22 @@ def _double(raw: Column) -> Column:
 
 
 def _too_wide(line: Column) -> Column:
-    """True for a line with more separators outside quotes than a record has. The parser stops the job
-    at lines with very many columns, so it isn't given these."""
+    """True for a very long line with more separators outside quotes than a record has. The parser stops
+    the job at lines with more than 20,480 columns, so it isn't given these; shorter lines it rejects itself."""
     outside = F.regexp_replace(line, '"[^"]*("|$)', "")
-    return F.coalesce(F.length(outside) - F.length(F.replace(outside, F.lit(","), F.lit(""))) >= N_FIELDS, F.lit(False))
+    commas = F.length(outside) - F.length(F.replace(outside, F.lit(","), F.lit("")))
+    return F.coalesce(F.when(F.length(line) > 20_000, commas >= N_FIELDS), F.lit(False))
+
+
+#: Whole fields, then one whose quote is never closed.
+_OPEN_QUOTE = r'^(?:(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|[^",][^,]*+|),)*+"[^"]*+(?:""[^"]*+)*+$'
+
+
+def _unclosed(line: Column) -> Column:
+    """True for a line that ends inside quotes. The parser closes them itself, so a last field without its
+    closing quote looks whole. Lines with paired quotes and an empty last field need no pattern."""
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    return F.when((quotes % 2 == 1) | ~F.endswith(line, F.lit(",")), line.rlike(_OPEN_QUOTE)).otherwise(False)
 
 
 def parse_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -65,7 +77,7 @@ def parse_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     out = lines.select("*", F.explode(F.array(parsed)).alias("_f"))
     reason = (
         F.when(F.col(line_col).rlike("^[ \\t\\r]*$"), F.lit("empty"))
-        .when(_too_wide(F.col(line_col)) | F.col("_f").getField(_CORRUPT).isNotNull(), F.lit("field_count"))
+        .when(_too_wide(F.col(line_col)) | F.col("_f").getField(_CORRUPT).isNotNull() | _unclosed(F.col(line_col)), F.lit("field_count"))
         .when(F.col("_f").getField("f0").try_cast("int").isNull(), F.lit("bad_year"))
     )
     return out.withColumn("_reason", reason)

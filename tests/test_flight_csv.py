@@ -83,3 +83,17 @@ def test_quarantine_keeps_line(spark):
     q = {r.line_no: (r.reason, r.line) for r in quarantine_lines(df).collect()}
     assert q == {7: ("bad_year", LINES[7]), 8: ("field_count", LINES[8]), 9: ("field_count", LINES[9]),
                  10: ("empty", ""), 11: ("empty", "   ")}
+
+
+def test_a_quote_that_is_never_closed_is_set_aside(spark):
+    """Also in the last field, where the number of fields is right."""
+    whole = _line(BASE)
+    ends = ["", '"abc"', '"a ""b"""', 'a"b', '"abc', '"', '"a ""b"" ', '"abc,']
+    df = spark.createDataFrame([(i, whole + end) for i, end in enumerate(ends)], "line_no long, line string")
+    assert [r._reason for r in parse_fields(df).orderBy("line_no").collect()] == [None] * 4 + ["field_count"] * 4
+
+
+def test_lines_wider_than_the_parser_takes(spark):
+    long_field = _line({**BASE, 12: "a, " * 30_000})
+    df = spark.createDataFrame([(0, "2008" + "," * 30_000), (1, long_field)], "line_no long, line string")
+    assert [r._reason for r in parse_fields(df).orderBy("line_no").collect()] == ["field_count", None]

@@ -8,7 +8,7 @@ a heavily rewritten key is reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CELLS = ["year", "month", "cancelled", "diverted", "delay"]
@@ -56,3 +56,13 @@ def changes_between(writes: DataFrame, t1: str, t2: str) -> DataFrame:
     return (both.select("row_key", F.explode(pairs).alias("x"))
             .select("row_key", "x.cell", "x.old_value", "x.new_value")
             .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
+
+
+def cell_history(writes: DataFrame) -> DataFrame:
+    """``row_key, cell, value, valid_from, valid_to``: the longest periods in which a cell keeps one value
+    (``valid_to`` is null while it holds). Writes that leave a cell unset or repeat its value begin no period."""
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("cell"), F.col(c).alias("value")) for c in CELLS])).alias("x")
+    by_time = Window.partitionBy("row_key", "cell").orderBy("written_at")
+    written = writes.select("row_key", "written_at", cells).select("row_key", "written_at", "x.cell", "x.value").where(F.col("value").isNotNull())
+    changes = written.withColumn("former", F.lag("value").over(by_time)).where(~F.col("value").eqNullSafe(F.col("former")))
+    return changes.select("row_key", "cell", "value", F.col("written_at").alias("valid_from"), F.lead("written_at").over(by_time).alias("valid_to"))

@@ -14,7 +14,7 @@ from tarmac.operators.filters import completed
 from tarmac.operators.latest import latest_by_key
 from tarmac.plans.flight_table import FLIGHT_KEY, LOAD_REQUIRED, TABLE_COLUMNS
 from tarmac.plans.ingest import FLIGHT_CSV_FIELDS_SQL
-from tarmac.session import run_output, scratch_path
+from tarmac.session import scratch_path, warehouse_table
 from tarmac.sources.flight_csv import parse_fields, typed_flight_columns
 from tarmac.sources.sinks import replace_table
 from tarmac.sources.tables import FLIGHT_CELLS, ONTIME, ONTIME_LINES, read_table
@@ -56,11 +56,11 @@ def audited_flight_load(spark: SparkSession, data_dir: str, target: str | None =
     staged = spark.read.schema(typed.schema).parquet(staged_path)
 
     replace_table(staged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line"),
-                  quarantine or run_output(spark, "audited_load_quarantine"))
+                  quarantine or warehouse_table(spark, "audited_load_quarantine"))
     good = staged.where(F.col("reason").isNull())
     per_file = latest_by_key(good.select("file_name", "line_no", "delivered_at", *FLIGHT_KEY, *_VALUES), ["file_name", *FLIGHT_KEY], ["line_no"])
     table = latest_by_key(good.withColumn("row_key", row_key()), ["row_key"], ["delivered_at", "file_name", "line_no"]).select(*TABLE_COLUMNS)
-    replace_table(table, target or run_output(spark, "audited_flight_table"), partition_by=["year"])
+    replace_table(table, target or warehouse_table(spark, "audited_flight_table"), partition_by=["year"])
 
     deliveries = Window.partitionBy(*FLIGHT_KEY).orderBy("delivered_at", "file_name")
     before, now = F.col("before"), F.struct(*_VALUES)

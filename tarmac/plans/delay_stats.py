@@ -337,3 +337,27 @@ def carrier_on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame
         F.count(F.when(ok & (d < ON_TIME_MINUTES), 1)).alias("n_on_time"),
         F.count(F.when(ok & (d >= ON_TIME_MINUTES), 1)).alias("n_late"))
     return agg.withColumn("on_time_share", F.col("n_on_time") / F.col("n_flights"))
+
+
+DELAY_CUBE_SQL = """
+SELECT carrier, origin, month, count(*) AS n_flights, avg(arr_delay_minutes) AS avg_delay,
+       avg(CAST(arr_delay_minutes >= 15 AS INTEGER)) AS late_share
+FROM ontime
+WHERE carrier IS NOT NULL AND origin IS NOT NULL AND arr_delay_minutes IS NOT NULL
+  AND month BETWEEN 1 AND 12 AND cancelled = 0 AND diverted = 0
+GROUP BY CUBE (carrier, origin, month) HAVING count(*) >= 30
+"""
+
+
+def delay_cube(spark: SparkSession, data_dir: str, min_flights: int = 30) -> DataFrame:
+    """Flights, mean arrival delay and share of late flights for every combination of carrier, origin and month
+    and all subtotals (null: all). Groups of fewer than ``min_flights`` flights are left out but count in the subtotals.
+
+    The finest groups are summed first, so only they, and not the flights, are multiplied by the eight groupings."""
+    flights = _ontime(spark, data_dir).transform(require, ["carrier", "origin", "arr_delay_minutes"]).transform(valid_month).transform(completed)
+    late = F.when(F.col("arr_delay_minutes") >= 15, 1).otherwise(0)
+    finest = flights.groupBy("carrier", "origin", "month").agg(
+        F.count("*").alias("n"), F.sum("arr_delay_minutes").alias("delay"), F.sum(late).alias("late"))
+    return finest.cube("carrier", "origin", "month").agg(
+        F.sum("n").alias("n_flights"), (F.sum("delay") / F.sum("n")).alias("avg_delay"), (F.sum("late") / F.sum("n")).alias("late_share")
+    ).where(F.col("n_flights") >= min_flights)

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.functions.columns import nonzero, row_key
-from tarmac.operators.cells import CELLS, carrier_of, cell_state, changes_between, key_parts
+from tarmac.operators.cells import CELLS, carrier_of, cell_history, cell_state, changes_between, key_parts
 from tarmac.operators.latest import latest_by_key
 from tarmac.operators.monthly import monthly_ceiling_report
 from tarmac.plans.ingest import FLIGHT_CSV_FIELDS_SQL
 from tarmac.plans.monthly import write_report
-from tarmac.session import run_output, scratch_path
+from tarmac.session import run_output, scratch_path, warehouse_table
 from tarmac.sources.sinks import replace_table
 from tarmac.sources.flight_csv import flight_records
 from tarmac.sources.tables import FLIGHT_CELLS, ONTIME, ONTIME_LINES, read_table
@@ -50,7 +50,7 @@ def load_flight_table(spark: SparkSession, data_dir: str, target: str | None = N
                                         *TABLE_COLUMNS[1:]),
                            ["row_key"], ["delivered_at", "file_name", "line_no"])
     table = latest.select(*TABLE_COLUMNS)
-    return replace_table(table, target or run_output(spark, "flight_table"), partition_by=["year"])
+    return replace_table(table, target or warehouse_table(spark, "flight_table"), partition_by=["year"])
 
 
 ONTIME_LOAD_FLIGHT_TABLE_SQL = """
@@ -73,7 +73,7 @@ def ontime_load_flight_table(spark: SparkSession, data_dir: str, target: str | N
     latest = latest_by_key(keyed, ["row_key"], ["ingest_seq"])
     table = latest.select(*TABLE_COLUMNS[:7], nonzero("cancelled").alias("cancelled"),
                           nonzero("diverted").alias("diverted"), "arr_delay_minutes", "ingest_seq")
-    return replace_table(table, target or run_output(spark, "ontime_flight_table"), partition_by=["year"])
+    return replace_table(table, target or warehouse_table(spark, "ontime_flight_table"), partition_by=["year"])
 
 
 ONTIME_LATEST_BY_KEY_SQL = """
@@ -235,6 +235,22 @@ def flight_table_changes_between(spark: SparkSession, data_dir: str, t1: str = "
     return changes_between(read_table(spark, data_dir, FLIGHT_CELLS), t1, t2)
 
 
+FLIGHT_CELL_HISTORY_SQL = """
+WITH w AS (""" + "\n  UNION ALL ".join(
+    f"SELECT row_key, '{c}' AS cell, {c} AS value, written_at FROM flight_cells WHERE {c} IS NOT NULL" for c in CELLS) + """),
+changes AS (
+  SELECT * FROM w QUALIFY value IS DISTINCT FROM lag(value) OVER (PARTITION BY row_key, cell ORDER BY written_at))
+SELECT row_key, cell, value, written_at AS valid_from, lead(written_at) OVER (PARTITION BY row_key, cell ORDER BY written_at) AS valid_to
+FROM changes
+"""
+
+
+def flight_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that a cell of the keyed table has had, with the period in which it held. The periods that
+    contain a moment give the table as it stood then."""
+    return cell_history(read_table(spark, data_dir, FLIGHT_CELLS))
+
+
 # --- merging new records ----------------------------------------------------------------------
 
 UPSERT_FLIGHT_TABLE_SQL = """
@@ -280,4 +296,4 @@ def upsert_flight_table(spark: SparkSession, data_dir: str, target: str | None =
     """Merge the typed records into the keyed table and write the result as a new table (the
     inputs are never overwritten, so a rerun with the same records gives the same table)."""
     merged = merge_writes(read_table(spark, data_dir, FLIGHT_CELLS), read_table(spark, data_dir, ONTIME))
-    return replace_table(merged, target or run_output(spark, "flight_table_merged"))
+    return replace_table(merged, target or warehouse_table(spark, "flight_table_merged"))

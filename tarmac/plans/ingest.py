@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.session import run_output
+from tarmac.session import warehouse_table
 from tarmac.sources.flight_csv import parse_flight_lines, quarantine_lines
 from tarmac.sources.sinks import replace_table
 from tarmac.sources.tables import ONTIME_LINES, read_table
@@ -62,8 +62,8 @@ def ingest_flight_csv(spark: SparkSession, data_dir: str, output: str | None = N
     run. Returns the written records read back."""
     lines = read_table(spark, data_dir, ONTIME_LINES)
     records = parse_flight_lines(lines)
-    replace_table(quarantine_lines(lines), quarantine_output or run_output(spark, "flight_csv_quarantine"))
-    return replace_table(records, output or run_output(spark, "flight_records"), partition_by=["year"]).select(
+    replace_table(quarantine_lines(lines), quarantine_output or warehouse_table(spark, "flight_csv_quarantine"))
+    return replace_table(records, output or warehouse_table(spark, "flight_records"), partition_by=["year"]).select(
         *INGEST_COLUMNS)
 
 

@@ -1,13 +1,16 @@
-"""The route network: hops from a hub, connected parts, airport importance, and same-day
-reachability with the earliest arrival."""
+"""The route network: hops from a hub, connected parts, airport importance, same-day
+reachability with the earliest arrival, each day's best itineraries, and the airports that hold the network together."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators.cut_points import cut_points
 from tarmac.operators.filters import completed, require
 from tarmac.operators.graph import bfs_hops, connected_components, earliest_arrivals, pagerank
+from tarmac.operators.itineraries import unbeaten_chains
 from tarmac.sources.tables import ONTIME, read_table
 
 
@@ -120,3 +123,28 @@ def earliest_arrival_ord_jfk(spark: SparkSession, data_dir: str, source: str = "
     return best.where(F.col("airport") == dest).select(
         "flight_date", F.col("best").cast("int").alias("earliest_arrival"),
         F.col("legs").cast("int").alias("min_legs"))
+
+
+def best_itineraries_ord_jfk(spark: SparkSession, data_dir: str, source: str = "ORD", dest: str = "JFK") -> DataFrame:
+    """Each day's worthwhile ways from ``source`` to ``dest``, with any number of flights: those that no other beats in
+    departure, arrival and number of flights."""
+    legs = _chain_legs(spark, data_dir).where(F.col("dep_time") < F.col("arr_time"))
+    return unbeaten_chains(legs, source, dest)
+
+
+def _critical(links: pd.DataFrame) -> pd.DataFrame:
+    found = cut_points(list(zip(links["a"], links["b"])))
+    out = pd.DataFrame(found, columns=["airport", "n_parts", "n_cut_off"])
+    out.insert(0, "flight_date", links["flight_date"].iloc[0])
+    return out
+
+
+def critical_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day the airports whose closing would split the network of completed flights, with the number of
+    parts and of airports cut off from the largest.
+
+    The days are searched in parallel. A day's links are distinct pairs of airports, so a group doesn't grow
+    with the number of flights."""
+    flown = _ontime(spark, data_dir).transform(completed).transform(require, ["flight_date", "origin", "dest"])
+    links = flown.select("flight_date", F.least("origin", "dest").alias("a"), F.greatest("origin", "dest").alias("b")).distinct()
+    return links.groupBy("flight_date").applyInPandas(_critical, "flight_date date, airport string, n_parts long, n_cut_off long")

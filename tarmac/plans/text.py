@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import BLANK_SPLIT, WHITESPACE_SPLIT
+from tarmac.operators.ranking import ranked
 from tarmac.operators.tokens import by_initial, count_by, tokenize
 from tarmac.session import run_output
 from tarmac.sources.sinks import write_grouped, write_lines
@@ -185,3 +186,20 @@ def distinctive_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     best = Window.partitionBy("file_name").orderBy(F.desc("score"), "word")
     ranked = counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best).cast("int"))
     return ranked.where(F.col("rank") <= k).select("file_name", "rank", "word", "count", "n_files", "score")
+
+
+VOCABULARY_COVERAGE_SQL = f"""
+SELECT row_number() OVER (ORDER BY count DESC, word) AS rank, word, count,
+       sum(count) OVER (ORDER BY count DESC, word ROWS UNBOUNDED PRECEDING) / sum(count) OVER () AS coverage
+FROM ({WORD_COUNT_SQL})
+"""
+
+
+def vocabulary_coverage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every word with its rank by frequency and the share of the text that it and all more frequent words
+    make up. The rows are written as files in rank order, within and across files, and read back."""
+    path = output or run_output(spark, "vocabulary_coverage")
+    words = ranked(word_counts(_lines(spark, data_dir)), [F.desc("count"), F.asc("word")], "count")
+    table = words.select("rank", "word", "count", (F.col("running") / F.col("total")).alias("coverage"))
+    table.repartitionByRange("rank").sortWithinPartitions("rank").write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -52,6 +52,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back: later steps neither compute it
+    again nor depend on the executors that made it."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Where jobs write their result tables and text outputs when no path is given: the warehouse."""
     root = spark.conf.get("spark.sql.warehouse.dir")
@@ -60,6 +68,11 @@ def output_root(spark: SparkSession) -> str:
     return root
 
 
+def warehouse_table(spark: SparkSession, name: str) -> str:
+    """The folder in the warehouse of a table that every load replaces."""
+    return f"{output_root(spark)}/{name}"
+
+
 def run_output(spark: SparkSession, name: str) -> str:
     """A new folder in the warehouse for the output of one run, so that the results of earlier runs
     stay readable."""

@@ -54,8 +54,8 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """Replace the table at ``path`` by the rows of ``df`` and return it read back.
 
     The rows are written beside the table and take its place once they are complete, so a failed write
-    leaves the table as it was. The former table stays beside the new one, as
-    ``<path>.replaced-<id>``; removing it is up to the caller. A target that is one of the frame's own
+    leaves the table as it was. The former table is kept as ``<path>.replaced-<id>``: this function only
+    deletes what it has made itself, so dropping former tables is left to a retention job. A target that is one of the frame's own
     inputs, in whatever form its path is given, is refused.
     """
     spark = df.sparkSession

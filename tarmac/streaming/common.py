@@ -55,13 +55,14 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(_with_epoch(schema)).parquet(path)
 
 
-def _complete(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """The numbers ``N`` of the completely written folders ``<path>/<prefix>=N``."""
+def complete_batches(spark: SparkSession, path: str, prefix: str = "epoch", before: int | None = None) -> list[int]:
+    """The numbers ``N`` (below ``before``) of the completely written folders ``<path>/<prefix>=N``."""
     root, system = hadoop_path(spark, path)
     if not system.exists(root):
         return []
     folders = [f.getPath() for f in system.listStatus(root) if f.getPath().getName().startswith(f"{prefix}=")]
-    return sorted(int(f.getName().split("=")[1]) for f in folders if system.exists(f.suffix("/_SUCCESS")))
+    numbers = sorted(int(f.getName().split("=")[1]) for f in folders if system.exists(f.suffix("/_SUCCESS")))
+    return [n for n in numbers if before is None or n < before]
 
 
 @dataclass(frozen=True)
@@ -87,19 +88,19 @@ class KeyedTable:
         def write(batch: DataFrame, epoch_id: int) -> None:
             write_batch(batch, epoch_id)
             spark = batch.sparkSession
-            if (epoch_id + 1) % merge_every == 0 and epoch_id not in _complete(spark, path, "merged"):
+            if (epoch_id + 1) % merge_every == 0 and epoch_id not in complete_batches(spark, path, "merged"):
                 full = self._versions(spark, path).hint("rebalance", *self.partition_by)
                 full.write.mode("overwrite").partitionBy(*self.partition_by).parquet(f"{path}/merged={epoch_id}")
         return write
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The current table (empty before the first batch)."""
-        return self._versions(spark, path).select(*self.schema.fieldNames())
+    def read(self, spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+        """The current table, or as it was before batch ``before`` (empty before the first batch)."""
+        return self._versions(spark, path, before).select(*self.schema.fieldNames())
 
-    def _versions(self, spark: SparkSession, path: str) -> DataFrame:
+    def _versions(self, spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
         schema = _with_epoch(self.schema)
-        merged = _complete(spark, path, "merged")[-1:]
-        later = [n for n in _complete(spark, path, "epoch") if not merged or n > merged[0]]
+        merged = complete_batches(spark, path, "merged", before)[-1:]
+        later = [n for n in complete_batches(spark, path, "epoch", before) if not merged or n > merged[0]]
         rows = spark.createDataFrame([], schema)
         if merged:
             rows = rows.unionByName(spark.read.schema(schema).option("basePath", f"{path}/merged={merged[0]}")

@@ -1,5 +1,6 @@
 """The streaming jobs: running word counts, running carrier-month delay, continuous keyed-table
-upserts, a running two-leg mean, watermarked daily delay, and incremental CSV ingest and table load."""
+upserts, the monthly carrier report under corrections, a running two-leg mean, watermarked daily delay,
+and incremental CSV ingest and table load."""
 
 from __future__ import annotations
 
@@ -12,11 +13,13 @@ from tarmac.functions.columns import nonzero, row_key
 from tarmac.operators.connections import leg_groups, overall_mean, pair_totals, with_side
 from tarmac.operators.filters import completed, require, valid_month
 from tarmac.operators.latest import latest_by_key
+from tarmac.operators.monthly import monthly_ceiling_report
 from tarmac.operators.tokens import tokenize
+from tarmac.plans.monthly import report_rows
 from tarmac.plans.two_leg import PAIR_KEYS, leg_rows, qualifying
 from tarmac.sources.flight_csv import parse_fields, quarantine_lines, typed_flight_columns
 from tarmac.sources.sinks import replace_table
-from tarmac.streaming.common import KeyedTable, file_stream, read_log
+from tarmac.streaming.common import KeyedTable, complete_batches, epoch_writer, file_stream, read_log
 
 LINES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -115,6 +118,72 @@ def read_flight_table(spark: SparkSession, table: str) -> DataFrame:
     return FLIGHTS.read(spark, table)
 
 
+# --- monthly carrier report under corrections --------------------------------------------------------
+
+REPORTED_FLIGHTS = KeyedTable(T.StructType([
+    T.StructField("carrier", T.StringType()), T.StructField("flight_date", T.DateType()),
+    T.StructField("flight_num", T.StringType()), T.StructField("origin", T.StringType()),
+    T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
+    T.StructField("cancelled", T.DoubleType()), T.StructField("diverted", T.DoubleType()),
+    T.StructField("arr_delay_minutes", T.DoubleType()), T.StructField("ingest_seq", T.LongType()),
+    T.StructField("flight_month", T.DateType()),
+]), keys=("flight_month", *FLIGHT_KEY), order_by=("ingest_seq",), partition_by=("flight_month",))
+_MONTH_TOTALS = T.StructType([
+    T.StructField("carrier", T.StringType()), T.StructField("month", T.IntegerType()),
+    T.StructField("n", T.LongType()), T.StructField("total", T.DecimalType(38, 6)),
+])
+
+
+def _month_totals(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The totals that the newest batch (below ``before``) left."""
+    newest = complete_batches(spark, path, before=before)[-1:]
+    return spark.read.schema(_MONTH_TOTALS).parquet(f"{path}/epoch={newest[0]}") if newest else spark.createDataFrame([], _MONTH_TOTALS)
+
+
+def start_monthly_carrier_delay_latest(spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str,
+                                       max_files_per_trigger: int | None = None,
+                                       available_now: bool = True) -> StreamingQuery:
+    """Keeps the 2008 monthly carrier report current while records and their corrections arrive.
+
+    ``<checkpoint>/flights`` holds the latest record of each flight. A batch's newer records add their share
+    to the totals per carrier and month, and the records that they replace take theirs out again, whether the
+    correction changes the delay, cancels the flight or moves it to another month. The totals, a few rows for
+    each carrier, are written to ``<table>/epoch=N`` after every batch. Batch ``N`` reads only what the batches before it
+    left, so running it again after a failure gives the same totals. Sums are decimal: what is taken out is exactly what was added."""
+    src = file_stream(spark, source, schema, max_files_per_trigger)
+    flights = f"{checkpoint}/flights"
+    keep_flights, keep_totals = REPORTED_FLIGHTS.writer(flights), epoch_writer(table)
+
+    def update(batch: DataFrame, epoch_id: int) -> None:
+        valid = batch.transform(require, FLIGHT_KEY + ["month", "cancelled", "diverted", "arr_delay_minutes"]).withColumn(
+            "flight_month", F.trunc("flight_date", "month"))
+        keys, columns = list(REPORTED_FLIGHTS.keys), REPORTED_FLIGHTS.schema.fieldNames()
+        keep_flights(latest_by_key(valid.select(*columns), keys, ["ingest_seq"]), epoch_id)
+        new = spark.read.schema(REPORTED_FLIGHTS.schema).option("basePath", f"{flights}/epoch={epoch_id}").parquet(f"{flights}/epoch={epoch_id}")
+        # Only the months of flights that this batch touches are read back.
+        months = [row[0] for row in new.select("flight_month").distinct().collect()]
+        old = REPORTED_FLIGHTS.read(spark, flights, before=epoch_id).where(F.col("flight_month").isin(months))
+        newer = new.join(old.select(*keys, F.col("ingest_seq").alias("known")), keys, "left").where(
+            F.col("known").isNull() | (F.col("ingest_seq") > F.col("known"))).select(*columns)
+        replaced = old.join(newer.select(*keys), keys, "left_semi")
+
+        def share(rows: DataFrame, sign: int) -> DataFrame:
+            return report_rows(rows).select("carrier", "month", F.lit(sign).cast("long").alias("n"),
+                                            (F.col("arr_delay_minutes").cast("decimal(20,6)") * sign).cast("decimal(38,6)").alias("total"))
+
+        changed = _month_totals(spark, table, epoch_id).union(share(newer, 1)).union(share(replaced, -1))
+        totals = changed.groupBy("carrier", "month").agg(F.sum("n").alias("n"), F.sum("total").cast("decimal(38,6)").alias("total"))
+        keep_totals(totals.where(F.col("n") > 0), epoch_id)
+
+    return _start(src, checkpoint, update, "append", available_now)
+
+
+def read_monthly_carrier_delay_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The report as the newest batch left it."""
+    means = _month_totals(spark, table).select("carrier", "month", (F.col("total").cast("double") / F.col("n")).alias("arr_delay_minutes"))
+    return monthly_ceiling_report(means)
+
+
 # --- running two-leg mean -------------------------------------------------------------------------
 
 _LEG_GROUPS = T.StructType([

@@ -7,6 +7,8 @@ import os
 
 import pytest
 
+from tarmac.plans import flight_table, ingest
+from tarmac.session import warehouse_table
 from tarmac.sources.sinks import replace_table, write_grouped, write_lines
 from tarmac.plans.text import read_word_counts
 
@@ -45,3 +47,12 @@ def test_replace_table_overwrites_and_refuses_own_input(spark, tmp_path):
     with pytest.raises(ValueError):
         replace_table(again, target, ["year"])
     assert [tuple(r) for r in spark.read.parquet(target).select("k", "year").collect()] == [(3, 2008)]
+
+
+def test_loads_replace_the_table_of_the_run_before(spark, data_root):
+    """Without a target of their own, two runs leave one current table in the warehouse."""
+    for load, name in ((flight_table.load_flight_table, "flight_table"), (flight_table.ontime_load_flight_table, "ontime_flight_table"),
+                       (ingest.ingest_flight_csv, "flight_records")):
+        load(spark, f"{data_root}/odd")
+        rows = load(spark, f"{data_root}/sf0.001").count()
+        assert spark.read.parquet(warehouse_table(spark, name)).count() == rows

@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import time
 
 import pytest
 from pyspark.sql import types as T
 
+from tarmac.plans.monthly import ontime_monthly_carrier_delay_latest
 from tarmac.plans.text import word_counts
 from tarmac.streaming import jobs
 from tarmac.streaming.common import run
@@ -203,3 +205,34 @@ def test_incremental_load_matches_full_load_in_any_order(spark, tmp_path):
     assert got == want
     assert {r[0]: r[-1] for r in got} == {"AA$2008-06-01$1$ORD": 30.0, "AA$2008-06-01$2$ORD": 5.0,
                                           "AA$2008-06-01$3$ORD": 7.0}
+
+
+def test_monthly_report_follows_corrections(spark, data_root, tmp_path):
+    """After every batch the report equals the batch job's, also when a batch runs again after a failure."""
+    schema = spark.read.parquet(f"{data_root}/sf0.001/ontime.parquet").schema
+    rng, seq = random.Random(4), iter(range(1_000))
+
+    def rec():
+        flight = rng.randrange(12)
+        values = {"ingest_seq": next(seq), "src_file": "made-up", "loaded_at": dt.datetime(2008, 1, 1), "carrier": "AB"[flight % 2],
+                  "flight_date": dt.date(2008, 1 + flight % 3, 5), "flight_num": str(flight), "origin": "ORD", "year": rng.choice([2008, 2008, 2007]),
+                  "month": rng.choice([1 + flight % 3, 12, 13, None]), "cancelled": rng.choice([0.0, 0.0, 0.0, 1.0]), "diverted": 0.0,
+                  "arr_delay_minutes": rng.choice([0.1, 0.2, 0.7, 15.0, None])}
+        return tuple(values.get(f.name) for f in schema.fields)
+
+    landing, out, ck, stamp = str(tmp_path / "ontime.parquet"), str(tmp_path / "out"), str(tmp_path / "ck"), [time.time() - 1000]
+    update = lambda: run(jobs.start_monthly_carrier_delay_latest(spark, landing, schema, out, ck))
+    report = lambda: sorted(tuple(r) for r in jobs.read_monthly_carrier_delay_latest(spark, out).collect())
+    sent = []
+    for size in (9, 14, 20):
+        new = [rec() for _ in range(size)]
+        rng.shuffle(new)
+        _deliver(spark, new + sent[-3:], schema, landing, stamp)  # some records come again
+        sent += new
+        update()
+        assert report() == sorted(tuple(r) for r in ontime_monthly_carrier_delay_latest(spark, str(tmp_path)).collect())
+    last = report()
+    for name in ("2", ".2.crc"):  # as if the last batch had been written but not committed
+        os.remove(os.path.join(ck, "commits", name))
+    update()
+    assert report() == last

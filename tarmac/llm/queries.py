@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import (
+    decontamination,
     line_dedup,
     mixing,
     near_duplicates,
@@ -79,3 +80,10 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all pages to packaged web archives and reads the records back."""
     return web_archives.read_archives(spark, web_archives.write_archives(read_table(spark, data_dir, "pages")))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of test items: words, matched words and the items found."""
+    found = decontamination.find_test_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "spans")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tarmac.llm import perfect_hash
 from tarmac.llm.batches import by_size
 from tarmac.llm.storage import new_file, resolve, shared_folder, stored
+from tarmac.llm.worker_memory import hold
 
 WHITE = " \t\n\x0b\f\r"
 #: Keys a shard: a shard's arrays take about 6 MB.
@@ -90,6 +91,7 @@ def _keepers(files: list[str], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     shared, keeper = np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
     if not files:
         return shared, keeper
+    hold(_shard, _shard.cache_clear)
     shard_of = hashes[:, 0] % np.uint64(len(files))
     for k in np.unique(shard_of).tolist():
         rows = np.flatnonzero(shard_of == k)

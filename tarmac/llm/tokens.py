@@ -15,6 +15,8 @@ from itertools import chain
 
 import numpy as np
 
+from tarmac.llm.worker_memory import hold
+
 #: Unicode's White_Space, which the tokenizer's split pattern uses (Python's ``\s`` has four more).
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Plain words first, as they are most of a text and this alternative is the fastest.
@@ -75,6 +77,7 @@ class Encoder:
         return codes
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
+        hold(self, self._known.clear)
         split, known = [pieces(text) for text in texts], self._known
         new = self._encode_new(list(set(chain.from_iterable(split)).difference(known)))
         if len(known) + len(new) <= MEMORY:

@@ -11,6 +11,7 @@ from collections.abc import Callable
 import numpy as np
 
 from tarmac.llm.perfect_hash import mix
+from tarmac.llm.worker_memory import hold
 
 #: Distinct words a worker remembers (about 120 bytes each).
 MEMORY = 1_000_000
@@ -37,6 +38,7 @@ class WordTable(dict):
 
     def flat(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All words' numbers in one array, and the number of words of each text."""
+        hold(self, self.clear)
         words = [text.encode().split() if text else [] for text in texts]
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         look = self.__getitem__

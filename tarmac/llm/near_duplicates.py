@@ -212,10 +212,11 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str =
     """One row of ``docs`` for each group, that with the smallest id, and all rows without words."""
     keys = near_duplicate_keys(docs, threshold, id_col, text_col).where(F.col("key").isNotNull())
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key"))
-    kept = stored(keys.groupBy("class").agg(first.alias("k")).select(F.col("k.doc_id").alias("kept_id"), F.col("k.key").alias("kept_key")), "kept-documents")
-    taken = {c.lower() for c in docs.columns}
-    key = next(name for k in range(len(taken) + 1) if (name := f"text_key_{k}") not in taken)
+    # Names that no column of the table begins with.
+    own = next(p for k in range(len(docs.columns) + 1) if not any(c.lower().startswith(p := f"near_{k}_") for c in docs.columns))
+    key, kept_id, kept_key = own + "key", own + "kept_id", own + "kept_key"
+    kept = stored(keys.groupBy("class").agg(first.alias("k")).select(F.col("k.doc_id").alias(kept_id), F.col("k.key").alias(kept_key)), "kept-documents")
     keyed = docs.withColumn(key, F.lit(None).cast("binary"))
     keyed = keyed.mapInArrow(_with_key(text_col), keyed.schema)
-    chosen = keyed.join(kept, (keyed[key] == F.col("kept_key")) & keyed[id_col].cast("long").eqNullSafe(F.col("kept_id"))).select(*keyed.columns)
+    chosen = keyed.join(kept, (F.col(key) == F.col(kept_key)) & F.col(id_col).cast("long").eqNullSafe(F.col(kept_id))).drop(kept_id, kept_key)
     return chosen.dropDuplicates([key]).union(keyed.where(F.col(key).isNull())).drop(key)

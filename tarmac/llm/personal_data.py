@@ -1,11 +1,12 @@
 """Personal data in texts, and the words that give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. A name or place beside an address
-can reveal it just as well, so the corpus is asked how strongly a word points to a found value: the share
-of the different texts with the word in which it stands on a line with that value. A word that does so in
-several different texts, and whose share reaches the disclosure threshold, is protected in every text.
+can reveal it just as well, so the corpus is asked how much a word tells about a found value, in bits. A value
+that stands in few of all texts holds much information, the logarithm of all texts over those with it. Whoever reads a word
+that stands beside the value in a share of its texts lacks only the logarithm of that share. A word that tells the disclosure part of a value's
+information, and stands beside it in several different texts, is protected in every text.
 
-All steps are DataFrame expressions. The share of a word is computed over all texts; copies of a text count once.
+All steps are DataFrame expressions. Texts are counted over the whole corpus; copies of a text count once.
 
 Rules: places count code points, ends are exclusive. A null or empty text has no findings. A word that
 overlaps a pattern's finding is part of it. An empty table gives an empty result.
@@ -13,6 +14,8 @@ overlaps a pattern's finding is part of it. An empty table gives an empty result
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,10 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 BYTE = "^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
 SPAN = "array<struct<start:int,end:int,value:string>>"
+#: Whoever lacks fewer bits than this knows a value; four of five texts with a word hold the value then.
+LACKING = 0.322
+#: Findings that are collected together.
+GROUP = 300
 #: Protected words that are sent to every task; more are joined by shuffling.
 BROADCAST_WORDS = 100_000
 NOT_WORD = r"[^\p{L}\p{N}]+"
@@ -45,19 +52,34 @@ def _valid(kind: str, value: Column) -> Column:
     return F.length(digits).between(8, 15) if kind == "phone" else F.lit(True)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def matches(text: Column, pattern: Column) -> Column:
     """Start, end and value of every match: the lengths of the pieces between matches, and of the
-    matches, add up to the places."""
-    found, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, F.lit(-1))
+    matches, add up to the places. Spans are collected in groups, since adding to a long array copies it."""
+    def places(parts: Column) -> Column:
+        found, between = parts["found"], parts["between"]
 
-    def add(state: Column, i: Column) -> Column:
-        value = F.element_at(found, i)
-        start = state["at"] + F.length(F.element_at(between, i))
-        end = start + F.length(value)
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), value.alias("value")))).alias("spans"))
+        def add(state: Column, i: Column) -> Column:
+            value = F.element_at(found, i)
+            start = state["at"] + F.length(F.element_at(between, i))
+            span = F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))
+            return _bound(span, lambda s: F.struct(s["end"].alias("at"), F.concat(state["spans"], F.array(s)).alias("spans")))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(F.sequence(F.lit(1), F.size(found)), begin, add)["spans"]).otherwise(F.array().cast(SPAN))
+        def add_group(state: Column, first: Column) -> Column:
+            numbers = F.sequence(first, F.least(first + (GROUP - 1), F.size(found)))
+            group = F.aggregate(numbers, F.struct(state["at"].alias("at"), F.array().cast(SPAN).alias("spans")), add)
+            return _bound(group, lambda g: F.struct(g["at"].alias("at"), F.concat(state["groups"], F.array(g["spans"])).alias("groups")))
+
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("groups"))
+        groups = F.aggregate(F.sequence(F.lit(1), F.size(found), F.lit(GROUP)), begin, add_group)["groups"]
+        return F.when(F.size(found) > 0, F.flatten(groups)).otherwise(F.array().cast(SPAN))
+
+    parts = F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"), F.split(text, pattern, F.lit(-1)).alias("between"))
+    return _bound(parts, places)
 
 
 def find_patterns(text: Column, kind: str) -> Column:
@@ -77,35 +99,42 @@ def _words_beside(line: Column) -> Column:
     return F.filter(F.array_distinct(F.split(line, NOT_WORD)), lambda w: w != "")
 
 
-def revealing_words(docs: DataFrame, found: DataFrame, threshold: float, min_texts: int) -> DataFrame:
-    """``word`` for each word that gives away a found value."""
+def revealing_words(docs: DataFrame, found: DataFrame, disclosure: float, min_texts: int) -> DataFrame:
+    """``word`` for each word that tells at least the part ``disclosure`` of a found value's information.
+
+    With ``n`` texts in all, ``v`` with the value, ``w`` with the word and ``b`` with both on one line, the value holds log(n / v)
+    bits and the word tells log(n / v) - log(w / b) of them. So the word may stand in up to b * (n / v) ** (1 - disclosure) texts.
+    Values that hold few bits, as all do in a small corpus, count as told if less than ``LACKING`` bits are missing."""
+    n_texts = found.select("key").distinct().count()
     held = F.array_distinct(F.flatten(F.array(*[F.col(kind)["value"] for kind in PATTERNS])))
     # Copies of a text count once, on both sides of the share.
     once = stored(found.where(F.size("lines") > 0).dropDuplicates(["key"]).select("key", "lines", held.alias("values")), "texts-with-values")
     # A value in too few texts reveals no word, so only the lines of the others are taken apart.
     often = once.select(F.explode("values").alias("value")).groupBy("value").agg(F.count("*").alias("texts"))
-    often = stored(often.where(F.col("texts") >= min_texts).select("value"), "frequent-values")
+    slack = F.greatest(F.pow(F.lit(float(n_texts)) / F.col("texts"), F.lit(1 - disclosure)), F.lit(2.0 ** LACKING))
+    often = stored(often.where(F.col("texts") >= min_texts).select("value", slack.alias("slack")), "frequent-values")
     often = F.broadcast(often) if often.count() <= BROADCAST_WORDS else often
     values = F.array_distinct(F.flatten(F.array(*[F.transform(find_patterns(F.col("line"), kind), lambda s: s["value"]) for kind in PATTERNS])))
     lines = once.select("key", F.explode(F.array_distinct("lines")).alias("line")).select("key", "line", F.explode(values).alias("value"))
-    pairs = lines.join(often, "value").select("key", "value", F.explode(_words_beside(F.col("line"))).alias("word")).distinct()
-    near = pairs.groupBy("value", "word").agg(F.count("*").alias("together")).where(F.col("together") >= min_texts)
-    near = near.groupBy("word").agg(F.max("together").alias("together"))
+    pairs = lines.join(often, "value").select("key", "value", "slack", F.explode(_words_beside(F.col("line"))).alias("word")).distinct()
+    near = pairs.groupBy("value", "slack", "word").agg(F.count("*").alias("together")).where(F.col("together") >= min_texts)
+    # Rounding must not protect or spare a word that is just at the limit.
+    near = near.groupBy("word").agg(F.max(F.col("together") * F.col("slack") + 1e-9).alias("most"))
     # Common words stand beside many values. The texts with findings that hold them are already too many
     # for any one value, so they needn't be counted in all texts.
     beside = once.select(F.explode(F.array_distinct(F.flatten(F.transform("lines", lambda line: F.split(line, NOT_WORD))))).alias("word"))
     least = beside.groupBy("word").agg(F.count("*").alias("least"))
-    near = stored(near.join(least, "word").where(F.col("together") >= threshold * F.col("least")).drop("least"), "words-near-values")
+    near = stored(near.join(least, "word").where(F.col("most") >= F.col("least")).drop("least"), "words-near-values")
     few = near.count()
     if not few:
         return near.select("word")
     wanted = F.broadcast(near.select("word")) if few <= BROADCAST_WORDS else near.select("word")
     texts = docs.select(_text_key(F.col("text")).alias("key"), F.explode(F.array_distinct(F.split("text", NOT_WORD))).alias("word"))
     total = texts.join(wanted, "word").distinct().groupBy("word").agg(F.count("*").alias("texts"))
-    return near.join(total, "word").where(F.col("together") >= threshold * F.col("texts")).select("word")
+    return near.join(total, "word").where(F.col("most") >= F.col("texts")).select("word")
 
 
-def find_personal_data(docs: DataFrame, threshold: float = 0.8, min_texts: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, disclosure: float = 0.97, min_texts: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, key`` (a hash of the text), one array of ``start, end, value`` for each kind of
     ``PATTERNS``, and ``term`` for the revealing words, for every row."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -114,7 +143,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8, min_texts: int =
     hint = "|".join(["@", r"\+[0-9]", r"[0-9]\.[0-9]", r"[0-9][\x20-]?[0-9][\x20-]?[0-9]"])
     lines = F.when(any_, F.filter(F.split("text", "\n"), lambda line: line.rlike(hint))).otherwise(F.array().cast("array<string>"))
     found = stored(spans.select("doc_id", "key", *PATTERNS, lines.alias("lines")), "personal-data")
-    words = stored(revealing_words(texts, found, threshold, min_texts), "revealing-words")
+    words = stored(revealing_words(texts, found, disclosure, min_texts), "revealing-words")
     few = words.count()
     found = found.drop("lines")
     if not few:
@@ -137,10 +166,10 @@ def span_list(*kinds: str) -> Column:
     return F.array_join(F.concat(*map(labels, kinds)), ",")
 
 
-def generalise(docs: DataFrame, threshold: float = 0.8, min_texts: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def generalise(docs: DataFrame, disclosure: float = 0.97, min_texts: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every finding replaced by its kind, as in ``<email>``."""
     kinds = [*PATTERNS, "term"]
-    found = find_personal_data(docs, threshold, min_texts, id_col, text_col)
+    found = find_personal_data(docs, disclosure, min_texts, id_col, text_col)
 
     def tag(kind: str) -> Column:
         return F.transform(F.col(kind), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind")))

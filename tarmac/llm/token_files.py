@@ -28,6 +28,8 @@ from tarmac.llm.tokens import encoder
 
 #: Ids a segment holds before the next one begins; a longer document has a segment to itself.
 SEGMENT_IDS = 1 << 20
+#: Bytes of the files that one task reads back.
+READ_BYTES = 16 << 20
 INDEX = ("shard int, segment int, file string, at long, size long, n_ids long, doc_ids array<long>, lengths array<long>")
 
 
@@ -109,6 +111,8 @@ def read_token_digest(spark: SparkSession, folder: str) -> DataFrame:
     before = index.groupBy("shard").agg(F.sum("n_ids").alias("ids")).select(
         "shard", (F.sum("ids").over(W.orderBy("shard")) - F.col("ids")).alias("before"))
     inside = F.sum("n_ids").over(W.partitionBy("shard").orderBy("segment")) - F.col("n_ids")
-    placed = index.withColumn("inside", inside).join(before, "shard")
-    return placed.select("file", "at", "size", "doc_ids", "lengths", (F.col("before") + F.col("inside")).alias("first")
-                         ).mapInArrow(_read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    placed = index.withColumn("inside", inside).join(before, "shard").select(
+        "file", "at", "size", "doc_ids", "lengths", (F.col("before") + F.col("inside")).alias("first"))
+    # Index rows are small whatever the files hold, so the number of tasks is taken from the files' size.
+    size = index.agg(F.sum("size")).first()[0] or 0
+    return placed.repartition(1 + size // READ_BYTES, "file", "at").mapInArrow(_read, "doc_id long, start long, n_tokens long, ids_crc32 long")

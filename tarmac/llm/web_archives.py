@@ -14,22 +14,26 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.storage import new_file, resolve, shared_folder
+from tarmac.llm.storage import new_file, resolve, shared_folder, stored
 from tarmac.llm.zip_archives import Writer, read_records, record_places
 
-#: Records that one reading task fetches at a time.
-RANGES = 2_000
+#: What a revisit record has in common with the one it names.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Records that one reading task fetches at a time, and bytes of records for each task.
+RANGES, READ_BYTES = 500, 16 << 20
 
 
 def _write(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = out = uri = None
+        written = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         try:
             for batch in batches:
                 for row in batch.to_pylist():
@@ -39,10 +43,11 @@ def _write(folder: str):
                         writer = Writer(_Positions(out))
                     payload = row["payload"] or b""
                     page = "" if row["page"] is None else str(row["page"])
-                    headers = {"WARC-Type": "response", "WARC-Record-ID": f"<urn:page:{page}>", "WARC-Target-URI": quote(row["url"] or "", safe=":/?&=#%"),
+                    headers = {"WARC-Type": "response", "WARC-Record-ID": f"<urn:page:{page}>", "WARC-Date": written,
+                               "WARC-Target-URI": quote(row["url"] or "", safe=":/?&=#%"),
                                "WARC-Payload-Digest": f"sha1:{hashlib.sha1(payload).hexdigest()}", "Payload-Length": str(len(payload))}
                     if row["original"] is not None:
-                        headers |= {"WARC-Type": "revisit", "WARC-Refers-To": f"<urn:page:{row['original']}>"}
+                        headers |= {"WARC-Type": "revisit", "WARC-Refers-To": f"<urn:page:{row['original']}>", "WARC-Profile": SAME_PAYLOAD}
                         payload = b""
                     writer.add(headers, payload)
             if writer is not None:
@@ -133,6 +138,10 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = False)
     full payload, taken from the stored bytes of a response), ``record_type, refers_to`` and, with
     ``with_payload``, the stored ``payload``."""
     files = spark.read.schema("file string").parquet(folder + "/packages")
-    ranges = files.repartition("file").mapInArrow(_list_records, "file string, starts array<long>, lengths array<long>")
+    # Both steps get small rows that stand for large files, so the number of tasks follows the files.
+    listed = files.repartition(max(files.count(), 1), "file").mapInArrow(_list_records, "file string, starts array<long>, lengths array<long>")
+    ranges = stored(listed, "record-places")
+    size = ranges.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n))).first()[0] or 0
+    ranges = ranges.repartition(1 + size // READ_BYTES, "file", "starts")
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long" + ", payload binary" * with_payload
     return ranges.mapInArrow(_read(with_payload), schema)

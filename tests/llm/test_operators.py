@@ -4,6 +4,7 @@ with clashing names, against plain Python versions. All texts and personal data
 from __future__ import annotations
 
 import hashlib
+import heapq
 import random
 import re
 import zlib
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import (
     bin_completion,
+    conversation_repair,
+    decontamination,
+    hard_negatives,
     line_dedup,
     mixing,
     near_duplicates,
@@ -303,3 +307,160 @@ def test_archived_payloads_are_measured_as_stored(spark, tmp_path):
     spark.createDataFrame([(str(tmp_path / "a.wacz"),)], "file string").write.parquet(str(tmp_path / "packages"))
     found = web_archives.read_archives(spark, str(tmp_path)).first()
     assert (found.payload_bytes, found.payload_digest) == (5, hashlib.sha1(b"whole").hexdigest())
+
+
+def test_texts_with_very_many_addresses(spark):
+    """Places are right however many findings a text has, and take time in proportion."""
+    text = " ".join(f"u{k}@made.up" for k in range(20_000))
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = personal_data.find_personal_data(df).select("email").first().email
+    assert [(s.start, s.end) for s in spans] == [m.span() for m in re.finditer(r"\S+", text)]
+
+
+def test_words_are_weighed_by_the_information_of_the_value(spark):
+    """The same share of texts gives a rare value away but not a frequent one."""
+    beside = lambda k, n: [f"{name} writes from {name.lower()}@made.up about {i}." for name in [f"Name{k}"] for i in range(n)]
+    others = [f"{name} again, number {i}." for name in ("Name1", "Name2") for i in range(3)]
+    rest = [f"nothing {i}" for i in range(4_000)]
+    texts = beside(1, 8) + beside(2, 8) + others
+    assert _terms(spark, texts) == []  # 8 of 11 texts, among few
+    df = spark.createDataFrame(list(enumerate(texts + rest)), "doc_id long, text string")
+    found = personal_data.find_personal_data(df, disclosure=0.9).select(F.explode("term.value").alias("value")).distinct().collect()
+    assert {"Name1", "Name2"} <= {r.value for r in found}
+
+
+def test_near_duplicates_with_columns_named_like_its_own(spark):
+    text = " ".join(f"word{k}" for k in range(30))
+    df = spark.createDataFrame([(2, text, 1, "a", "x"), (1, text, 2, "b", "y"), (3, "other", 3, None, "z"), (4, None, 4, "c", "w")],
+                               "doc_id long, text string, kept_id int, kept_key string, near_0_key string")
+    assert _sorted(near_duplicates.drop_near_duplicates(df).collect()) == _sorted([r for r in df.collect() if r.doc_id != 2])
+
+
+def _plain_matches(texts, items):
+    word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    words = lambda t: word.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    keys = defaultdict(set)
+    for item, text in items:
+        w = words(text)
+        for k in range(max(len(w) - 10, 0) + 1 if w else 0):
+            keys[tuple(w[k:k + 10])].add("" if item is None else str(item))
+    out = []
+    for doc, text in texts:
+        w, hit, found = words(text), set(), set()
+        for key, of in keys.items():
+            for k in range(len(w) - len(key) + 1):
+                if tuple(w[k:k + len(key)]) == key:
+                    hit |= set(range(k, k + len(key)))
+                    found |= of
+        out.append((doc, len(w), len(hit), sorted(found)))
+    return out
+
+
+@pytest.mark.parametrize("part_words", [100_000, 12])
+def test_test_items_in_texts(spark, nothing, monkeypatch, part_words):
+    """Also when the items need several automatons."""
+    monkeypatch.setattr(decontamination, "PART_WORDS", part_words)
+    rng = random.Random(3)
+    say = lambda n: " ".join(rng.choices(["Ab", "c", "É", "d1", "ab"], k=n))
+    items = [(k, say(n)) for k, n in enumerate([30, 10, 9, 1, 14, 25])] + [(6, None), (7, " .,"), (None, "c É, ab d1 d1 c"), (1, say(12))]
+    items += [items[0]]
+    texts = [f"{say(5)} -- {items[k][1].replace(' ', '... ').upper() if k % 2 else items[k][1]}\n{say(8)}" for k in range(6)]
+    texts += [None, "", "?!", say(3_000), items[0][1][3:], texts[0], "É" * 5_000]
+    rows = [(k, text, 1) for k, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, items int")
+    tests = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_test_items(df, tests).collect()
+    assert _sorted((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in found) == _sorted(_plain_matches([r[:2] for r in rows], items))
+    for r in found:
+        inside = " ".join(texts[r.doc_id][s.start:s.end] for s in r.spans)
+        assert len(re.findall("[0-9A-Za-zÉ]+", inside)) == r.n_hit
+    assert decontamination.find_test_items(nothing, tests).count() == 0
+    assert {r.n_hit for r in decontamination.find_test_items(df, tests.limit(0)).collect()} == {0}
+
+
+def _cheapest(turns: list[tuple[str, str, int]]) -> tuple[int, str, list[str]]:
+    """The cheapest edits, by trying all of them in the order of cost and initials."""
+    heap, done = [(0, "", 0, "", ())], set()
+    while True:
+        cost, audit, k, last, out = heapq.heappop(heap)
+        if (k, last) in done:
+            continue
+        done.add((k, last))
+        if k == len(turns) and last in ("", "a"):
+            return cost, audit, list(out)
+        due = "a" if last == "u" else "u"
+        name = {"u": "user", "a": "assistant"}[due]
+        heapq.heappush(heap, (cost + 2, audit + "I", k, due, (*out, f"{name}:")))
+        if k < len(turns):
+            role, text, fault = turns[k]
+            heapq.heappush(heap, (cost + 3, audit + "D", k + 1, last, out))
+            if fault in (conversation_repair.WHOLE, conversation_repair.TRUNCATED):
+                cut = fault == conversation_repair.TRUNCATED
+                heapq.heappush(heap, (cost + 2 + cut, audit + "R", k + 1, due, (*out, f"{name}:{text}")))
+                if role[:1] == due or role[:1] == "s" and last == "":
+                    heapq.heappush(heap, (cost + cut, audit + "K", k + 1, role[:1], (*out, f"{role}:{text}")))
+
+
+def test_conversations_are_repaired_at_the_least_cost(spark):
+    """Conversations of up to 700 turns, made up at random, with nulls, repeated turns and unknown roles."""
+    rng, rows, want = random.Random(6), [], []
+    for conv, n in enumerate([1, 2, 3, 5, 8, 13, 40, 41, 150, 700] * 4):
+        rows += [(conv, rng.choice([None, *range(2 * n)]), rng.choice(["user", "assistant", "user", "assistant", "system", "tool", "", None]),
+                  rng.choice([f"Text {rng.randrange(4 * n)}.", f"Cut {rng.randrange(4 * n)}", " \n", "Same!", None]), "x") for _ in range(n)]
+    by_turn = lambda r: (r[1] is not None, r[1] or 0, " " if r[2] is None else r[2], " " if r[3] is None else r[3])
+    repaired = []
+    for conv in range(40):
+        seen, turns, numbers = set(), [], []
+        for _, turn, role, text, _ in sorted((r for r in rows if r[0] == conv), key=by_turn):
+            role, text = " " if role is None else role, " " if text is None else text
+            fault = 1 if not text.strip() else 2 if (role, text) in seen else 3 if text[-1] not in ".!?" else 0
+            seen.add((role, text))
+            turns.append((role, text, fault))
+            numbers += [turn] if turn is not None else []
+        cost, audit, out = _cheapest(turns)
+        faults = [sum(t[2] == kind for t in turns) for kind in (1, 2, 3)]
+        illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in zip(turns, turns[1:]))
+        gaps = max(numbers) - min(numbers) + 1 - len(set(numbers)) if numbers else 0
+        want.append((conv, gaps, *faults, illegal, cost, audit, hashlib.sha256("\n".join(out).encode()).hexdigest()))
+        repaired += [(conv, k, line) for k, line in enumerate(out, 1)]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, at string")
+    assert _sorted(map(tuple, conversation_repair.report_repairs(df).collect())) == _sorted(want)
+    assert _sorted((r.conv_id, r.turn, f"{r.role}:{r.text}") for r in conversation_repair.repair_conversations(df).collect()) == _sorted(repaired)
+    assert conversation_repair.report_repairs(df.limit(0)).count() == 0
+
+
+def test_checkpoints_stay_few():
+    points = conversation_repair.Checkpoints()
+    for _ in range(100_000):
+        points.add("u", conversation_repair.WHOLE)
+    assert len(points._kept) <= 2 * points.gap <= 4 * 100_000 ** 0.5
+
+
+def test_hard_negatives(spark):
+    """Against all scores, with ties, two vector lengths, hot cells and unusable rows."""
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(6, 8))
+    x = (centres[rng.integers(0, 6, 900)] + 0.3 * rng.normal(size=(900, 8))).round(2)
+    x[300:500] = x[300]  # many equal vectors
+    rows = [(k, v.tolist(), int(k % 4)) for k, v in enumerate(x)] + [(1000 + k, [float(k % 5), 1.0, -0.5], k % 3) for k in range(60)]
+    odd = [(2000, None, 1), (2100, [1.0, None], 1), (2200, [float("nan")] * 8, 1), (2300, [float("inf")] * 8, 1), (2400, x[0].tolist(), None),
+           (None, x[0].tolist(), 1), (2500, [], 1), (2600, [0.5], 1), (2700, [0.0] * 8, 2), rows[100]]
+    want = []
+    usable = [*rows, (2600, [0.5], 1), (2700, [0.0] * 8, 2)]
+    for anchor, a, label in usable:
+        if anchor % 100:
+            continue
+        near = sorted((-int(np.floor(np.array(v) * 256) @ np.floor(np.array(a) * 256)), k, kind) for k, v, kind in usable if len(v) == len(a) and k != anchor)
+        for score, positive, _ in [n for n in near if n[2] == label][:5]:
+            fits = [n for n in near if n[2] != label and 30 * -score <= 100 * -n[0] <= 90 * -score][:10]
+            want += [(anchor, positive, rank, k, -score, -other) for rank, (other, k, _) in enumerate(fits, 1)]
+    df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")
+    assert _sorted(map(tuple, hard_negatives.hard_negatives(df, F.col("vec_id") % 100 == 0).collect())) == _sorted(want)
+    assert hard_negatives.hard_negatives(df.limit(0), F.col("vec_id") % 100 == 0).count() == 0
+
+
+def test_cells_are_visited_by_their_bounds():
+    first, second = np.array([3.0, 9.0, 1.0]), np.array([2.0, 2.0, 7.0, -1.0])
+    visited = list(hard_negatives.cells_by_bound(first, second))
+    assert [v[0] for v in visited] == sorted((a + b for a in first for b in second), reverse=True)
+    assert len({v[1:] for v in visited}) == 12

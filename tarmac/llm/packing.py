@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
@@ -77,17 +78,17 @@ def _places(counts: dict[int, int], capacity: int) -> tuple[np.ndarray, np.ndarr
     return tuple(np.array(x, np.int64) for x in zip(*sorted(rows)))
 
 
-def _place(places: tuple[np.ndarray, np.ndarray, np.ndarray], names: list[str]):
+def _place(places: tuple[np.ndarray, np.ndarray, np.ndarray]):
+    """Sequence and offset by length and number. Only these two columns go to Python; token ids stay where they are."""
     starts, sequences, offsets = places
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            key = (batch["length"].to_numpy().astype(np.int64) << 42) | batch["number"].to_numpy()
-            at = np.searchsorted(starts, key, "right") - 1
-            made = {"sequence_id": pa.array(sequences[at] + key - starts[at]), "offset": pa.array(offsets[at])}
-            yield pa.record_batch([made[n] if n in made else batch[n] for n in names], names=names)
+    @F.pandas_udf("struct<sequence_id:long,offset:long>")
+    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        key = (length.to_numpy() << 42) | number.to_numpy()
+        at = np.searchsorted(starts, key, "right") - 1
+        return pd.DataFrame({"sequence_id": sequences[at] + key - starts[at], "offset": offsets[at]})
 
-    return run
+    return place
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2, id_col: str = "doc_id",
@@ -104,6 +105,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
         return docs.sparkSession.createDataFrame([], result)
     before = tally.select("length", "task", (F.sum("n").over(W.partitionBy("length").orderBy("task")) - F.col("n")).alias("before"))
     numbered = pieces.join(before, ["length", "task"]).withColumn("number", F.col("before") + F.col("nth"))
-    names = [part.split()[0] for part in result.split(", ")]
-    return numbered.select(*[n for n in names if n not in ("sequence_id", "offset")], "number").mapInArrow(
-        _place(_places(counts, capacity), names), result)
+    place = _place(_places(counts, capacity))
+    return numbered.withColumn("place", place("length", "number")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset", *["ids"] * with_ids)

@@ -14,7 +14,7 @@ from tarmac.llm.perfect_hash import mix
 from tarmac.llm.worker_memory import hold
 
 #: Distinct words a worker remembers (about 120 bytes each).
-MEMORY = 1_000_000
+MEMORY = 250_000
 
 
 def hash64(word: bytes) -> int:

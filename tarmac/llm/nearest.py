@@ -10,7 +10,7 @@ centre and a radius, which bound every score in the block; a block is searched f
 bound reaches the query's score. Clustered vectors rule out most blocks, vectors without structure none.
 
 Rules: vectors that are null, zero or hold a null or non-finite component take no part, nor do rows
-without an id and vectors whose length is not the most frequent one. An id with several rows has its
+without an id. Vectors are compared with those of their own length, which have curves and blocks of their own. An id with several rows has its
 smallest vector. Ties go to the smaller id. With few vectors a query gets all others. An empty table
 gives an empty result.
 """
@@ -23,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -40,11 +41,17 @@ def _matrix(column: pa.ListArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches' rows in their order, but apart by the length of their vectors, short ones first."""
+    for batch in batches:
+        sizes = pc.list_value_length(batch["vector"])
+        for n in sorted(pc.unique(sizes).to_pylist()):
+            yield batch.filter(pc.equal(sizes, n))
+
+
 def _keys(seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _by_length(batches):
             x = _matrix(batch["vector"])
             x = x / np.linalg.norm(x, axis=1, keepdims=True) * np.sqrt(x.shape[1])
             for curve in range(CURVES):
@@ -81,11 +88,11 @@ def _windows(k: int):
 
         def search(at: int) -> pa.RecordBatch:
             curve, ids, asks, x = held[at]
-            near = [b for b in held if b[0] == curve]
+            near = [b for b in held if b[0] == curve and b[3].shape[1] == x.shape[1]]
             return best(x[asks], ids[asks], np.concatenate([b[3] for b in near]), np.concatenate([b[1] for b in near]),
                         np.full(int(asks.sum()), -np.inf), k)
 
-        for batch in batches:
+        for batch in _by_length(batches):
             curves = batch["curve"].to_numpy()
             cuts = [0, *(np.flatnonzero(np.diff(curves)) + 1).tolist(), len(curves)]
             for a, b in ((i, min(i + BLOCK, end)) for start, end in zip(cuts, cuts[1:]) for i in range(start, end, BLOCK)):
@@ -102,7 +109,7 @@ def _windows(k: int):
 
 def _write_queries(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _by_length(batches):
             for i in range(0, batch.num_rows, 2 * BLOCK):
                 part, out = batch.slice(i, 2 * BLOCK), io.BytesIO()
                 np.savez(out, ids=part["vec_id"].to_numpy(), least=part["least"].to_numpy(), x=_matrix(part["vector"]))
@@ -124,12 +131,14 @@ def _queries(uri: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _blocks(files: list[str], k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _by_length(batches):
             parts = [batch.slice(i, BLOCK) for i in range(0, batch.num_rows, BLOCK)]
             blocks = [(p["vec_id"].to_numpy(), _matrix(p["vector"])) for p in parts]
             bounds = [(c := x.mean(axis=0), np.linalg.norm(x - c, axis=1).max()) for _, x in blocks]
             for uri in files:
                 query_ids, least, queries = _queries(uri)
+                if queries.shape[1] != blocks[0][1].shape[1]:
+                    continue
                 size = np.linalg.norm(queries, axis=1)
                 for (ids, x), (centre, radius) in zip(blocks, bounds):
                     may = queries @ centre + size * radius >= least - 1e-9 * size * (radius + np.linalg.norm(centre))
@@ -146,11 +155,10 @@ def nearest_neighbours(vectors: DataFrame, asks: Column, k: int = 20, seed: int
     usable = v.isNotNull() & ~F.exists(v, lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf"))) & F.exists(v, lambda c: c != 0)
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
     rows = rows.where(F.col("vec_id").isNotNull() & usable)
-    common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    one = rows.where(F.size("vector") == (common.n if common else 0)).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    one = rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     keyed = one.withColumn("asks", F.coalesce(asks, F.lit(False)))
     schema = "curve int, key long, vec_id long, vector array<double>, asks boolean"
-    order = ["curve", "key", "vec_id"]  # the id spreads equal vectors over partitions
+    order = [F.size("vector"), "curve", "key", "vec_id"]  # the id spreads equal vectors over partitions
     curves = stored(keyed.mapInArrow(_keys(seed), schema), "curve-keys").repartitionByRange(*order).sortWithinPartitions(*order)
     near = stored(curves.mapInArrow(_windows(k), FOUND).distinct(), "curve-neighbours")
     top = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -28,6 +28,8 @@ from tarmac.llm.bin_completion import complete_bins
 from tarmac.llm.storage import stored
 from tarmac.llm.tokens import encoder
 
+#: Distinct text pieces that a worker remembers. Packing comes last in a pipeline, when executors have the least memory left.
+KNOWN_PIECES = 200_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -35,7 +37,7 @@ def _cut(tokenizer: str, end_id: int, capacity: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        task, end, encode = TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes(), encoder(tokenizer).encode
+        task, end, encode = TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes(), encoder(tokenizer, KNOWN_PIECES).encode
         seen: Counter[int] = Counter()
         for batch in by_size(batches, "text"):
             rows, parts = [], []

@@ -23,7 +23,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(rf"[ \n]?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?=[.,!?;: \n])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: What a text must not hold to be split at single spaces and line ends alone.
 _UNUSUAL = ["  ", "\n\n", " \n", "\n ", *"\t\r\x0b\x0c\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B))]
-#: Distinct pieces a worker remembers (about 200 bytes each).
+#: Distinct pieces a worker remembers unless told otherwise (about 200 bytes each).
 MEMORY = 800_000
 
 
@@ -45,12 +45,14 @@ def pieces(text: str | None) -> list[str]:
 class Encoder:
     """Token ids as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memory: int = MEMORY):
+        self._known: dict[str, bytes] = {}
+        self._memory = memory
+        hold(self, self._known.clear)  # before anything is loaded
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
         # The vocabulary writes each byte as one character.
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
         self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -80,7 +82,7 @@ class Encoder:
         hold(self, self._known.clear)
         split, known = [pieces(text) for text in texts], self._known
         new = self._encode_new(list(set(chain.from_iterable(split)).difference(known)))
-        if len(known) + len(new) <= MEMORY:
+        if len(known) + len(new) <= self._memory:
             known.update(new)
             return [b"".join(map(known.__getitem__, some)) for some in split]
         # Frequent pieces are known by now; rare ones are encoded again when they return.
@@ -88,6 +90,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, memory: int = MEMORY) -> Encoder:
     """One encoder for each worker process and file."""
-    return Encoder(path)
+    return Encoder(path, memory)

@@ -205,11 +205,12 @@ def test_nearest_neighbours(spark):
     vectors = {k: v.tolist() for k, v in enumerate(rng.normal(size=(300, 12)).astype(np.float32))}
     vectors |= {300 + k: vectors[0] for k in range(40)}  # equal vectors: ties
     odd = [(900, None), (920, [0.0] * 12), (940, [None] + [1.0] * 11), (960, [float("nan")] * 12), (980, [1.0]), (None, vectors[1])]
+    vectors |= {400 + k: v.tolist() for k, v in enumerate(rng.normal(size=(45, 3)).astype(np.float32))}  # shorter: compared among themselves
     df = spark.createDataFrame([*vectors.items(), *odd, (5, vectors[5])], "vec_id long, embedding array<float>").repartition(4)
     found = nearest.nearest_neighbours(df, F.col("vec_id") % 20 == 0).collect()
     expected = []
     for q in (k for k in vectors if k % 20 == 0):
-        scores = sorted((-float((np.array(vectors[q]) * np.array(v)).sum()), k) for k, v in vectors.items() if k != q)[:20]
+        scores = sorted((-float((np.array(vectors[q]) * np.array(v)).sum()), k) for k, v in vectors.items() if k != q and len(v) == len(vectors[q]))[:20]
         expected += [(q, rank, k) for rank, (_, k) in enumerate(scores, 1)]
     assert sorted((r.query_id, r["rank"], r.vec_id) for r in found) == sorted(expected)
     assert nearest.nearest_neighbours(df.limit(0), F.col("vec_id") % 20 == 0).count() == 0

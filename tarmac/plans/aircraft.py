@@ -1,7 +1,8 @@
-"""Delays that travel with an aircraft: from its late arrival into its next departure.
+"""Aircraft through the day and over night: delays that travel with them from a late arrival into the next
+departure, and where they stand when the day's flights are over.
 
-Legs are ordered per aircraft and day, so every window holds the few flights that one aircraft makes in
-a day.
+For delays, legs are ordered per aircraft and day, so every window holds the few flights that one aircraft
+makes in a day.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.filters import completed
 from tarmac.operators.latest import latest_by_key
 from tarmac.plans.flight_table import FLIGHT_KEY
+from tarmac.session import kept
 from tarmac.sources.tables import AIRCRAFT_LEGS, read_table
 
 LATE_MINUTES = 15
@@ -91,3 +93,43 @@ def delay_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     return cascades.select(
         F.col("first.leg_seq").alias("first_leg_seq"), "tail_num", "flight_date", F.col("first.origin").alias("start_airport"),
         F.col("last.dest").alias("end_airport"), "n_legs", F.col("first.arr_delay").alias("first_delay"), "total_delay")
+
+
+AIRCRAFT_OVERNIGHT_POSITIONS_SQL = """
+WITH latest AS (
+  SELECT * FROM aircraft_legs
+  WHERE carrier IS NOT NULL AND flight_date IS NOT NULL AND flight_num IS NOT NULL AND origin IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY carrier, flight_date, flight_num, origin ORDER BY leg_seq DESC) = 1),
+stops AS (
+  SELECT tail_num, flight_date, arg_max(dest, (crs_dep_time, leg_seq)) AS airport
+  FROM latest WHERE cancelled = 0 AND diverted = 0 AND tail_num IS NOT NULL AND dest IS NOT NULL AND crs_dep_time IS NOT NULL
+  GROUP BY tail_num, flight_date),
+stays AS (SELECT *, lead(flight_date) OVER (PARTITION BY tail_num ORDER BY flight_date) AS leaves_on FROM stops),
+nights AS (SELECT CAST(unnest(generate_series(min(flight_date), max(flight_date), INTERVAL 1 DAY)) AS DATE) AS night FROM stops)
+SELECT night AS flight_date, airport, count(*) AS n_aircraft, count(*) FILTER (WHERE flight_date < night) AS n_idle
+FROM stays JOIN nights ON night >= flight_date AND (leaves_on IS NULL OR night < leaves_on)
+GROUP BY night, airport
+"""
+
+
+def aircraft_overnight_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many aircraft spend each night at each airport, and how many of them did not fly that day.
+
+    An aircraft stays where its last flight took it, until the day of its next one; after its last flight it stays
+    until the newest day in the table. Stays are counted as one arrival and one departure at the airport and summed
+    up by date, so an aircraft that is idle for months makes no more rows than any other."""
+    legs = latest_by_key(read_table(spark, data_dir, AIRCRAFT_LEGS), FLIGHT_KEY, ["leg_seq"])
+    legs = completed(legs).dropna(subset=["tail_num", "dest", "crs_dep_time"])
+    stops = legs.groupBy("tail_num", "flight_date").agg(F.max(F.struct("crs_dep_time", "leg_seq", "dest"))["dest"].alias("airport"))
+    stays = stops.withColumn("leaves_on", F.lead("flight_date").over(Window.partitionBy("tail_num").orderBy("flight_date")))
+    change = lambda day, come, gone: F.struct(F.col(day).alias("day"), F.lit(come).alias("come"), F.lit(gone).alias("gone"))
+    changes = stays.select("airport", F.inline(F.array(change("flight_date", 1, 0), change("leaves_on", 0, 1)))).where(F.col("day").isNotNull())
+    changes = kept(changes.groupBy("airport", "day").agg(F.sum("come").alias("come"), F.sum("gone").alias("gone")), "aircraft-changes")
+    newest = changes.agg(F.max("day").alias("day")).first().day
+    by_day = Window.partitionBy("airport").orderBy("day")
+    counted = changes.withColumns({
+        "n_aircraft": F.sum(F.col("come") - F.col("gone")).over(by_day.rowsBetween(Window.unboundedPreceding, 0)),
+        "until": F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(newest).cast("date"))}).where(F.col("n_aircraft") > 0)
+    nights = counted.withColumn("flight_date", F.explode(F.sequence("day", "until")))
+    landed = F.when(F.col("flight_date") == F.col("day"), F.col("come")).otherwise(0)
+    return nights.select("flight_date", "airport", "n_aircraft", (F.col("n_aircraft") - landed).alias("n_idle"))

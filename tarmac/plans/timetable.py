@@ -70,7 +70,7 @@ GROUP BY a.ingest_seq, a.dest, a.lands
 """
 
 
-def _moment(minutes: Column) -> Column:
+def moment(minutes: Column) -> Column:
     """Microseconds from 1970 to ``minutes`` after the midnight that begins the flight date."""
     return (F.unix_date("flight_date").cast("long") * (DAY * 60_000_000) + F.round(minutes * 60_000_000).cast("long")).cast("long")
 
@@ -92,8 +92,8 @@ def overnight_connections(spark: SparkSession, data_dir: str, max_layover: int =
     planned = _minute("crs_dep_time") + F.col("crs_elapsed")
     arrives = _minute("crs_arr_time")
     nights = F.ceil((planned - arrives) / DAY - 0.5)  # the nearest day on which the clock shows the arrival time
-    moments = kept(flights.select("ingest_seq", "origin", "dest", "flight_date", _moment(_minute("crs_dep_time") + F.col("dep_delay")).alias("leaves"),
-                                          _moment(arrives + nights * DAY + F.col("arr_delay")).alias("lands")), "flight-moments")
+    moments = kept(flights.select("ingest_seq", "origin", "dest", "flight_date", moment(_minute("crs_dep_time") + F.col("dep_delay")).alias("leaves"),
+                                          moment(arrives + nights * DAY + F.col("arr_delay")).alias("lands")), "flight-moments")
     reach = max_layover * 60_000_000
     slot = lambda at: F.floor(F.col(at) / reach)
     departures = moments.groupBy(F.col("origin").alias("airport"), "leaves").agg(F.count("*").alias("n")).withColumn("slot", slot("leaves"))

@@ -66,6 +66,34 @@ def test_connections_missed_by_the_minute(spark, tmp_path):
     assert _rows(missed.missed_connections(spark, folder)) == [("DEN", 0, 4, 0, 2, 1, 1, 0.5), ("DEN", 1, 2, 2, 0, 0, 0, None)]
 
 
+def test_the_next_flight_after_a_missed_connection(spark, tmp_path):
+    next_day = (12, datetime(2008, 1, 7), 2008, 1, "AA", "12", date(2008, 1, 6), "DEN", "JFK", 600, 1200, 30.0, 0.0, 0.0, 0.0, 0.0)
+    folder = _table(spark, tmp_path, "ontime", [
+        _flight(1, "1", "ORD", "DEN", 800, 950, late=20.0),    # lands at 10:10
+        _flight(2, "2", "ORD", "DEN", 800, 950),               # 9:50
+        _flight(3, "3", "DEN", "JFK", 1005, 1400, out=5.0),    # leaves at 10:10: missed by the first only
+        _flight(4, "4", "DEN", "JFK", 1030, 1400, off=1.0),
+        _flight(5, "5", "DEN", "JFK", 1100, 1400), _flight(6, "6", "DEN", "JFK", 1050, 1400, out=10.0),  # both at 11:00
+        _flight(7, "7", "DEN", "JFK", 2300, 2350, off=1.0),    # nothing more until the next morning
+        next_day,
+        _flight(8, "8", "ORD", "SFO", 800, 950), _flight(9, "9", "SFO", "JFK", 1000, 1800, off=1.0),     # no other flight
+    ], FLIGHT)
+    assert _rows(missed.missed_connection_recovery(spark, folder)) == [
+        (1, 3, "DEN", 5, 55.0), (1, 4, "DEN", 5, 30.0), (1, 7, "DEN", 12, 450.0), (2, 4, "DEN", 5, 30.0), (2, 7, "DEN", 12, 450.0),
+        (8, 9, "SFO", None, None)]
+
+
+def test_where_aircraft_stand_at_night(spark, tmp_path):
+    leg = lambda seq, tail, day, dest, clock, off=0.0: (seq, tail, "AA", str(seq), date(2008, 1, day), "ORD", dest, clock, 0.0, 0.0, off, 0.0)
+    folder = _table(spark, tmp_path, "aircraft_legs", [
+        leg(1, "N1", 1, "DEN", 600), leg(2, "N1", 1, "SFO", 900), leg(3, "N1", 2, "JFK", 900, 1.0), leg(4, "N1", 4, "DEN", 700),
+        leg(5, "N2", 2, "SFO", 600), leg(6, None, 5, "SFO", 600),
+    ], LEG)
+    day = lambda k: date(2008, 1, k)
+    assert _rows(aircraft.aircraft_overnight_positions(spark, folder)) == [
+        (day(1), "SFO", 1, 0), (day(2), "SFO", 2, 1), (day(3), "SFO", 2, 2), (day(4), "DEN", 1, 0), (day(4), "SFO", 1, 1)]
+
+
 def test_restated_months(spark, tmp_path):
     late = datetime(2008, 4, 1)  # the first of February plus 60 days
     folder = _table(spark, tmp_path, "ontime", [

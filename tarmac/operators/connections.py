@@ -16,10 +16,19 @@ whole number (``round(a + b) = a + round(b)`` for whole ``a``). For pairs in whi
 a fraction, the same running window also collects the earlier fractional arrival groups, and each
 fractional departure group sums ``round(a + b)`` over that list. With whole-minute delays the list
 is always empty; either way the plan reads each input once and never builds the pairs.
+
+Sums for every combination of the two other ends (where the arrivals come from, where the departures go)
+follow from the same running sums, kept for each place of origin: per key they are a table of clock times by
+origins, and its product with the table of departures gives all combinations at once. A key's groups are read
+once, by one task, and are never repeated for each origin.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,14 +54,21 @@ def leg_groups(legs: DataFrame, keys: list[str], time_col: str, delay_col: str,
     return legs.groupBy(*[F.col(k) for k in keys], F.col(time_col).alias("t"), fd.alias("fd")).agg(*sums)
 
 
-def pair_totals(groups: DataFrame, keys: list[str], out_keys: list[str] | None = None) -> DataFrame:
+def pair_totals(groups: DataFrame, keys: list[str], out_keys: list[str] | None = None,
+                end: str | None = None) -> DataFrame:
     """Count and rounded-total sum of the pairs (arrival group, later departure group) per ``keys``.
 
     ``groups`` comes from :func:`leg_groups` with ``side`` (1 = arrival, 0 = departure) among its
     grouping columns, so both sides are read and aggregated in one pass; columns other than
     ``keys`` that are needed in ``out_keys`` must be departure attributes. The result has
     ``out_keys`` (default ``keys``) plus ``n_pairs`` and ``total``.
+
+    ``end`` names the column with the other end of each leg. The result then has a row for each two
+    different ends that pairs connect over all ``keys``; ``out_keys`` names the arrivals' end and the
+    departures' end.
     """
+    if end is not None:
+        return _totals_by_ends(groups, keys, end, out_keys)
     out_keys = out_keys or keys
     arrival = F.col("side") == 1
     whole = F.col("fd").isNull()
@@ -98,6 +114,80 @@ def pair_totals(groups: DataFrame, keys: list[str], out_keys: list[str] | None =
     )
 
 
+def _totals_by_ends(groups: DataFrame, keys: list[str], end: str, names: list[str]) -> DataFrame:
+    kind = groups.schema[end].dataType.simpleString()
+    parts = groups.select(*keys, F.col(end).alias("_end"), "side", "t", "fd", "c", "s").repartition(*keys).sortWithinPartitions(
+        *keys).mapInArrow(lambda batches: _sums_by_ends(batches, keys, names),
+                          f"`{names[0]}` {kind}, `{names[1]}` {kind}, n_pairs double, total double")
+    return parts.groupBy(*names).agg(F.sum("n_pairs").cast("bigint").alias("n_pairs"), F.sum("total").alias("total"))
+
+
+def _sums_by_ends(batches: Iterator[pa.RecordBatch], keys: list[str], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Sums over the keys that end in each batch; the batches are sorted by ``keys``."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*rest, batch]).combine_chunks()
+        if not rows.num_rows:
+            continue
+        starts = _key_starts(rows, keys)
+        rest = rows.slice(starts[-1]).to_batches()
+        yield from _sums_of_keys(rows, starts, names)
+    if rest:
+        rows = pa.Table.from_batches(rest)
+        yield from _sums_of_keys(rows, np.array([0, rows.num_rows]), names)
+
+
+def _key_starts(rows: pa.Table, keys: list[str]) -> np.ndarray:
+    new = np.arange(rows.num_rows) == 0
+    for key in keys:
+        codes = rows[key].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        new[1:] |= codes[1:] != codes[:-1]
+    return np.flatnonzero(new)
+
+
+def _sums_of_keys(rows: pa.Table, starts: np.ndarray, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Pairs and totals between different ends, over the keys between two ``starts`` each."""
+    ends = rows["_end"].combine_chunks().dictionary_encode()
+    code = ends.indices.to_numpy()
+    side, t, fd, c, s = (rows[name].to_numpy() for name in ("side", "t", "fd", "c", "s"))
+    sums = np.zeros((2, len(ends.dictionary), len(ends.dictionary)))
+    for a, b in zip(starts[:-1], starts[1:]):
+        present, local = np.unique(code[a:b], return_inverse=True)
+        sums[:, present[:, None], present] += _sums_of_key(side[a:b] == 1, t[a:b], local, len(present), fd[a:b], c[a:b], s[a:b])
+    np.einsum("kii->ki", sums)[:] = 0
+    origin, target = np.nonzero(sums[0])
+    if len(origin):
+        yield pa.RecordBatch.from_arrays([ends.dictionary.take(pa.array(origin)), ends.dictionary.take(pa.array(target)),
+                                          *(pa.array(x[origin, target]) for x in sums)], [*names, "n_pairs", "total"])
+
+
+def _sums_of_key(arrival: np.ndarray, t: np.ndarray, end: np.ndarray, n: int, fd: np.ndarray, c: np.ndarray, s: np.ndarray) -> np.ndarray:
+    """Number of pairs and sum of their rounded totals, each by arrivals' end and departures' end."""
+    times, leaves = np.unique(t[~arrival], return_inverse=True)
+    whole = np.isnan(fd)
+    rounded = np.where(whole, s, c * np.floor(fd + 0.5))
+
+    def before(values: np.ndarray) -> np.ndarray:
+        """Per arrivals' end and departure time: the sum over the arrivals before it."""
+        slot = np.searchsorted(times, t[arrival], side="right")
+        table = np.bincount(slot * n + end[arrival], values[arrival], (len(times) + 1) * n).reshape(-1, n)
+        return table[:-1].cumsum(axis=0).T
+
+    def leaving(values: np.ndarray) -> np.ndarray:
+        return np.bincount(leaves * n + end[~arrival], values[~arrival], len(times) * n).reshape(-1, n)
+
+    pairs = before(c) @ leaving(c)
+    if whole.all():
+        return np.stack([pairs, before(s) @ leaving(c) + before(c) @ leaving(s)])
+    total = (before(whole * s) @ leaving(c) + before(whole * c) @ leaving(rounded)
+             + before(~whole * rounded) @ leaving(whole * c) + before(~whole * c) @ leaving(whole * s))
+    late = ~arrival & ~whole
+    for i in np.flatnonzero(arrival & ~whole):  # both delays have a fraction
+        after = late & (t > t[i])
+        total[end[i]] += np.bincount(end[after], c[i] * c[after] * np.floor(fd[i] + fd[after] + 0.5), n)
+    return np.stack([pairs, total])
+
+
 def with_side(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
     """Stack separately built arrival and departure groups for :func:`pair_totals`."""
     return arrivals.withColumn("side", F.lit(1)).unionByName(

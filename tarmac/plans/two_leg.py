@@ -293,9 +293,8 @@ def two_leg_delay_all_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every qualifying flight is an arrival at its destination and a departure from its origin; both
     rows come from one scan and are pre-aggregated per (day, hub, other airport, side, clock time).
-    A window over each (day, hub) offers every departure group to the set of from-airports arriving
-    there (at most the number of airports), and the running-sum plan then counts the pairs per
-    (from, to) without building them.
+    The running sums of each (day, hub), kept per from-airport, then count the pairs per (from, to)
+    without building them, and no departure is repeated for each from-airport.
     """
     q = qualifying(_ontime(spark, data_dir)).transform(require, ["origin", "dest"])
     sides = F.array(
@@ -307,17 +306,7 @@ def two_leg_delay_all_routes(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("flight_date", "x.*", "arr_delay_minutes")
             .where(F.col("hub") != F.col("other")))
     groups = leg_groups(legs, ["flight_date", "hub", "other", "side"], "t", "arr_delay_minutes")
-    present = Window.partitionBy("flight_date", "hub")
-    offered = groups.withColumn(
-        "from_set", F.collect_set(F.when(F.col("side") == 1, F.col("other"))).over(present))
-    arrival = F.col("side") == 1
-    stacked = offered.select(
-        "flight_date", "hub",
-        F.explode(F.when(arrival, F.array(F.col("other"))).otherwise(F.col("from_set"))).alias("from_airport"),
-        F.when(~arrival, F.col("other")).alias("to_airport"), "side", "t", "fd", "c", "s",
-    ).where(arrival | (F.col("from_airport") != F.col("to_airport")))
-    keys = ["flight_date", "hub", "from_airport"]
-    totals = pair_totals(stacked, keys, out_keys=["from_airport", "to_airport"])
+    totals = pair_totals(groups, PAIR_KEYS, out_keys=["from_airport", "to_airport"], end="other")
     return mean_of_totals(totals, ["from_airport", "to_airport"]).select(
         "from_airport", "to_airport", "n_itineraries", "avg_delay")
 

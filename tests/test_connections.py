@@ -129,6 +129,20 @@ def test_all_routes(spark, data_root, tmp_path, fractional):
         assert got[k][0] == len(v) and got[k][1] == pytest.approx(sum(v) / len(v))
 
 
+def test_all_routes_with_hubs_that_span_batches(spark, data_root, tmp_path):
+    sf = _table(spark, data_root, tmp_path, _random_flights(6, 90, True))
+    want = sorted(two_leg.two_leg_delay_all_routes(spark, sf).collect())
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "3")
+    try:
+        got = sorted(two_leg.two_leg_delay_all_routes(spark, sf).collect())
+    finally:
+        spark.conf.set(size, before)
+    assert want and [r[:3] for r in got] == [r[:3] for r in want]
+    assert [r.avg_delay for r in got] == pytest.approx([r.avg_delay for r in want])
+
+
 def test_hub_connection_counts(spark, data_root, tmp_path):
     rows = _random_flights(8, 60, False)
     for i, r in enumerate(rows):

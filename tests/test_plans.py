@@ -37,6 +37,12 @@ def test_connection_jobs_read_once(spark, data_root):
         assert _count(plan, "Scan parquet") == 1 and "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_all_routes_repeat_no_departure_per_origin(spark, data_root):
+    """Each flight becomes one arrival and one departure, and nothing multiplies them afterwards."""
+    plan = _plan(two_leg.two_leg_delay_all_routes(spark, f"{data_root}/sf0.01"))
+    assert _count(plan, "Generate") == 1 and "collect_set" not in plan
+
+
 def test_monthly_report_single_shuffle(spark, data_root):
     plan = _plan(monthly.ontime_monthly_carrier_delay(spark, f"{data_root}/sf0.01"))
     assert _count(plan, "Exchange") == 1

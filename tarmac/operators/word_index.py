@@ -7,7 +7,7 @@ rows are sorted by word, so a search reads only the parts of the files that can
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.tokens import tokenize
@@ -18,12 +18,15 @@ STRETCH = 1000
 def write_word_index(lines: DataFrame, path: str, text_col: str = "line") -> str:
     """Writes the index of ``lines(file_name, line_no, <text_col>)`` to the new folder ``path``: one row per
     ``word``, ``file_name`` and ``stretch``, with ``lines`` (``line_no`` and the sorted ``positions``)."""
-    words = tokenize(lines, text_col, keep=["file_name", "line_no"], position=True)
-    places = words.groupBy("word", "file_name", "line_no").agg(F.array_sort(F.collect_list("position")).alias("positions"))
-    rows = places.groupBy("word", "file_name", F.floor(F.col("line_no") / STRETCH).alias("stretch")).agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "positions"))).alias("lines"))
     order = ["word", "file_name", "stretch"]
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    # Dealt out in the order of the index before grouping, the words are shuffled only once.
+    words = tokenize(lines, text_col, keep=["file_name", "line_no"], position=True).withColumn(
+        "stretch", F.floor(F.col("line_no") / STRETCH)).repartitionByRange(*order)
+    found = F.collect_list("position")
+    places = words.groupBy(*order, "line_no").agg(
+        F.when(F.size(found) > 1, F.array_sort(F.array_distinct(found))).otherwise(found).alias("positions"))
+    rows = places.groupBy(*order).agg(F.array_sort(F.collect_list(F.struct("line_no", "positions"))).alias("lines"))
+    rows.sortWithinPartitions(*order).write.parquet(path)
     return path
 
 
@@ -31,21 +34,24 @@ def find_phrases(spark: SparkSession, index: str, phrases: list[list[str]]) -> D
     """``phrase, file_name, line_no, n_hits, first_position`` for every line that holds a phrase, a list of words
     that follow one another directly. Occurrences may overlap.
 
-    A stretch is looked at only if it has all words of the phrase. There, each word's positions are moved
-    back to where the phrase would begin, and the places that all words agree on are the occurrences."""
+    The places of all words that stand in some phrase are brought together by line, once however many
+    phrases a word stands in. In each line, as many of them as a phrase has words are read from every place
+    on; if no other word lies between them, they are looked up among the phrases."""
     if not all(phrases):
         raise ValueError("a phrase needs at least one word")
-    terms = spark.createDataFrame([(" ".join(p), len(p), i, word) for p in {tuple(p) for p in phrases} for i, word in enumerate(p)],
-                                  "phrase string, n_words int, shift int, word string")
-    words = sorted({word for p in phrases for word in p})
-    rows = spark.read.parquet(index).where(F.col("word").isin(words)).join(terms, "word")
-    group = ["phrase", "n_words", "file_name", "stretch"]
-    whole = rows.groupBy(*group).agg(F.collect_list(F.struct("shift", "lines")).alias("terms")).where(F.size("terms") == F.col("n_words"))
-    places = whole.select("phrase", "n_words", "file_name", F.explode("terms").alias("term")).select(
-        "phrase", "n_words", "file_name", "term.shift", F.explode("term.lines").alias("at"))
-    starts = F.transform("at.positions", lambda p: p - F.col("shift"))
-    lines = places.groupBy("phrase", "n_words", "file_name", "at.line_no").agg(F.collect_list(starts).alias("starts"))
-    common = F.aggregate(F.slice("starts", 2, F.size("starts")), F.col("starts")[0], F.array_intersect)
-    found = lines.where(F.size("starts") == F.col("n_words")).select("phrase", "file_name", "line_no", common.alias("hits"))
-    return found.where(F.size("hits") > 0).select(
-        "phrase", "file_name", "line_no", F.size("hits").alias("n_hits"), F.array_min("hits").alias("first_position"))
+    # Words of a text hold no blank, so a phrase with a blank inside a word is nowhere.
+    wanted = [p for p in phrases if not any(" " in word for word in p)]
+    terms = spark.createDataFrame([(phrase,) for phrase in sorted({" ".join(p) for p in wanted})], "phrase string")
+    rows = spark.read.parquet(index).where(F.col("word").isin(sorted({word for p in wanted for word in p})))
+    places = rows.select("word", "file_name", F.explode("lines").alias("at")).select(
+        "word", "file_name", "at.line_no", F.explode("at.positions").alias("position"))
+    line = Window.partitionBy("file_name", "line_no").orderBy("position")
+
+    def phrase_of(n: int) -> Column:
+        last = F.lead("position", n - 1).over(line)
+        return F.when(last == F.col("position") + n - 1, F.concat_ws(" ", F.collect_list("word").over(line.rowsBetween(0, n - 1))))
+
+    read = places.select("file_name", "line_no", "position", F.array(*[phrase_of(n) for n in sorted({len(p) for p in wanted})]).cast("array<string>").alias("read"))
+    found = read.select("file_name", "line_no", "position", F.explode("read").alias("phrase")).join(F.broadcast(terms), "phrase")
+    return found.groupBy("phrase", "file_name", "line_no").agg(
+        F.count(F.lit(1)).cast("int").alias("n_hits"), F.min("position").alias("first_position"))

@@ -41,6 +41,22 @@ def test_a_frequent_word_spans_several_rows(spark, tmp_path):
     assert find_phrases(spark, index, [["same", "word"]]).count() == 5_000
 
 
+def test_many_phrases_shuffle_each_place_once(spark, lines, tmp_path):
+    """However many phrases a word stands in, its places are brought together by line in one shuffle."""
+    index = write_word_index(lines, str(tmp_path / "index"))
+    found = find_phrases(spark, index, [[x, y] for x in "abc" for y in "abc"] + [["a b", "c"]])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert sorted(tuple(r) for r in found.where("file_name = 'g'").collect()) == [
+        ("a b", "g", 1, 1, 1), ("a b", "g", 999, 2, 2), ("b c", "g", 999, 1, 3), ("c a", "g", 999, 2, 1)]
+
+
+def test_lines_that_come_twice_count_once(spark, lines, tmp_path):
+    index = write_word_index(lines.union(lines), str(tmp_path / "index"))
+    assert _found(spark, index, "a a", "b") == [("a a", "f", 1, 2, 1), ("a a", "f", 2, 1, 2), ("b", "f", 1, 1, 4), ("b", "f", 2, 1, 1),
+                                                ("b", "g", 1, 1, 2), ("b", "g", 999, 2, 3)]
+
+
 def test_long_phrases_are_found_whole(spark):
     text = " ".join(f"w{k}" for k in range(12))
     rows = spark.createDataFrame([(text,), (f"start {text}",), (f"{text} end",), ("w0 w1",), (None,)], "line string")

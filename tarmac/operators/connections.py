@@ -123,7 +123,13 @@ def _totals_by_ends(groups: DataFrame, keys: list[str], end: str, names: list[st
 
 
 def _sums_by_ends(batches: Iterator[pa.RecordBatch], keys: list[str], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Sums over the keys that end in each batch; the batches are sorted by ``keys``."""
+    for rows, starts in whole_keys(batches, keys):
+        yield from _sums_of_keys(rows, starts, names)
+
+
+def whole_keys(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The rows of batches sorted by ``keys``, cut so that each key's rows come together, with the place of
+    every key's first row."""
     rest: list[pa.RecordBatch] = []
     for batch in batches:
         rows = pa.Table.from_batches([*rest, batch]).combine_chunks()
@@ -131,10 +137,10 @@ def _sums_by_ends(batches: Iterator[pa.RecordBatch], keys: list[str], names: lis
             continue
         starts = _key_starts(rows, keys)
         rest = rows.slice(starts[-1]).to_batches()
-        yield from _sums_of_keys(rows, starts, names)
+        if len(starts) > 1:
+            yield rows.slice(0, starts[-1]), starts[:-1]
     if rest:
-        rows = pa.Table.from_batches(rest)
-        yield from _sums_of_keys(rows, np.array([0, rows.num_rows]), names)
+        yield pa.Table.from_batches(rest), np.array([0])
 
 
 def _key_starts(rows: pa.Table, keys: list[str]) -> np.ndarray:
@@ -146,12 +152,12 @@ def _key_starts(rows: pa.Table, keys: list[str]) -> np.ndarray:
 
 
 def _sums_of_keys(rows: pa.Table, starts: np.ndarray, names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Pairs and totals between different ends, over the keys between two ``starts`` each."""
+    """Pairs and totals between different ends, summed over the keys that begin at ``starts``."""
     ends = rows["_end"].combine_chunks().dictionary_encode()
     code = ends.indices.to_numpy()
     side, t, fd, c, s = (rows[name].to_numpy() for name in ("side", "t", "fd", "c", "s"))
     sums = np.zeros((2, len(ends.dictionary), len(ends.dictionary)))
-    for a, b in zip(starts[:-1], starts[1:]):
+    for a, b in zip(starts, [*starts[1:], rows.num_rows]):
         present, local = np.unique(code[a:b], return_inverse=True)
         sums[:, present[:, None], present] += _sums_of_key(side[a:b] == 1, t[a:b], local, len(present), fd[a:b], c[a:b], s[a:b])
     np.einsum("kii->ki", sums)[:] = 0
@@ -165,21 +171,23 @@ def _sums_of_key(arrival: np.ndarray, t: np.ndarray, end: np.ndarray, n: int, fd
     """Number of pairs and sum of their rounded totals, each by arrivals' end and departures' end."""
     times, leaves = np.unique(t[~arrival], return_inverse=True)
     whole = np.isnan(fd)
-    rounded = np.where(whole, s, c * np.floor(fd + 0.5))
+    slot = np.searchsorted(times, t[arrival], side="right") * n + end[arrival]
+    leaves = leaves * n + end[~arrival]
 
     def before(values: np.ndarray) -> np.ndarray:
         """Per arrivals' end and departure time: the sum over the arrivals before it."""
-        slot = np.searchsorted(times, t[arrival], side="right")
-        table = np.bincount(slot * n + end[arrival], values[arrival], (len(times) + 1) * n).reshape(-1, n)
+        table = np.bincount(slot, values[arrival], (len(times) + 1) * n).reshape(-1, n)
         return table[:-1].cumsum(axis=0).T
 
     def leaving(values: np.ndarray) -> np.ndarray:
-        return np.bincount(leaves * n + end[~arrival], values[~arrival], len(times) * n).reshape(-1, n)
+        return np.bincount(leaves, values[~arrival], len(times) * n).reshape(-1, n)
 
-    pairs = before(c) @ leaving(c)
+    earlier, later = before(c), leaving(c)
+    pairs = earlier @ later
     if whole.all():
-        return np.stack([pairs, before(s) @ leaving(c) + before(c) @ leaving(s)])
-    total = (before(whole * s) @ leaving(c) + before(whole * c) @ leaving(rounded)
+        return np.stack([pairs, before(s) @ later + earlier @ leaving(s)])
+    rounded = np.where(whole, s, c * np.floor(fd + 0.5))
+    total = (before(whole * s) @ later + before(whole * c) @ leaving(rounded)
              + before(~whole * rounded) @ leaving(whole * c) + before(~whole * c) @ leaving(whole * s))
     late = ~arrival & ~whole
     for i in np.flatnonzero(arrival & ~whole):  # both delays have a fraction

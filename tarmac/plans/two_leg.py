@@ -9,11 +9,15 @@ delays rounded half up. All mean/count jobs use the pre-aggregated running-sum p
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import round_half_up
-from tarmac.operators.connections import leg_groups, mean_of_totals, overall_mean, pair_totals
+from tarmac.operators.connections import leg_groups, mean_of_totals, overall_mean, pair_totals, whole_keys
 from tarmac.operators.filters import completed, first_legs, in_period, require, second_legs
 from tarmac.operators.latest import latest_by_key
 from tarmac.plans.ingest import FLIGHT_CSV_FIELDS_SQL
@@ -422,12 +426,8 @@ def hub_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (day, hub): connections offered, and the distinct arriving and departing flights in them.
 
     One scan gives every flight an arrival row at its destination and a departure row at its
-    origin. Rows are reduced to one per flight (copies share ``ingest_seq``) and then to groups per
-    (day, hub, other airport, side, clock time) holding the row count and the distinct flights.
-    Running counts over each (day, hub) and over each (day, hub, other airport) -- forward for the
-    arrivals before a departure, backward for the departures after an arrival -- give every group
-    its connections (all earlier arrivals minus those from its own destination) and tell whether
-    its flights take part, without pairing flights.
+    origin. The rows of each (day, hub) are counted together in one pass, so a task sorts its rows
+    once and holds little more than one airport's day beside them.
     """
     q = (_ontime(spark, data_dir).transform(completed)
          .transform(require, ["flight_date", "origin", "dest", "dep_time", "arr_time"]))
@@ -438,36 +438,43 @@ def hub_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.lit(0).alias("side")))
     rows = q.select("flight_date", "ingest_seq", F.explode(sides).alias("x")).select(
         "flight_date", "ingest_seq", "x.*")
-    keys = ["flight_date", "hub", "other", "side", "t"]
-    per_flight = rows.groupBy(*keys, "ingest_seq").agg(F.count(F.lit(1)).alias("copies"))
-    groups = per_flight.groupBy(*keys).agg(F.sum("copies").alias("c"), F.count(F.lit(1)).alias("u"))
-
-    arrival = F.col("side") == 1
-    def fwd(*k: str):
-        return Window.partitionBy(*k).orderBy(F.asc("t"), F.asc("side")).rowsBetween(Window.unboundedPreceding, 0)
-
-    def bwd(*k: str):
-        return Window.partitionBy(*k).orderBy(F.desc("t"), F.desc("side")).rowsBetween(Window.unboundedPreceding, 0)
-
-    arr_c = F.when(arrival, F.col("c")).otherwise(0)
-    dep_c = F.when(~arrival, F.col("c")).otherwise(0)
-    counted = groups.select(
-        "*",
-        F.sum(arr_c).over(fwd("flight_date", "hub")).alias("arr_before"),
-        F.sum(arr_c).over(fwd("flight_date", "hub", "other")).alias("arr_before_same"),
-        F.sum(dep_c).over(bwd("flight_date", "hub")).alias("dep_after"),
-        F.sum(dep_c).over(bwd("flight_date", "hub", "other")).alias("dep_after_same"))
-    per_group = counted.select(
-        "flight_date", "hub",
-        F.when(~arrival, F.col("c") * (F.col("arr_before") - F.col("arr_before_same"))).otherwise(0)
-        .alias("conn"),
-        F.when(arrival & (F.col("dep_after") > F.col("dep_after_same")), F.col("u")).otherwise(0).alias("arr_u"),
-        F.when(~arrival & (F.col("arr_before") > F.col("arr_before_same")), F.col("u")).otherwise(0).alias("dep_u"))
-    return (per_group.groupBy("flight_date", "hub")
-            .agg(F.sum("conn").cast("bigint").alias("n_connections"),
-                 F.sum("arr_u").cast("bigint").alias("n_arrivals"),
-                 F.sum("dep_u").cast("bigint").alias("n_departures"))
-            .where(F.col("n_connections") > 0))
+    return rows.repartition(*PAIR_KEYS).sortWithinPartitions(*PAIR_KEYS).mapInArrow(
+        _connections_of_hubs, "flight_date date, hub string, n_connections long, n_arrivals long, n_departures long")
+
+
+def _connections_of_hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts the connections of each (day, hub) in rows sorted by them.
+
+    A flight's partners are those on the right side of its clock time at the hub, less those from or to
+    its own other airport; both counts are distances in sorted lists."""
+    for rows, starts in whole_keys(batches, PAIR_KEYS):
+        arrival, seq = rows["side"].to_numpy() == 1, rows["ingest_seq"].to_numpy()
+        hub = np.repeat(np.arange(len(starts)), np.diff([*starts, rows.num_rows]))
+        others = rows["other"].combine_chunks().dictionary_encode()
+        same_other = hub * len(others.dictionary) + others.indices.to_numpy()
+        times, time = np.unique(rows["t"].to_numpy(), return_inverse=True)
+        flights, flight = np.unique(seq, return_inverse=True)
+
+        def before(group: np.ndarray) -> np.ndarray:
+            at = group * len(times) + time
+            arrivals = np.sort(at[arrival])
+            return np.searchsorted(arrivals, at) - np.searchsorted(arrivals, at - time)
+
+        def after(group: np.ndarray) -> np.ndarray:
+            at = group * len(times) + time
+            departures = np.sort(at[~arrival])
+            return np.searchsorted(departures, at - time + len(times)) - np.searchsorted(departures, at, "right")
+
+        def distinct(part: np.ndarray) -> np.ndarray:
+            return np.bincount(np.unique(hub[part] * len(flights) + flight[part]) // len(flights), minlength=len(starts))
+
+        arrivals_before = before(hub) - before(same_other)
+        departures_after = after(hub) - after(same_other)
+        connections = np.add.reduceat(np.where(arrival, 0, arrivals_before), starts)
+        counts = [connections, distinct(arrival & (departures_after > 0)), distinct(~arrival & (arrivals_before > 0))]
+        found = np.flatnonzero(connections)
+        yield from pa.table([rows[key].take(pa.array(starts[found])) for key in PAIR_KEYS] + [pa.array(x[found]) for x in counts],
+                            [*PAIR_KEYS, "n_connections", "n_arrivals", "n_departures"]).to_batches()
 
 
 # --- from the raw CSV lines -------------------------------------------------------------------

@@ -43,6 +43,12 @@ def test_all_routes_repeat_no_departure_per_origin(spark, data_root):
     assert _count(plan, "Generate") == 1 and "collect_set" not in plan
 
 
+def test_hub_connections_sort_once(spark, data_root):
+    """Each further sort or hash table in a task holds its rows once more in memory."""
+    plan = _plan(two_leg.hub_connection_counts(spark, f"{data_root}/sf0.01"))
+    assert _count(plan, "Exchange") == 1 and _count(plan, "Sort") == 1 and _count(plan, "HashAggregate") == 0
+
+
 def test_monthly_report_single_shuffle(spark, data_root):
     plan = _plan(monthly.ontime_monthly_carrier_delay(spark, f"{data_root}/sf0.01"))
     assert _count(plan, "Exchange") == 1

frequent_phrases: count pairs of words where they stand, and gather each line once a length

Symptom: frequent_phrases shuffled about thirty times the text it reads, mostly the same places of words again and again.
Evidence: On 462,000 lines (0.023 GB), 720 MB were shuffled. Every word was shuffled to mark the frequent ones, and for each phrase length the places were gathered by line twice, once to count the phrases and once to mark them.
Fix: Pairs of words are counted straight from the lines. For longer phrases, neighbouring places are brought together once and stored, then counted and marked from there. Phrases carry a number instead of their first place, so counts are combined by hashing without a sort, and their text is built from the shorter phrases.
Effect: at 1 GB of input CPU 1770 -> 512 s, shuffle 8.86 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 1.18 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 839 -> 336 MB; at 6 GB of input CPU 10271 -> 2536 s, shuffle 68.60 -> 10.46 GB, spill 3.13 -> 0.00 GB, read 18.00 -> 11.35 GB, longest task 53 -> 29 s, peak JVM execution memory of a task 3155 -> 705 MB; with hot keys, at 1 GB of input CPU 1734 -> 541 s, shuffle 8.86 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 1.18 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 839 -> 336 MB.

@@ -2,7 +2,7 @@
 
 A phrase can only be frequent if the phrases without its first and without its last word are. So each
 level looks only at the places where two frequent phrases of the level before overlap, and the table of places
-shrinks from level to level. A phrase is known by the place where it first stands, not by a hash.
+shrinks from level to level. Frequent phrases are numbered, not hashed, so no two are taken for one.
 """
 
 from __future__ import annotations
@@ -19,27 +19,27 @@ from tarmac.session import kept
 def frequent_phrases(lines: DataFrame, min_count: int, text_col: str = "line") -> DataFrame:
     """``phrase, n_words, count`` of all phrases of two or more words with at least ``min_count`` occurrences in the
     lines. Occurrences may overlap; no phrase goes across two lines."""
-    texts = kept(lines.select(tokens(text_col).alias("words")).where(F.size("words") > 1)
-                 .select(F.monotonically_increasing_id().alias("text"), "words"), "phrase-lines")
-    # The line's number and the word's place in it, in one sortable value.
-    words = texts.select("text", F.posexplode("words").alias("at", "word"))
-    place = F.struct("text", "at")
-    common = words.groupBy("word").agg(F.count("*").alias("n"), F.min(place).alias("id")).where(F.col("n") >= min_count)
-    places = kept(words.join(common, "word").select("text", "at", "id"), "frequent-words")
-
-    levels, n_words = [], 1
+    texts = kept(lines.select(F.monotonically_increasing_id().alias("text"), tokens(text_col).alias("words")), "phrase-lines")
+    # Each place with the two parts of its phrase: at first two words, which a line itself holds side by side.
+    both = F.arrays_zip(F.col("words").alias("id"), F.slice("words", 2, F.size("words")).alias("next"))
+    pairs = texts.select("text", F.posexplode(both).alias("at", "pair")).select("text", "at", "pair.*").where(F.col("next").isNotNull())
+    levels, n_words = [], 2
     following = Window.partitionBy("text").orderBy("at")
     while True:
-        n_words += 1
-        after = F.lead(F.struct("at", "id")).over(following)
-        pairs = places.withColumn("after", after).where(F.col("after.at") == F.col("at") + 1).select(
-            "text", "at", "id", F.col("after.id").alias("next"))
-        counts = kept(pairs.groupBy("id", "next").agg(F.count("*").alias("n"), F.min(place).alias("first")).where(F.col("n") >= min_count),
-                      f"phrases-of-{n_words}")
-        levels.append(counts.select(F.col("first.text").alias("text"), F.col("first.at").alias("at"), F.lit(n_words).alias("n_words"), F.col("n").alias("count")))
-        if counts.isEmpty():
+        counts = pairs.groupBy("id", "next").agg(F.count("*").alias("count")).where(F.col("count") >= min_count)
+        if levels:
+            parts = levels[-1]
+            counts = counts.join(parts.select(F.col("number").alias("id"), F.col("phrase").alias("start")), "id").join(
+                parts.select(F.col("number").alias("next"), "last"), "next")
+        else:
+            counts = counts.withColumns({"start": F.col("id"), "last": F.col("next")})
+        found = kept(counts.select("id", "next", F.monotonically_increasing_id().alias("number"), F.concat_ws(" ", "start", "last").alias("phrase"),
+                                   "last", F.lit(n_words).alias("n_words"), "count"), f"phrases-of-{n_words}")
+        levels.append(found)
+        if found.isEmpty():
             break
-        places = kept(pairs.join(counts, ["id", "next"]).select("text", "at", F.col("first").alias("id")), "phrase-places")
-    found = reduce(DataFrame.union, levels)
-    phrase = F.array_join(F.slice("words", F.col("at") + 1, F.col("n_words")), " ")
-    return found.join(texts, "text").select(phrase.alias("phrase"), "n_words", "count")
+        places = pairs.join(found.select("id", "next", "number"), ["id", "next"]).select("text", "at", F.col("number").alias("id"))
+        pairs = kept(places.withColumns({"next": F.lead("id").over(following), "next_at": F.lead("at").over(following)})
+                     .where(F.col("next_at") == F.col("at") + 1).drop("next_at"), "phrase-places")
+        n_words += 1
+    return reduce(DataFrame.union, [found.select("phrase", "n_words", "count") for found in levels])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tarmac.operators import frequent_phrases as levels
 from tarmac.operators.frequent_phrases import frequent_phrases
 from tarmac.operators.ranking import ranked
 from tarmac.operators.word_index import find_phrases, write_word_index
@@ -66,6 +67,27 @@ def test_long_phrases_are_found_whole(spark):
     assert got == want
 
 
+def test_phrases_of_repeated_blank_and_missing_lines(spark):
+    rows = spark.createDataFrame([("a a a",), ("a\ta  a ",), ("a",), ("",), (" \t",), (None,), ("b a",)], "line string")
+    assert sorted(tuple(r) for r in frequent_phrases(rows, 2).collect()) == [("a a", 2, 4), ("a a a", 3, 2)]
+    assert frequent_phrases(rows.where("line is null"), 1).collect() == []
+
+
+def test_counting_phrases_shuffles_only_counts(spark, monkeypatch):
+    """The places of a line are brought together once for each length, and not again to count the phrases."""
+    plans, write = {}, levels.kept
+
+    def kept(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name)
+
+    monkeypatch.setattr(levels, "kept", kept)
+    rows = spark.createDataFrame([("a b c d",)] * 3, "line string")
+    assert frequent_phrases(rows, 3).count() == 6
+    counted = [plan for name, plan in plans.items() if name.startswith("phrases-of-")]
+    assert len(counted) == 4 and not any("Window" in plan for plan in counted)
+
+
 def test_ranks_run_on_across_partitions(spark):
     rows = spark.range(10_000).select((F.col("id") * 7919 % 10_007).alias("key"), (F.col("id") % 5).alias("n"))
     got = ranked(rows, [F.desc("key")], "n").orderBy("rank").collect()

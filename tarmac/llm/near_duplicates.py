@@ -149,11 +149,9 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([text_key(t) for t in batch["text"].to_pylist()], pa.binary()), batch["text"]], names=["key", "text"])
 
 
-def _links(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a, b`` of keys whose texts are alike."""
+def _links(pairs: DataFrame, held: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``a, b`` of keys whose texts, in ``held(key, text)``, are alike."""
     pairs = stored(pairs.distinct(), "candidates")
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    held = stored(_texts_of(wanted, texts), "candidate-texts")
     side = lambda name: held.select(F.col("key").alias(name), F.col("text").alias(f"{name}_text"))
     return stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_alike(threshold), "a binary, b binary"), "links")
 
@@ -170,7 +168,9 @@ def near_duplicate_keys(docs: DataFrame, threshold: float, id_col: str, text_col
     degree = rows.groupBy("key").agg(F.sum("n").alias("degree"))
     leaders = rows.join(degree, "key").groupBy("band").agg(F.max(F.struct("degree", "key"))["key"].alias("leader"))
     led = stored(rows.select("band", "key").join(leaders, "band"), "led-buckets")
-    first = _links(led.where(F.col("key") != F.col("leader")).select(F.col("leader").alias("a"), F.col("key").alias("b")), texts, threshold)
+    # Both passes compare texts of these buckets only, so the documents are read for them once.
+    held = stored(_texts_of(led.select("key").distinct(), texts), "bucket-texts")
+    first = _links(led.where(F.col("key") != F.col("leader")).select(F.col("leader").alias("a"), F.col("key").alias("b")), held, threshold)
 
     groups = connected_components(first).withColumnRenamed("node", "key")
     grouped = led.join(groups, "key", "left").withColumn("comp", F.coalesce("comp", "key"))
@@ -178,7 +178,6 @@ def near_duplicate_keys(docs: DataFrame, threshold: float, id_col: str, text_col
     grouped = stored(grouped.join(heads, "leader", "left").withColumn("head", F.coalesce("head", "leader")), "grouped-buckets")
     mixed = grouped.groupBy("band").agg(F.count("*").alias("n"), F.max(F.col("comp") != F.col("head")).alias("several")).where("several")
     rows = grouped.join(mixed.select("band", "n"), "band")
-    held = stored(_texts_of(rows.select("key").distinct(), texts), "bucket-texts")
     salt = F.pmod(F.xxhash64("key"), F.ceil(F.col("n") / BLOCK))
     items = rows.join(held, "key").select("band", salt.alias("salt"), (F.col("comp") != F.col("head")).alias("outside"),
                                           F.struct("key", "comp", "text").alias("item"))

@@ -330,6 +330,20 @@ def test_words_are_weighed_by_the_information_of_the_value(spark):
     assert {"Name1", "Name2"} <= {r.value for r in found}
 
 
+def test_near_duplicates_fetch_texts_once(docs, monkeypatch):
+    """Both passes compare the texts of the same buckets, so the documents are shuffled for them once."""
+    fetched, write = [], near_duplicates.stored
+
+    def stored(df, name):
+        if "_keyed(" in df._jdf.queryExecution().executedPlan().toString():
+            fetched.append(name)
+        return write(df, name)
+
+    monkeypatch.setattr(near_duplicates, "stored", stored)
+    near_duplicates.group_near_duplicates(docs)
+    assert fetched == ["bucket-texts"]
+
+
 def test_near_duplicates_with_columns_named_like_its_own(spark):
     text = " ".join(f"word{k}" for k in range(30))
     df = spark.createDataFrame([(2, text, 1, "a", "x"), (1, text, 2, "b", "y"), (3, "other", 3, None, "z"), (4, None, 4, "c", "w")],
